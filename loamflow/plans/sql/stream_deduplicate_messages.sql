@@ -1,0 +1 @@
+SELECT {{reading_fields}}, min(message_id) AS message_id FROM ({{feed}}) WHERE id IS NOT NULL GROUP BY ALL
