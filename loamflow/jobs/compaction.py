@@ -1,59 +1,54 @@
-"""Rewriting the many small files that continuous loading leaves in the sensor table."""
+"""Rewriting the many small files that continuous loading leaves in a table."""
+
+import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamflow.sources.scratch import materialize
-from loamflow.sources.table import Table
+from loamflow.sources.layout import deal_out_by_day
+from loamflow.sources.scratch import small_frame
+from loamflow.sources.table import Day, Table
 
 
-def files_per_day(table: Table) -> DataFrame:
-    """The number and total size of the files that hold each date's rows."""
-    files = table.read(with_file=True).select("date", "_file").distinct()
-    return files.groupBy("date").agg(F.count("*").alias("n_files"), F.sum("_file.size").alias("n_bytes"))
+class Files(NamedTuple):
+    """The number and total size of the files of one day."""
 
+    count: int
+    size: int
 
-def _fingerprints(rows: DataFrame) -> DataFrame:
-    """A row count and a checksum per date that do not depend on order or layout."""
-    # A hash skips nulls, so where they stand is hashed too.
-    null_pattern = ", ".join(f"{name} IS NULL" for name in rows.columns)
-    checksum = F.expr(f"sum(CAST(xxhash64(*, {null_pattern}) AS DECIMAL(38)))")
-    return rows.groupBy("date").agg(F.count("*").alias("n_rows"), checksum.alias("checksum"))
+
+def files_per_day(table: Table) -> dict[Day, Files]:
+    """The files that hold each day's rows."""
+    files = table.read(with_file=True).select(table.day.alias("day"), "_file").distinct()
+    days = files.groupBy(F.col("day").cast("string")).agg(F.count("*"), F.sum("_file.size"))
+    return {day: Files(count, size) for day, count, size in days.collect()}
 
 
 def require_same_rows(old: DataFrame, new: DataFrame) -> None:
-    """Raise unless both hold the same rows, each as often."""
-    sides = _fingerprints(old).union(_fingerprints(new))
-    if unmatched := sides.groupBy(sides.columns).count().where("count <> 2").take(1):
-        raise RuntimeError(f"The rewritten rows of {unmatched[0].date} differ from the stored ones")
+    """Raise unless both hold the same rows, each as often, by their count and an orderless checksum."""
+    # A hash skips nulls, so where they stand is hashed too.
+    null_pattern = ", ".join(f"{name} IS NULL" for name in old.columns)
+    fingerprint = "count(*)", f"sum(CAST(xxhash64(*, {null_pattern}) AS DECIMAL(38)))"
+    before, after = old.selectExpr(*fingerprint).union(new.selectExpr(*fingerprint)).collect()
+    if before != after:
+        raise RuntimeError(f"The rewritten rows differ from the stored ones: {tuple(after)} for {tuple(before)}")
 
 
 def compact(spark: SparkSession, table: str, file_bytes: int = 256 * 2**20) -> DataFrame:
-    """Rewrite each date that has more files than ``file_bytes`` call for.
+    """Rewrite each day of ``table`` that has more files than its size calls for.
 
     The new files take over only once they have been read back and found to hold the same rows.
-    Returns ``files_before`` and ``files_after`` for every date.
+    Returns ``files_before`` and ``files_after`` for every ``date``.
     """
     target = Table(spark, table)
-    before = materialize(files_per_day(target).withColumn("n_wanted", F.ceil(F.col("n_bytes") / file_bytes)))
-    fragmented = before.where("n_files > n_wanted")
-
-    if days := target.days_of(fragmented):
-        rows = target.read(days)
-        # Dealing rows out by content fills a date's files evenly, however large one site is.
-        file_number = F.pmod(F.xxhash64(*rows.columns), "n_wanted")
-        dealt = (
-            rows.join(fragmented.selectExpr("date AS day", "n_wanted"), F.expr("date <=> day"))
-            .repartition(_task_count(fragmented), "date", file_number)
-            .select(rows.columns)
-        )
-        target.replace(dealt, days=days, rebalance=False, check=lambda new: require_same_rows(rows, new))
-
-    after = files_per_day(target).selectExpr("date AS day", "n_files AS files_after")
-    return before.join(after, F.expr("date <=> day")).selectExpr("date", "n_files AS files_before", "files_after")
-
-
-def _task_count(fragmented: DataFrame) -> int:
-    """About a task for each full file, and at least one for each core."""
-    full_files = fragmented.agg(F.sum(F.col("n_wanted") - 1)).first()[0]
-    return full_files + fragmented.sparkSession.sparkContext.defaultParallelism
+    before = after = files_per_day(target)
+    needed = {day: math.ceil(files.size / file_bytes) for day, files in before.items()}
+    if fragmented := {day: n_files for day, n_files in needed.items() if n_files < before[day].count}:
+        rows = target.read(fragmented)
+        dealt = deal_out_by_day(rows, target.day, fragmented)
+        target.replace(dealt, days=fragmented, rebalance=False, check=lambda new: require_same_rows(rows, new))
+        after = files_per_day(target)
+
+    counts = [(day, files.count, after[day].count) for day, files in before.items()]
+    return small_frame(spark, counts, "date date, files_before long, files_after long")

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamflow.functions.parsing import local_day
 from loamflow.operators import enrichment, weather
 from loamflow.operators.messages import message_readings
 from loamflow.operators.quality import latest_versions
 from loamflow.operators.readings import typed
 from loamflow.schemas import DAILY_VALUES, READING_FIELDS, SITE_METRICS
-from loamflow.sources.scratch import materialize, staged
+from loamflow.sources.scratch import materialize, scratch_folder
 from loamflow.sources.table import Table, write_table
 
 # Metrics closer than this differ only by the order in which floats were added.
@@ -21,23 +22,29 @@ def merge_feed(messages: DataFrame, table: str, archive: DataFrame) -> DataFrame
     The table starts out as ``archive``. The last message of an id replaces all rows of that id,
     unless they stem from that message or a later one already. ``action`` says how a row got there.
     """
+    spark = messages.sparkSession
     kept = archive.selectExpr(*READING_FIELDS, "'kept' AS action", "bigint(NULL) AS message_id")
-    target = Table(messages.sparkSession, table).create(typed(kept, "date").schema, day_column="date")
-    stored = typed(kept, "date") if target.is_empty else target.read()
-
-    known = (kept if target.is_empty else stored).groupBy("id").agg(F.struct(F.max("message_id").alias("id")).alias("old"))
-    changes = (
-        latest_versions(message_readings(messages))
-        .join(known, "id", "left")
-        .where("old.id IS NULL OR old.id < message_id")
-        .selectExpr(*READING_FIELDS, "if(old IS NULL, 'inserted', 'updated') AS action", "message_id")
-    )
-    with staged(typed(changes, "date")) as changes:
+    kept = kept.withColumn("date", local_day("local_time"))
+    target = Table(spark, table).create(kept.schema, day_column="date")
+    stored = kept if target.is_empty else target.read()
+
+    with scratch_folder(spark) as folder:
+        latest = materialize(typed(latest_versions(message_readings(messages)), "date"), folder)
+        old = F.expr("struct(max(message_id) AS message_id) AS old")
+        matched = stored.join(latest, "id", "left_semi").groupBy("id").agg(old)
+        changes = (
+            latest.join(matched, "id", "left")
+            .where("old.message_id IS NULL OR old.message_id < message_id")
+            .withColumn("action", F.expr("if(old IS NULL, 'inserted', 'updated')"))
+            .drop("old")
+        )
         if target.is_empty:
-            target.replace(stored.join(changes.select("id"), "id", "left_anti").unionByName(changes))
-        elif days := target.days_of(stored.join(changes.select("id"), "id", "left_semi").unionByName(changes)):
-            unchanged = target.read(days).join(changes.select("id"), "id", "left_anti")
-            target.replace(unchanged.unionByName(changes), days=days)
+            target.replace(kept.join(latest, "id", "left_anti").unionByName(changes))
+        else:
+            changes = materialize(changes, folder)
+            # A correction may move a reading, so both its old day and its new one are rewritten.
+            if days := target.days_of(stored.join(changes, "id", "left_semi").unionByName(changes)):
+                target.replace(target.read(days).join(changes, "id", "left_anti").unionByName(changes), days=days)
     return target.read()
 
 

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loamflow.functions.clock import utc_date
 from loamflow.operators.enrichment import assign_count_batches, enrich, enrich_batches, with_row_id
@@ -16,6 +15,7 @@ from loamflow.operators.weather import load_weather
 from loamflow.sources.feed import publish_messages, scan_messages
 from loamflow.sources.files import Folder
 from loamflow.sources.inputs import scan_readings, scan_weather_responses, spread
+from loamflow.sources.layout import deal_out_by_day
 from loamflow.sources.scratch import staged
 from loamflow.sources.sensor_table import append_table, as_sensor_rows, open_sensor_table
 from loamflow.sources.table import Load, read_table, write_table
@@ -51,34 +51,29 @@ def load_messages(messages: DataFrame, table: str, load: Load | None = None) ->
     return read_table(messages.sparkSession, table)
 
 
-def load_in_count_batches(messages: DataFrame, table: str, batch_size: int = 1_000) -> DataFrame:
+def load_in_count_batches(
+    messages: DataFrame, table: str, batch_size: int = 1_000, load: Load | None = None
+) -> DataFrame:
     """Load a message log as a consumer would that enriches every ``batch_size`` messages.
 
     The batches are independent of each other, so all of them run at once in a single job.
     """
     batches = assign_count_batches(messages, "message_id", batch_size)
-    append_table(enrich_batches(decode_messages(batches)), table)
+    append_table(enrich_batches(decode_messages(batches)), table, load)
     return read_table(messages.sparkSession, table)
 
 
 def load_by_arrival_day(messages: DataFrame, table: str, rows_per_task: int = 2_000_000) -> None:
     """Load a message log as one batch, but with each UTC day's arrivals in files of their own.
 
-    That is the layout of a table loaded once a day, made in a single job: each day is dealt out to
-    its own range of tasks.
+    That is the layout of a table loaded once a day, made in a single job.
     """
-    day = F.unix_date(utc_date("received_at"))
-    tasks, n_tasks = [], 0
-    for arrival_day, n_rows in sorted(messages.groupBy(day).count().collect()):
-        tasks.append((arrival_day, n_tasks, math.ceil(n_rows / rows_per_task)))
-        n_tasks += tasks[-1][-1]
-    tasks_per_day = messages.sparkSession.createDataFrame(tasks, "day int, first_task int, n_tasks int")
-
-    target = open_sensor_table(messages.sparkSession, table)
+    day = utc_date("received_at")
+    sizes = messages.groupBy(day.cast("string")).count().collect()
+    n_tasks = {arrival_day: math.ceil(n_rows / rows_per_task) for arrival_day, n_rows in sizes}
     with enriched(messages) as rows:
-        task = F.expr("first_task + pmod(hash(message_id), n_tasks)")
-        dealt = rows.join(F.broadcast(tasks_per_day), day == F.col("day")).repartitionById(max(n_tasks, 1), task)
-        target.append(as_sensor_rows(dealt), rebalance=False)
+        by_day = as_sensor_rows(deal_out_by_day(rows, day, n_tasks))
+        open_sensor_table(messages.sparkSession, table).append(by_day, rebalance=False)
 
 
 def produce_and_load(spark: SparkSession, source: str, weather: str, messages: str, table: str) -> DataFrame:

@@ -108,6 +108,7 @@ def crop_growth_and_water_forecast(
                 last_day=F.max("date"),
                 accumulated_gdd=F.sum("gdd"),
                 progress=F.least(F.max("progress"), F.lit(1.0)),
+                matured_on=F.expr("min(date) FILTER (WHERE progress >= 1)"),
                 rain_mm=F.sum("rain"),
                 demand_mm=F.sum("demand"),
                 shortfall=F.expr("coalesce(1 - try_divide(sum(demand * uptake), sum(demand)), 0)"),
@@ -139,7 +140,7 @@ def crop_growth_and_water_forecast(
         "progress",
         _by_stage(crop, "name", "mature").alias("stage"),
         F.greatest(1 - crop.yield_response * F.col("shortfall"), zero).alias("relative_yield"),
-        F.date_add("last_day", F.ceil("days_ahead").cast("int")).alias("maturity_date"),
+        F.expr("coalesce(matured_on, date_add(last_day, int(ceil(days_ahead))))").alias("maturity_date"),
         "rain_mm",
         "demand_mm",
         "demand_ahead_mm",

@@ -1,68 +1,88 @@
 """Moisture sensors whose calibration slowly drifts away from their neighbors and the weather.
 
-A sensor's daily medians are explained by what its neighbors did and by how wet the weather has
-been. A steady trend in what is left over is drift. The neighbors are the other sensors of the
-site or, where there are too few to tell who is off, those of the whole network.
+A sensor's daily medians are explained by the median course of its site, and a steady trend in what
+is left over is drift. A site that dries out as a whole therefore blames none of its sensors. Where a
+site has too few sensors to tell who is off, the course of the whole network and the wetness of the
+weather stand in for it.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamflow.operators.daily_series import as_arrays, by_date, map_series
+from loamflow.operators.daily_series import as_arrays, map_series
 from loamflow.operators.joins import join_aggregate
 from loamflow.operators.ranking import group_medians
 from loamflow.operators.readings import plausible_moisture
-from loamflow.operators.trends import median_slope
 from loamflow.operators.weather import attach_weather
-from loamflow.schemas import SENSOR, SITE
+from loamflow.schemas import SENSOR
 from loamflow.sources.scratch import materialize
 
-# It takes two neighbors to outvote a sensor.
-MIN_NEIGHBORS = 2
+# It takes two sensors to outvote a third.
+MIN_SITE_SENSORS = 3
 
 # Shallow soil forgets the weather within days and deep soil within weeks.
 MEMORY_DAYS = {"quick_wetness": 4, "slow_wetness": 12}
 
+# Probes resolve no finer than this (%VWC), so a smaller scatter means nothing.
+MIN_SCATTER = 0.05
+
 
 def _wetness(weather: DataFrame) -> DataFrame:
     """Rain minus ET0 up to each date, with older days fading out."""
     age = F.explode(F.sequence(F.lit(0), F.lit(4 * max(MEMORY_DAYS.values()))))
-    fading = (F.expr(f"sum((rain - et0) * exp(-age / {days})) AS {name}") for name, days in MEMORY_DAYS.items())
-    return weather.withColumn("age", age).groupBy(F.date_add("date", "age").alias("date")).agg(*fading)
+    fading = (
+        F.expr(f"sum(surplus * exp(-age / {days})) / sum(exp(-age / {days})) AS {name}")
+        for name, days in MEMORY_DAYS.items()
+    )
+    known = weather.selectExpr("date", "rain - et0 AS surplus").dropna()
+    return known.withColumn("age", age).groupBy(F.date_add("date", "age").alias("date")).agg(*fading)
 
 
-def _with_neighbors(daily: DataFrame) -> DataFrame:
-    """Add the neighbors' mean change since the day before.
+def _with_courses(daily: DataFrame) -> DataFrame:
+    """Add how far the whole ``network`` and the sensor's ``site`` were from their usual level that day.
 
-    Changes, unlike levels, do not jump when a wetter or drier sensor joins or leaves.
+    Each sensor's own level is taken out first, so that a course does not jump when a wetter or a
+    drier sensor joins or leaves.
     """
-    totals = daily.groupBy("site_id", "date").agg(F.sum("change").alias("site_sum"), F.count("change").alias("site_n"))
-    network = daily.groupBy("date").agg(F.avg("change").alias("network_change"))
-    return join_aggregate(join_aggregate(daily, totals, ["site_id", "date"]), network, ["date"]).selectExpr(
-        "*",
-        "site_n - int(change IS NOT NULL) AS n_neighbors",
-        "try_divide(site_sum - coalesce(change, 0), n_neighbors) AS site_change",
+    lifetime = Window.partitionBy(*SENSOR)
+    centered = daily.withColumn("value", F.col("moisture") - F.avg("moisture").over(lifetime))
+    network = centered.groupBy("date").agg(F.avg("value").alias("network"))
+    leveled = join_aggregate(daily, network, ["date"]).withColumn(
+        "value", F.col("moisture") - F.expr("avg(moisture - network)").over(lifetime)
     )
+    leveled = materialize(leveled)
+    sites = group_medians(leveled, ["site_id", "date"]).withColumnsRenamed({"median": "site", "n_values": "n_sensors"})
+    return join_aggregate(leveled, sites, ["site_id", "date"])
 
 
-def _fit_drift(days, moisture, n_neighbors, site_change, network_change, *wetness) -> tuple[str, float, float]:
-    """One sensor's basis of comparison, its drift per day, and the scatter around that drift."""
-    has_neighbors = np.mean(n_neighbors >= MIN_NEIGHBORS) >= 0.5
-    changes = np.where(has_neighbors & ~np.isnan(site_change), site_change, network_change)
-    # What the neighbors did during a sensor's silence is unknown, so it is taken to have kept pace.
-    after_silence = np.diff(days, prepend=days[0]) != 1
-    changes = np.where(after_silence, np.diff(moisture, prepend=moisture[0]), changes)
+def _robust_fit(causes: np.ndarray, effect: np.ndarray) -> tuple[np.ndarray, float]:
+    """Least squares with Cauchy weights, so that spikes hardly count: coefficients and scatter."""
+    weights = np.ones(len(effect))
+    for _ in range(6):
+        coefficients = np.linalg.lstsq(causes * weights[:, None], effect * weights, rcond=None)[0]
+        residuals = effect - causes @ coefficients
+        # 1.4826 turns a median deviation into a standard one; 2.385 is the usual Cauchy tuning.
+        scatter = max(1.4826 * np.median(np.abs(residuals)), MIN_SCATTER)
+        weights = 1 / np.hypot(1, residuals / (2.385 * scatter))
+    return coefficients, scatter
 
-    causes = np.column_stack([np.ones(len(days)), np.nancumsum(changes), *np.nan_to_num(wetness)])
-    weights = np.linalg.lstsq(np.column_stack([causes, days]), moisture, rcond=None)[0]
-    unexplained = moisture - causes @ weights[:-1]
-    slope = median_slope(days, unexplained)
-    return "site" if has_neighbors else "network", slope, np.std(unexplained - slope * days)
+
+def _fit_drift(days, moisture, n_sensors, site, network, *wetness) -> tuple[str, float, float]:
+    """One sensor's basis of comparison, its drift per day, and the scatter around that drift."""
+    used = n_sensors >= MIN_SITE_SENSORS
+    if used.mean() >= 0.5:
+        basis, course, weather = "site", site, ()
+    else:
+        basis, course, weather, used = "network", network, np.nan_to_num(wetness), slice(None)
+    # The course's daily change lets a deep sensor lag behind the others.
+    causes = np.column_stack([days, np.ones(len(days)), course, np.diff(course, prepend=course[0]), *weather])
+    coefficients, scatter = _robust_fit(causes[used], moisture[used])
+    return basis, coefficients[0], scatter
 
 
 def sensor_drift(
-    readings: DataFrame, weather: DataFrame, min_days: int = 28, min_drift: float = 3.0, min_clarity: float = 6.0
+    readings: DataFrame, weather: DataFrame, min_days: int = 28, min_drift: float = 4.0, min_clarity: float = 8.0
 ) -> DataFrame:
     """The drift of each moisture sensor with at least ``min_days`` days of values.
 
@@ -71,31 +91,18 @@ def sensor_drift(
     ``correction`` is then what to add to a reading of the last day; it was 0 on the first.
     """
     medians = group_medians(plausible_moisture(readings, SENSOR, "date"), [*SENSOR, "date"])
-    day_before = F.max("median").over(by_date(SENSOR).rangeBetween(-1, -1))
-    daily = materialize(medians.withColumn("change", F.col("median") - day_before))
+    daily = materialize(medians.selectExpr(*SENSOR, "date", "median AS moisture"))
 
-    inputs = ["median", "n_neighbors", "site_change", "network_change", *MEMORY_DAYS]
-    context = attach_weather(_with_neighbors(daily), _wetness(weather)).withColumn("day", F.struct(*inputs))
-    series = as_arrays(context, SENSOR, "day").select("*", F.size("days").alias("n_days"))
+    inputs = ["moisture", "n_sensors", "site", "network", *MEMORY_DAYS]
+    context = attach_weather(_with_courses(daily), _wetness(weather)).withColumn("day", F.struct(*inputs))
+    series = as_arrays(context, SENSOR, "day").withColumn("n_days", F.size("days"))
     fitted = map_series(
-        series.where(F.col("n_days") >= max(min_days, 2)),
+        series.where(F.col("n_days") >= min_days),
         _fit_drift,
         ["days", *(f"values.{name}" for name in inputs)],
-        "basis string, value double, scatter double",
-    )
-    slopes = materialize(fitted.drop("days", "values"))
-
-    # A drifting sensor makes all its neighbors seem to drift a little the other way.
-    shared = group_medians(slopes.where("basis = 'site'"), [*SITE, "basis"]).where(F.col("n_values") > MIN_NEIGHBORS)
-    return join_aggregate(slopes, shared, [*SITE, "basis"]).selectExpr(
-        *SENSOR,
-        "first_day",
-        "last_day",
-        "n_days",
-        "basis",
-        "value - coalesce(median, 0) AS drift_per_day",
-        "drift_per_day * datediff(last_day, first_day) AS total_drift",
-        "scatter",
-        f"abs(total_drift) >= greatest({min_drift}, {min_clarity} * scatter) AS is_drifting",
-        "if(is_drifting, -total_drift, 0) AS correction",
+        "basis string, drift_per_day double, scatter double",
     )
+    total = F.col("drift_per_day") * F.datediff("last_day", "first_day")
+    is_drifting = F.abs(total) >= F.greatest(F.lit(min_drift), min_clarity * F.col("scatter"))
+    verdict = {"total_drift": total, "is_drifting": is_drifting, "correction": F.when(is_drifting, -total).otherwise(0.0)}
+    return fitted.drop("days", "values").withColumns(verdict)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loamflow.operators.ranking import top_rows
 from loamflow.operators.readings import daily_moisture
-from loamflow.sources.scratch import materialize
+from loamflow.sources.scratch import materialize, small_frame
 
 # Cells aim for at least this many sites, and a task compares about this many sites with as many.
 MIN_CELL_SITES = 64
@@ -131,7 +131,7 @@ def nearest_curves(curves: DataFrame, k: int = 5, slack: float = 0.05) -> DataFr
     candidates = materialize(top_rows(curves, ["curve"], ["site_id"], k + 1, "copy").drop("copy"))
     n_sites, n_weeks = candidates.agg(F.count("*"), F.max(F.size("curve"))).first()
     if not n_sites:
-        return best(curves.sparkSession.createDataFrame([], _PAIRS))
+        return best(small_frame(curves.sparkSession, [], _PAIRS))
 
     n_pivots = max(1, min(n_sites // MIN_CELL_SITES, 4 * math.isqrt(n_sites), MAX_PIVOT_BYTES // (8 * n_weeks)))
     drawn = candidates.sample(min(1.0, (2 * n_pivots + 100) / n_sites), seed=0).orderBy(F.xxhash64("site_id"))

@@ -12,7 +12,7 @@ from loamflow.functions.columns import exact_stddev, named, with_computed
 from loamflow.operators.readings import plausible_moisture
 from loamflow.operators.slices import with_position
 from loamflow.schemas import SITE
-from loamflow.sources.scratch import materialize
+from loamflow.sources.scratch import materialize, small_frame
 
 Point = tuple[float, float]
 
@@ -75,9 +75,7 @@ def cluster_points(points: DataFrame, k: int = 4, tolerance: float = 0.002, max_
         centers, regimes = new_centers, new_regimes
 
     numbered = [(r.regime, i, *r.center) for i, r in enumerate(sorted(regimes, key=lambda r: r.center))]
-    labels = points.sparkSession.createDataFrame(
-        numbered, "regime int, cluster int, center_mean double, center_stddev double"
-    )
+    labels = small_frame(points.sparkSession, numbered, "regime int, cluster int, center_mean double, center_stddev double")
     return points.withColumn("regime", _nearest(centers)).join(F.broadcast(labels), "regime").drop("regime")
 
 

@@ -125,23 +125,27 @@ class SlicedWindow:
         exact = {name: F.expr(f"if(_divided IS NULL, {name}, _divided.{name})") for name in aggregates}
         return _with_broadcast(local, peers, divided).withColumns(exact).drop("_divided")
 
-    def runs(
-        self, sliced: DataFrame, starts: Column, keep: Column, **totals: tuple[Combine, Column]
-    ) -> DataFrame:
+    def runs(self, sliced: DataFrame, starts: Column, keep: Column, **totals: tuple[Combine, Column]) -> DataFrame:
         """One row per run of consecutive rows, where ``starts`` marks each run's first row.
 
         Each total is ``F.sum``, ``F.min`` or ``F.max`` with its input. ``keep`` selects runs by
         their totals.
         """
         in_slice = self._in_slice()
-        numbered = sliced.withColumn("_starts", starts).withColumn("_run", F.count_if("_starts").over(in_slice))
+        combined = [combine(name).alias(name) for name, (combine, _) in totals.items()]
+        numbered = sliced.withColumn("_starts", starts).select(
+            *self.keys,
+            "_slice",
+            "_starts",
+            F.count_if("_starts").over(in_slice).alias("_run"),
+            F.lead("_starts").over(in_slice).alias("_ends"),
+            *(value.alias(name) for name, (_, value) in totals.items()),
+        )
+        # Most runs are single rows. Those are their own totals and can be judged without grouping.
         pieces = (
-            numbered.withColumn("_is_last", F.lead(F.lit(False), 1, True).over(in_slice))
+            numbered.where(F.expr("(_starts AND _ends) IS NOT TRUE") | keep)
             .groupBy(*self.keys, "_slice", "_run")
-            .agg(
-                F.expr("_run = 0 OR bool_or(_is_last)").alias("_at_edge"),
-                *(combine(value).alias(name) for name, (combine, value) in totals.items()),
-            )
+            .agg(F.expr("_run = 0 OR bool_or(_ends IS NULL)").alias("_at_edge"), *combined)
             .where(F.col("_at_edge") | keep)
         )
         # Inner pieces are whole runs and stay apart by slice. The edge pieces of a group meet in
@@ -151,7 +155,7 @@ class SlicedWindow:
             pieces.withColumn("_lane", F.expr("if(_at_edge, -1, _slice)"))
             .withColumn("_whole_run", F.expr("count_if(_run > 0)").over(lane))
             .groupBy(*self.keys, "_lane", "_whole_run")
-            .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
+            .agg(*combined)
             .where(keep)
             .drop("_lane", "_whole_run")
         )

@@ -31,7 +31,7 @@ class Dataset:
 
     def readings(self) -> DataFrame:
         """The archive of raw readings."""
-        return inputs.spread(inputs.scan_readings(self.spark, self.path(READINGS)))
+        return inputs.scan_readings(self.spark, self.path(READINGS))
 
     def messages(self) -> DataFrame:
         """The log of the live feed."""

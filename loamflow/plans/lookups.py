@@ -5,7 +5,7 @@ For a table that exists already, hand ``read_table`` to the functions in ``opera
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamflow.functions.agronomy import SALINITY_UNIT, TEMPERATURE_UNIT
+from loamflow.functions.agronomy import GREEK_MU, TEMPERATURE_UNIT
 from loamflow.operators import lookups, requests
 from loamflow.operators.messages import parse_date, parse_messages
 from loamflow.plans.dataset import Dataset
@@ -73,7 +73,7 @@ def probe_unit_between_dates(
     folder: str,
     site: str = EXAMPLE_SITE,
     probe: str = EXAMPLE_PROBE,
-    unit: str = SALINITY_UNIT,
+    unit: str = f"{GREEK_MU}S/cm",
     start: str = "2024-04-07",
     end: str = "2024-04-13",
 ) -> DataFrame:

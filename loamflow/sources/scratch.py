@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loamflow.sources.files import TemporaryFolder
 
@@ -48,3 +51,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the files are removed when the block ends."""
     with scratch_folder(rows.sparkSession) as folder:
         yield materialize(rows, folder)
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame whose size Spark knows, made without starting Python workers."""
+    declared = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns).cast(to_arrow_schema(declared)), declared)

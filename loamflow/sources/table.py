@@ -56,6 +56,11 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return StructType.fromJson(self._state["schema"])
 
+    @property
+    def day(self) -> Column:
+        """The day that a row is filed under. Without a day column, all rows are undated."""
+        return F.col(self._state["day_column"]) if self._state["day_column"] else F.lit(None).cast("date")
+
     @property
     def is_empty(self) -> bool:
         """Whether no data folder belongs to the table."""
@@ -73,13 +78,12 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The days of this table that ``rows`` fall on; the calendar bounds their number."""
-        days = rows.select(self._state["day_column"]).distinct()
-        return [row[0] for row in days.select(days[0].cast("string")).collect()]
+        days = rows.select(self.day.alias("day")).distinct()
+        return [day for (day,) in days.selectExpr("string(day)").collect()]
 
     def on_days(self, days: Collection[Day]) -> Column:
         """Whether a row falls on one of ``days``."""
-        day = F.coalesce(F.col(self._state["day_column"]).cast("string"), F.lit(_NULL_DAY))
-        return day.isin([wanted or _NULL_DAY for wanted in days])
+        return F.coalesce(self.day.cast("string"), F.lit(_NULL_DAY)).isin([day or _NULL_DAY for day in days])
 
     def read(self, days: Collection[Day] | None = None, with_file: bool = False) -> DataFrame:
         """The table's rows. With ``days``, the folders of other days are not even listed.
@@ -129,7 +133,8 @@ class Table:
         return sorted(set(self._paths(on_disk)) - set(self._paths(self._state["writes"])))
 
     def _folder_names(self, days: Collection[Day]) -> set[str]:
-        return {f"{self._state['day_column']}={day or _NULL_DAY}" for day in days}
+        day_column = self._state["day_column"]
+        return {f"{day_column}={day or _NULL_DAY}" if day_column else "" for day in days}
 
     def _folders_of(self, write: str) -> list[str]:
         day_column = self._state["day_column"]

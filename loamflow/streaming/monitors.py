@@ -37,13 +37,15 @@ def run_forecast_errors(
     messages: DataFrame, table: str, forecasts: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep in ``table`` how far each site's live daily moisture is from the stored ``forecasts``."""
-    keys = ["site_id", "date"]
-    # Aggregating first leaves one row per site and day to join, however busy a site is.
+    keys, expected = ["site_id", "date"], read_table(messages.sparkSession, forecasts)
+    # Only the forecast dates, which the calendar bounds, meet the raw stream. The forecasts
+    # themselves join one row per site and day, however busy a site is.
     errors = (
         plausible_moisture(message_readings(messages), SITE, "date")
+        .join(F.broadcast(expected.select("date").distinct()), "date")
         .groupBy(keys)
         .agg(F.count("*").alias("n_readings"), F.avg("value").alias("actual"))
-        .join(read_table(messages.sparkSession, forecasts), keys)
+        .join(expected, keys)
         .selectExpr(*keys, "horizon", "forecast", "n_readings", "actual", "actual - forecast AS error")
     )
     return upsert_updates(errors, keys, table, checkpoint, interval)

@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Test jobs are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # No result may depend on the session's zone, so the tests use one with a half-hour summer time.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
