@@ -30,3 +30,8 @@ def exact_stddev(column: str, *, sample: bool = True) -> Column:
     """Aggregate: standard deviation that is exactly 0, free of float noise, for equal values."""
     deviation = F.stddev_samp(column) if sample else F.stddev_pop(column)
     return F.when(deviation.isNotNull() & (F.min(column) == F.max(column)), 0.0).otherwise(deviation)
+
+
+def content_hash(*columns: str) -> Column:
+    """A 64-bit hash of a row. Spark's hashes skip nulls, so where they stand is hashed too."""
+    return F.expr(f"xxhash64({', '.join(f'`{name}`, `{name}` IS NULL' for name in columns)})")

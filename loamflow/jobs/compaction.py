@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamflow.functions.columns import content_hash
 from loamflow.sources.layout import deal_out_by_day
 from loamflow.sources.scratch import small_frame
 from loamflow.sources.table import Day, Table
@@ -27,10 +28,8 @@ def files_per_day(table: Table) -> dict[Day, Files]:
 
 def require_same_rows(old: DataFrame, new: DataFrame) -> None:
     """Raise unless both hold the same rows, each as often, by their count and an orderless checksum."""
-    # A hash skips nulls, so where they stand is hashed too.
-    null_pattern = ", ".join(f"{name} IS NULL" for name in old.columns)
-    fingerprint = "count(*)", f"sum(CAST(xxhash64(*, {null_pattern}) AS DECIMAL(38)))"
-    before, after = old.selectExpr(*fingerprint).union(new.selectExpr(*fingerprint)).collect()
+    fingerprint = F.count("*"), F.sum(content_hash(*old.columns).cast("decimal(38)"))
+    before, after = old.agg(*fingerprint).union(new.agg(*fingerprint)).collect()
     if before != after:
         raise RuntimeError(f"The rewritten rows differ from the stored ones: {tuple(after)} for {tuple(before)}")
 

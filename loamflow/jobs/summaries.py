@@ -14,12 +14,18 @@ from loamflow.sources.table import Load, Table
 SUMMARY_KEY = ("site_id", "date", "unit")
 
 
-def summarise_loads(messages: DataFrame) -> DataFrame:
+def summarize_loads(messages: DataFrame) -> DataFrame:
     """A summary row for each load on its own. A load is one UTC day of arrival."""
     readings = usable(message_readings(messages), ("site_id", "unit"), "value", "date")
-    figures = named(n_readings=F.count("*"), value_min=F.min("value"), value_max=F.max("value"), value_sum=F.sum("value"))
+    figures = named(
+        n_readings=F.count("*"),
+        value_min=F.min("value"),
+        value_max=F.max("value"),
+        value_sum=F.sum("value"),
+        n_loads=F.lit(1),
+    )
     keys = named(unit=canonical_unit(), last_load=utc_date("received_at"))
-    return readings.groupBy("site_id", "date", *keys).agg(*figures, F.lit(1).alias("n_loads"))
+    return readings.groupBy("site_id", "date", *keys).agg(*figures)
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def refresh_daily_summary(messages: DataFrame, table: str) -> DataFrame:
     A load rewrites only the days it has readings of, and is recorded in the same step. It is never
     merged again, so pass whole days of arrival.
     """
-    with staged(summarise_loads(messages).sortWithinPartitions("last_load")) as parts:
+    with staged(summarize_loads(messages).sortWithinPartitions("last_load")) as parts:
         summary = Table(messages.sparkSession, table).create(parts.schema, day_column="date")
         loads = parts.groupBy(F.col("last_load").cast("string")).agg(F.collect_set(F.col("date").cast("string")))
         for arrival_day, days in sorted(loads.collect()):
@@ -49,6 +55,5 @@ def refresh_daily_summary(messages: DataFrame, table: str) -> DataFrame:
             if not summary.has_load(load):
                 new = parts.where(F.col("last_load") == F.lit(arrival_day).cast("date"))
                 summary.replace(merge_summaries(summary.read(days).unionByName(new)), load, days=days)
-    return summary.read().selectExpr(
-        *SUMMARY_KEY, "n_readings", "value_min", "value_max", "value_sum / n_readings AS value_mean", "n_loads", "last_load"
-    )
+    mean = "value_sum / n_readings AS value_mean"
+    return summary.read().selectExpr(*SUMMARY_KEY, "n_readings", "value_min", "value_max", mean, "n_loads", "last_load")

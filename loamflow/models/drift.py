@@ -102,7 +102,10 @@ def sensor_drift(
         ["days", *(f"values.{name}" for name in inputs)],
         "basis string, drift_per_day double, scatter double",
     )
-    total = F.col("drift_per_day") * F.datediff("last_day", "first_day")
-    is_drifting = F.abs(total) >= F.greatest(F.lit(min_drift), min_clarity * F.col("scatter"))
-    verdict = {"total_drift": total, "is_drifting": is_drifting, "correction": F.when(is_drifting, -total).otherwise(0.0)}
-    return fitted.drop("days", "values").withColumns(verdict)
+    limit = F.greatest(F.lit(min_drift), min_clarity * F.col("scatter"))
+    return (
+        fitted.drop("days", "values")
+        .withColumn("total_drift", F.col("drift_per_day") * F.datediff("last_day", "first_day"))
+        .withColumn("is_drifting", F.abs("total_drift") >= limit)
+        .withColumn("correction", F.expr("if(is_drifting, -total_drift, 0)"))
+    )

@@ -51,7 +51,7 @@ def weekly_curves(readings: DataFrame, min_days: int = 14) -> DataFrame:
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Mean squared differences by one matrix product, centred first to keep their precision."""
+    """Mean squared differences by one matrix product, centered first to keep their precision."""
     center = others.mean(axis=0)
     points, others = points - center, others - center
     squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
@@ -141,7 +141,8 @@ def nearest_curves(curves: DataFrame, k: int = 5, slack: float = 0.05) -> DataFr
     residents = materialize(_route(candidates, pivots))
     at_home = materialize(best(_search(_route(curves, pivots), residents, k)))
     # A site that found fewer than k neighbors at home has no bound: its reach is null.
-    reach = at_home.where(F.col("neighbor_rank") == k).select("site_id", (F.col("distance") / (1 + slack)).alias("reach"))
+    farthest = at_home.where(F.col("neighbor_rank") == k)
+    reach = farthest.select("site_id", (F.col("distance") / (1 + slack)).alias("reach"))
     unsettled = curves.join(reach, "site_id", "left").where("reach IS NULL OR reach > 0")
     abroad = _search(_route(unsettled, pivots), residents, k)
     return best(at_home.drop("neighbor_rank").unionByName(abroad))

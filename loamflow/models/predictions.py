@@ -39,7 +39,7 @@ def _over_days(daily: DataFrame, keys: tuple[str, ...], frames: Mapping[str, tup
     )
 
 
-def _vectorised(examples: DataFrame) -> DataFrame:
+def _vectorized(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.col("features")))
 
 
@@ -95,13 +95,13 @@ def fit_moisture_model(examples: DataFrame) -> PipelineModel:
     if examples.isEmpty():
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
     regression = LinearRegression(solver="normal", regParam=0.01)
-    return Pipeline(stages=[regression]).fit(_vectorised(examples).withColumn("label", F.expr("actual - previous")))
+    return Pipeline(stages=[regression]).fit(_vectorized(examples).withColumn("label", F.expr("actual - previous")))
 
 
 def predict_moisture(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Replace the features of each example by its ``predicted`` mean moisture."""
     low, high = PLAUSIBLE_MOISTURE
-    return model.transform(_vectorised(examples)).selectExpr(
+    return model.transform(_vectorized(examples)).selectExpr(
         "* EXCEPT (features, prediction)", f"least(greatest(previous + prediction, {low}), {high}) AS predicted"
     )
 
@@ -152,7 +152,7 @@ def fit_dryness_model(examples: DataFrame) -> PipelineModel:
 
     With none at all, the model has no stage and gives even odds.
     """
-    known = _vectorised(examples).withColumn("label", F.col("became_dry").cast("double")).dropna(subset="label")
+    known = _vectorized(examples).withColumn("label", F.col("became_dry").cast("double")).dropna(subset="label")
     if known.isEmpty():
         return PipelineModel([])
     return Pipeline(stages=[LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-5)]).fit(known)
@@ -161,4 +161,5 @@ def fit_dryness_model(examples: DataFrame) -> PipelineModel:
 def predict_dryness(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Replace the features of each example by the ``probability`` that its sensor runs dry."""
     chance = vector_to_array(F.col("probability"))[1] if model.stages else F.lit(0.5)
-    return model.transform(_vectorised(examples)).select(*examples.drop("features").columns, chance.alias("probability"))
+    scored = model.transform(_vectorized(examples))
+    return scored.select(*examples.drop("features").columns, chance.alias("probability"))

@@ -16,6 +16,8 @@ from loamflow.sources.scratch import materialize, small_frame
 
 Point = tuple[float, float]
 
+_LABELS = "regime int, cluster int, center_mean double, center_stddev double"
+
 
 def site_points(readings: DataFrame) -> DataFrame:
     """Each site's mean moisture and its population standard deviation."""
@@ -30,7 +32,7 @@ def _nearest(centers: list[Point]) -> Column:
     return F.expr(f"array_min(array({options})).i") if centers else F.lit(0)
 
 
-def _summarise(assigned: DataFrame) -> list[Row]:
+def _summarize(assigned: DataFrame) -> list[Row]:
     """Per ``regime``: its size, center and two outermost points, and how many sites ``moved`` in."""
     point = F.struct("moisture_mean", "moisture_stddev")
     figures = named(
@@ -61,21 +63,21 @@ def cluster_points(points: DataFrame, k: int = 4, tolerance: float = 0.002, max_
         n_before DIV (n_total DIV {k:d} + 1),
         (n_before - pmod(n_total, {k:d})) DIV nullif(n_total DIV {k:d}, 0)))""")
     ordered = with_position(points, ["moisture_mean", "site_id"])
-    start = _summarise(ordered.withColumns({"regime": equal_groups, "moved": F.lit(True)}))
+    start = _summarize(ordered.withColumns({"regime": equal_groups, "moved": F.lit(True)}))
 
     centers = _next_centers(start, k)
-    regimes = _summarise(points.withColumns({"regime": _nearest(centers), "moved": F.lit(True)}))
+    regimes = _summarize(points.withColumns({"regime": _nearest(centers), "moved": F.lit(True)}))
     for _ in range(max_iterations):
         new_centers = _next_centers(regimes, k)
         assigned = with_computed(points, regime=_nearest(new_centers), old=_nearest(centers))
-        new_regimes = _summarise(assigned.withColumn("moved", F.expr("regime <> old")))
+        new_regimes = _summarize(assigned.withColumn("moved", F.expr("regime <> old")))
         is_complete = len(new_centers) == len(regimes)
         if is_complete and sum(r.n_moved for r in new_regimes) <= tolerance * sum(r.n_sites for r in regimes):
             break
         centers, regimes = new_centers, new_regimes
 
     numbered = [(r.regime, i, *r.center) for i, r in enumerate(sorted(regimes, key=lambda r: r.center))]
-    labels = small_frame(points.sparkSession, numbered, "regime int, cluster int, center_mean double, center_stddev double")
+    labels = small_frame(points.sparkSession, numbered, _LABELS)
     return points.withColumn("regime", _nearest(centers)).join(F.broadcast(labels), "regime").drop("regime")
 
 

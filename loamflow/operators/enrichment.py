@@ -77,11 +77,29 @@ def row_metrics(rows: DataFrame) -> DataFrame:
     )
 
 
+def _if_keyed(column: str) -> Column:
+    """Rows without a site or a time take no part in the site aggregates, so theirs are null."""
+    return F.expr(f"if(site_id IS NULL OR local_time IS NULL, NULL, {column})")
+
+
+def average_soil_moisture_content() -> Column:
+    """Aggregate over a site and time: the mean value, across all units."""
+    return F.avg(_if_keyed("value"))
+
+
+def cumulative_evapotranspiration() -> Column:
+    """Aggregate over a site and time: the day's ET0, once for each row."""
+    return F.sum(_if_keyed(DAILY_ET0))
+
+
+def cumulative_rainfall() -> Column:
+    """Aggregate over a site and time: the day's rain, once for each row."""
+    return F.sum(_if_keyed(DAILY_RAIN))
+
+
 def _site_aggregates() -> dict[str, Column]:
-    """The three aggregates. Rows without a site or time take no part, so theirs are null."""
-    has_keys = F.expr("site_id IS NOT NULL AND local_time IS NOT NULL")
-    value, et0, rain = (F.when(has_keys, F.col(name)) for name in ("value", DAILY_ET0, DAILY_RAIN))
-    return dict(zip(SITE_AGGREGATES, (F.avg(value), F.sum(et0), F.sum(rain))))
+    aggregates = average_soil_moisture_content(), cumulative_evapotranspiration(), cumulative_rainfall()
+    return dict(zip(SITE_AGGREGATES, aggregates))
 
 
 def site_aggregates(rows: DataFrame) -> DataFrame:

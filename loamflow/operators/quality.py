@@ -42,11 +42,12 @@ def screen_messages(messages: DataFrame, schema: StructType = MESSAGE) -> DataFr
     """Parse messages and add the first ``reason`` why one gives no usable reading, if there is any."""
     reading = "_message.sensor_data"
     day = local_day(f"{reading}.local_time")
+    lacks_key = _is_blank(f"{reading}.id") | _is_blank(f"{reading}.site_id") | _is_blank(f"{reading}.probe_id")
     reason = (
         F.when(_is_blank("payload"), "empty")
         .when(F.isnull("_message"), "unreadable")
         .when(F.isnull(reading), "no_reading")
-        .when(_is_blank(f"{reading}.id") | _is_blank(f"{reading}.site_id") | _is_blank(f"{reading}.probe_id"), "missing_key")
+        .when(lacks_key, "missing_key")
         .when(day.isNull(), "bad_time")
         .when(~day.eqNullSafe(valid_date(f"{reading}.date")), "bad_date")
         .when(numeric_value(f"{reading}.soil_value").isNull(), "bad_value")
@@ -112,10 +113,10 @@ def reading_outliers(readings: DataFrame, max_score: float = 10, min_values: int
     """The readings that lie more than ``max_score`` median absolute deviations from their sensor's median."""
     values = usable(readings, SENSOR, "value", "date")
     medians = group_medians(values, SENSOR).where(F.col("n_values") >= min_values)
-    centred = values.join(materialize(medians.selectExpr(*SENSOR, "median AS sensor_median")), list(SENSOR))
+    centered = values.join(materialize(medians.selectExpr(*SENSOR, "median AS sensor_median")), list(SENSOR))
 
     distance = F.abs(F.col("value") - F.col("sensor_median"))
-    spreads = group_medians(centred.withColumn("value", distance), [*SENSOR, "sensor_median"]).where("median > 0")
+    spreads = group_medians(centered.withColumn("value", distance), [*SENSOR, "sensor_median"]).where("median > 0")
     return (
         values.join(materialize(spreads.withColumnRenamed("median", "sensor_mad")), list(SENSOR))
         .select(*READING_LABELS, "value", "sensor_median", "sensor_mad")

@@ -109,7 +109,7 @@ def answer_requests(requests: DataFrame, table: DataFrame, n: int = PAGE_SIZE) -
     wanted = materialize(matched.selectExpr("request_id", "scope", f"inline(filter({starts}, d -> d.offset < {n:d}))"))
 
     page = ["scope", "day"]
-    candidates = _in_scopes(table).join(wanted.select(*page).distinct(), page, "left_semi")
+    candidates = join_aggregate(_in_scopes(table), wanted.select(*page).distinct(), page, "left_semi")
     daily_pages = top_rows(candidates, page, newest_first(), n, "rank_in_day")
     return (
         join_aggregate(wanted, daily_pages, page, "inner")

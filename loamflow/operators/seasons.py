@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from loamflow.functions.agronomy import ADEQUATE_ABOVE, BASE_TEMPERATURE, DRY_BELOW, FIELD_CAPACITY, degree_days
 from loamflow.functions.columns import named
 from loamflow.operators.daily_series import as_arrays, by_date, fill_calendar, map_series
-from loamflow.operators.readings import daily_moisture, usable
+from loamflow.operators.ranking import group_medians
+from loamflow.operators.readings import daily_moisture, plausible_moisture, usable
 from loamflow.operators.weather import attach_weather
 from loamflow.schemas import SITE
 
@@ -63,6 +64,31 @@ def moisture_weather_correlation(readings: DataFrame, weather: DataFrame, max_la
     )
 
 
+def estimate_field_capacity(
+    readings: DataFrame, weather: DataFrame, soaking_mm: float = 10, dry_mm: float = 1, drainage_days: int = 2
+) -> DataFrame:
+    """Each site's field capacity as its soil shows it, to replace the default of 100 in its settings.
+
+    Field capacity is what soil still holds once a soaking has drained. So this takes the site's
+    median moisture ``drainage_days`` after each soaking rain, provided the days since are known to
+    have been dry. A rain on dry soil may not fill it, so the highest of these levels counts.
+    """
+    following = weather.where(F.col("rain") < dry_mm).select(
+        F.expr(f"explode(transform(sequence(1, {drainage_days:d}), back -> date_sub(date, back)))").alias("date")
+    )
+    stayed_dry = following.groupBy("date").count().where(F.col("count") == drainage_days)
+    soakings = weather.where(F.col("rain") >= soaking_mm).join(stayed_dry, "date", "left_semi")
+    drained = soakings.select(F.date_add("date", drainage_days).alias("date"))
+
+    levels = group_medians(plausible_moisture(readings, SITE, "date").join(drained, "date"), ["site_id", "date"])
+    return levels.groupBy("site_id").agg(
+        F.max("median").alias("field_capacity"),
+        F.max_by("date", F.struct("median", "date")).alias("measured_on"),
+        F.min("median").alias("lowest_level"),
+        F.count("*").alias("n_soakings"),
+    )
+
+
 def soil_water_balance(
     readings: DataFrame,
     weather: DataFrame,

@@ -165,11 +165,7 @@ def align_probe_measures(readings: DataFrame, max_hours: float = 24) -> DataFram
         is_recent = clock.micros_between(last["reading_at"], "reading_at") <= round(max_hours * clock.HOUR)
         recent = F.when(is_recent, last)
         latest += [recent["reading_at"].alias(f"{name}_at"), recent[name].alias(f"soil_{name}")]
-    return (
-        moisture(readings, PROBE, "reading_at")
-        .withColumnRenamed("value", "moisture")
-        .join(carried.select(*PROBE, "reading_at", *latest), [*PROBE, "reading_at"], "left")
-        .select(
-            "id", *SENSOR, "reading_at", "moisture", "temperature_at", "soil_temperature", "salinity_at", "soil_salinity"
-        )
-    )
+    keys = [*PROBE, "reading_at"]
+    context = carried.select(*keys, *latest)
+    aligned = moisture(readings, PROBE, "reading_at").join(context, keys, "left")
+    return aligned.selectExpr("id", *SENSOR, "reading_at", "value AS moisture", *context.columns[len(keys) :])

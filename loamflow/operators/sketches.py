@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.agronomy import KNOWN_UNITS, canonical_unit, has_unit
+from loamflow.functions.columns import content_hash
+from loamflow.operators.quality import count_copies
 from loamflow.operators.ranking import top_rows
 from loamflow.operators.readings import usable
 from loamflow.schemas import READING_FIELDS, SITE
@@ -58,19 +60,23 @@ def sample_readings_per_site(readings: DataFrame, size: int = 100, seed: int = 1
     """
     if size < 1:
         raise ValueError(f"A sample needs at least one row per group, not {size}")
-    uniform = "(shiftrightunsigned(xxhash64(_content, done), 11) + 0.5D) / pow(2, 53)"
-    waits = f"transform(sequence(0, least(_copies, {size:d}) - 1), done -> -ln({uniform}) / (_copies - done))"
-    finish_times = "transform(_waits, (w, i) -> aggregate(slice(_waits, 1, i), w, (total, x) -> total + x))"
 
+    def wait(done: str) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64({seed:d}L, _content, {done}), 11) + 0.5D) / pow(2, 53)"
+        return f"-ln({uniform}) / (n_copies - {done})"
+
+    def first_to_finish(rows: DataFrame) -> DataFrame:
+        return top_rows(rows, ["site_id", "unit"], ["_finish", "_content"], size, "_place")
+
+    distinct = count_copies(readings).withColumn("_content", content_hash(*READING_FIELDS))
+    timed = distinct.withColumn("_finish", F.expr(wait("0L")))
+    # Further copies can only be drawn of a row whose first copy is.
+    finish_times = f"""transform(sequence(0L, least(n_copies, {size:d}) - 1), copy ->
+        aggregate(sequence(0L, copy), 0D, (total, done) -> total + {wait("done")}))"""
+    drawn = first_to_finish(first_to_finish(timed).withColumn("_finish", F.explode(F.expr(finish_times))))
+
+    # Nulls in a struct are equal, so groups without a site or unit find their size too.
     group = F.struct("site_id", "unit").alias("_group")
-    candidates = (
-        readings.groupBy(*READING_FIELDS)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", F.xxhash64(F.lit(seed), F.to_json(F.struct(*READING_FIELDS))))
-        .withColumn("_waits", F.expr(waits))
-        .select(*READING_FIELDS, F.explode(F.expr(finish_times)).alias("_finish"))
-    )
-    drawn = top_rows(candidates, ["site_id", "unit"], ["_finish", *READING_FIELDS], size, "_place")
     sizes = readings.groupBy("site_id", "unit").agg(F.count("*").alias("n_group"))
     return (
         drawn.select(*READING_FIELDS, group)

@@ -22,7 +22,7 @@ from loamflow.functions.columns import named, with_computed
 
 # Slices average at least this many rows, and number about this many per shuffle partition.
 MIN_SLICE_ROWS = 1_000
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 32
 
 # Everything broadcast here has one entry per cut or slice. These limits bound it for any input.
 MAX_CUTS = 2**16 - 1

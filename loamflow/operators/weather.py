@@ -4,7 +4,7 @@ All sites share one place, so weather has one row per date. Joins to it carry no
 Spark broadcasts it by its measured size and falls back to a shuffle should it ever outgrow that.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.documents import json_number, with_document
@@ -36,8 +36,7 @@ def first_daily_value(rows: DataFrame) -> DataFrame:
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """The answers with status 200 and a readable body, parsed as ``weather_data``, by ``date``."""
-    answered = responses.where("status_code = 200").withColumnRenamed("request_date", "date")
-    return with_document(answered, "weather_data", "body", WEATHER_DOCUMENT).where("weather_data IS NOT NULL")
+    return _parsed(responses).where("status_code = 200 AND weather_data IS NOT NULL")
 
 
 def weather_documents(responses: DataFrame) -> DataFrame:
@@ -50,8 +49,7 @@ def weather_documents(responses: DataFrame) -> DataFrame:
 
 def typed_weather(responses: DataFrame, *keep: str) -> DataFrame:
     """The usable answers as ``date`` and the typed weather columns, plus the columns ``keep``."""
-    flat = usable_responses(responses).selectExpr("date", *keep, *FLAT_WEATHER_FIELDS)
-    return first_daily_value(parse_daily_arrays(flat))
+    return _typed(usable_responses(responses), *keep)
 
 
 def day_weather(responses: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def weather_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     ``change`` is ``filled`` if any old value was unknown, and ``revised`` otherwise.
     """
     values = F.array(*DAILY_VALUES)
-    was_known: Column = F.size(F.array_compact("_old")) == len(DAILY_VALUES)
+    was_known = F.size(F.array_compact("_old")) == len(DAILY_VALUES)
     return (
         new.join(old.select("date", values.alias("_old")), "date", "left")
         .where(~values.eqNullSafe(F.col("_old")))
@@ -98,5 +96,38 @@ def weather_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def missing_weather_days(readings: DataFrame, responses: DataFrame, refetches: DataFrame) -> DataFrame:
+    """The days to ask the weather service about again, with why, and how many readings wait for each.
+
+    Those are the days with readings whose first answer lacks a daily value that no refetch has made up.
+    """
+    answers = _typed(_parsed(responses), "status_code", "weather_data IS NOT NULL AS is_readable")
+    problem = (
+        F.when(F.isnull("is_readable"), "never_asked")
+        .when(F.isnull("status_code"), "no_answer")
+        .when(F.col("status_code") != 200, "refused")
+        .when(~F.col("is_readable"), "unreadable")
+        .when(F.exists(F.array(*DAILY_VALUES), F.isnull), "incomplete")
+    )
+    days = usable(readings, (), "date").groupBy("date").agg(F.count("*").alias("n_readings"))
+    attempts = refetches.groupBy(F.col("request_date").alias("date")).agg(F.count("*").alias("n_refetches"))
+    return (
+        attach_weather(days, answers)
+        .select("date", problem.alias("problem"), "n_readings")
+        .where("problem IS NOT NULL")
+        .join(newest_complete(refetches), "date", "left_anti")
+        .join(attempts, "date", "left")
+        .fillna({"n_refetches": 0})
+    )
+
+
+def _parsed(responses: DataFrame) -> DataFrame:
+    return with_document(responses.withColumnRenamed("request_date", "date"), "weather_data", "body", WEATHER_DOCUMENT)
+
+
+def _typed(parsed: DataFrame, *keep: str) -> DataFrame:
+    return first_daily_value(parse_daily_arrays(parsed.selectExpr("date", *keep, *FLAT_WEATHER_FIELDS)))
+
+
 def _table_columns(weather: DataFrame) -> DataFrame:
     return weather.select("date", F.lit(True).alias("has_weather"), *WEATHER_COLUMNS)

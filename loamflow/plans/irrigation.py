@@ -10,8 +10,10 @@ from loamflow.sources.scratch import scratch_path
 from loamflow.sources.table import write_table
 
 
-def irrigation_status(spark: SparkSession, folder: str, low: float = DRY_BELOW, high: float = ADEQUATE_ABOVE) -> DataFrame:
-    """Every reading labelled as adequate, to be monitored, or calling for irrigation now."""
+def irrigation_status(
+    spark: SparkSession, folder: str, low: float = DRY_BELOW, high: float = ADEQUATE_ABOVE
+) -> DataFrame:
+    """Every reading labeled as adequate, to be monitored, or calling for irrigation now."""
     return irrigation.irrigation_status(Dataset(spark, folder).readings(), low, high)
 
 
@@ -34,6 +36,12 @@ def metrics_with_site_settings(spark: SparkSession, folder: str) -> DataFrame:
     return irrigation.metrics_with_site_settings(data.readings(), data.settings(), data.weather())
 
 
+def estimate_field_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """How much water each site's soil holds after a soaking rain has drained, for its settings."""
+    data = Dataset(spark, folder)
+    return seasons.estimate_field_capacity(data.readings(), data.weather())
+
+
 def sensor_depletion_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's change in moisture from point to point in true time order, also per day."""
     return sensor_series.sensor_depletion_rate(Dataset(spark, folder).readings())

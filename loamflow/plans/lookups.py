@@ -20,7 +20,9 @@ def latest_by_site(spark: SparkSession, folder: str, site: str = EXAMPLE_SITE) -
     return lookups.latest_by_site(enrich_messages(spark, folder), site)
 
 
-def latest_by_probe(spark: SparkSession, folder: str, site: str = EXAMPLE_SITE, probe: str = EXAMPLE_PROBE) -> DataFrame:
+def latest_by_probe(
+    spark: SparkSession, folder: str, site: str = EXAMPLE_SITE, probe: str = EXAMPLE_PROBE
+) -> DataFrame:
     """The 30 newest enriched rows of a probe at a site."""
     return lookups.latest_by_probe(enrich_messages(spark, folder), site, probe)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamflow.jobs import cleaning
 from loamflow.models.drift import sensor_drift
-from loamflow.operators import quality, sensor_series, sessions
+from loamflow.operators import quality, sensor_series, sessions, weather
 from loamflow.plans.dataset import READINGS, Dataset
 from loamflow.sources.scratch import scratch_path
 
@@ -42,6 +42,12 @@ def message_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.message_delay_report(Dataset(spark, folder).feed_readings())
 
 
+def missing_weather_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days whose readings still lack weather: the worklist for the next refetch."""
+    data = Dataset(spark, folder)
+    return weather.missing_weather_days(data.readings(), data.responses(), data.refetches())
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which a probe was silent, including probes that have not come back."""
     return sessions.reporting_gaps(Dataset(spark, folder).readings())

@@ -29,7 +29,8 @@ MEASURES = {
     "μS/cm": ["Salinity"],
 }
 ODD_UNITS = ["%vwc", "%VWC ", "", "μm"]
-EDGE_VALUES = ["12.5", "37.5", "40", "0", "100", "-0.0", "+19", "19.0", " 24.5 ", "2.25e1", ".5", "7.", "-999.0", "6553.5"]
+THRESHOLDS = ["12.5", "37.5", "40", "0", "100"]
+EDGE_VALUES = [*THRESHOLDS, "-0.0", "+19", "19.0", " 24.5 ", "2.25e1", ".5", "7.", "-999.0", "6553.5"]
 BAD_VALUES = ["", "NaN", "Infinity", "21,5", "1e999", "1d", "0x10", "\t3", "3\n", "٣", "1_0", ".", "e5"]
 BAD_TIMES = [
     "",
@@ -82,7 +83,8 @@ def _reading(rng: random.Random, days: range) -> dict:
 
 
 def _weather(rng: random.Random) -> dict:
-    document = weather_document(round(rng.uniform(5, 30), 1), rng.choice([0.0, 0.0, 0.9, 1, 12.3, 95.0]), rng.randrange(8))
+    temperature, rain = round(rng.uniform(5, 30), 1), rng.choice([0.0, 0.0, 0.9, 1, 12.3, 95.0])
+    document = weather_document(temperature, rain, et0=rng.randrange(8))
     document["daily"]["weather_code"] = [3]
     if rng.random() < 0.25:
         odd_array = rng.choice([[], [None], None, ["1.5"], [2.5, "x"], [[1]], "[1.5]", 7, {"a": 1}])
@@ -97,7 +99,8 @@ def _spoil(rng: random.Random, document: dict, rate: float) -> str | None:
     text = json.dumps(document, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, None, 1]))
     if rng.random() >= rate:
         return text
-    return rng.choice([*BAD_JSON, text[: rng.randrange(len(text))], text + "}", text + text, f"{text}, {text}", text + " x"])
+    cut_off = text[: rng.randrange(len(text))]
+    return rng.choice([*BAD_JSON, cut_off, text + "}", text + text, f"{text}, {text}", text + " x"])
 
 
 def _answer(rng: random.Random, number: int) -> dict:
@@ -151,7 +154,8 @@ def write(folder: Path, seed: int, n_readings: int = 3_000) -> str:
     """Write the six inputs into ``folder`` and return its path."""
     rng = random.Random(seed)
     archive = [_reading(rng, ARCHIVE_DAYS) for _ in range(n_readings)]
-    archive += rng.sample(archive, n_readings // 30) + [reading(9, "2024-03-03T03:00:00Z", site_id="7")] * (n_readings // 8)
+    archive += rng.sample(archive, n_readings // 30)
+    archive += [reading(9, "2024-03-03T03:00:00Z", site_id="7")] * (n_readings // 8)
 
     live = [_reading(rng, FEED_DAYS) for _ in range(n_readings // 2)] + rng.sample(archive, n_readings // 30)
     payloads = [_payload(rng, row) for row in live]

@@ -49,4 +49,3 @@ def awkward_folder(tmp_path_factory) -> str:
 def tiny_slices(monkeypatch):
     """Cut even the small groups of a test into many slices."""
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(slices, "SLICES_PER_PARTITION", 32)

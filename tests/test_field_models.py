@@ -29,7 +29,8 @@ def test_planted_drift_is_found_and_a_drying_site_is_not_blamed(spark):
             measured[rng.integers(DAYS)] = rng.choice([95, -999])
             reporting = [n for n in range(20 * (probe == "3"), DAYS) if rng.random() > 0.05]
             rows += [reading(round(measured[n], 2), at(days=n), site_id=site, probe_id=probe) for n in reporting]
-    rows += [reading(time=at(days=n), probe_id="new") for n in range(5)] + [reading(site_id=None), reading(time="unknown")]
+    rows += [reading(time=at(days=n), probe_id="new") for n in range(5)]
+    rows += [reading(site_id=None), reading(time="unknown")]
     weather = [{"date": day(n), "rain": rain[n], "et0": 4.0} for n in range(DAYS) if rain[n] or n % 17]
 
     found = records(sensor_drift(frame(spark, rows), frame(spark, weather, WEATHER)))
@@ -46,7 +47,7 @@ def crops(spark):
     rows += [reading(40 - n / 2, at(days=n), site_id="drying") for n in range(50)]
     rows += [reading(30, at(days=n), site_id="ripe") for n in (0, 110)]
     rows += [reading(30, at(days=n), site_id="cold") for n in (200, 210)]
-    weather = [{"date": day(n), "temperature": 22.0 if n < 150 else 5.0, "rain": 1.0, "et0": 5.0} for n in range(1, 220)]
+    weather = [{"date": day(n), "temperature": 22 if n < 150 else 5, "rain": 1, "et0": 5} for n in range(1, 220)]
     forecast = crop_growth_and_water_forecast(
         frame(spark, rows), frame(spark, weather, WEATHER), Crop(degree_days_to_maturity=1_000)
     )
@@ -68,7 +69,8 @@ def test_dry_and_uneven_sites_yield_less_and_need_more(crops):
 
 
 def test_a_ripe_crop_needs_nothing_and_a_cold_one_has_no_forecast(crops):
-    assert (crops["ripe"]["stage"], crops["ripe"]["maturity_date"], crops["ripe"]["irrigation_ahead_mm"]) == ("mature", day(99), 0)
+    ripe = crops["ripe"]
+    assert (ripe["stage"], ripe["maturity_date"], ripe["irrigation_ahead_mm"]) == ("mature", day(99), 0)
     assert (crops["cold"]["maturity_date"], crops["cold"]["irrigation_ahead_mm"]) == (None, None)
 
 

@@ -33,15 +33,16 @@ def either_ansi_mode(spark, request):
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_numbers(spark):
     good = {"19": 19.0, "+19.": 19.0, " -.5 ": -0.5, "2.25E+1": 22.5, "1e-999": 0.0, "007": 7.0}
-    bad = [None, "", ".", "NaN", "Infinity", "1e999", "21,5", "1d", "0x1p3", "\t3", "3\n", "1 2", "٣", "1" * 50_000 + "x"]
-    expected = good | dict.fromkeys(bad)
+    bad = [None, "", ".", "NaN", "Infinity", "1e999", "21,5", "1d", "0x1p3", "\t3", "3\n", "1 2", "٣"]
+    expected = good | dict.fromkeys([*bad, "1" * 50_000 + "x"])
     assert evaluate(spark, parsing.numeric_value, expected) == expected
 
 
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_dates(spark):
-    good = {text: datetime.date.fromisoformat(text) for text in ("2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31")}
-    expected = good | dict.fromkeys([None, "2023-02-29", "0000-01-01", "2024-1-5", "2024-01-05 ", "2024-01-05T00:00:00"])
+    good = ["2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31"]
+    bad = [None, "2023-02-29", "0000-01-01", "2024-1-5", "2024-01-05 ", "2024-01-05T00:00:00"]
+    expected = {text: datetime.date.fromisoformat(text) for text in good} | dict.fromkeys(bad)
     assert evaluate(spark, parsing.valid_date, expected) == expected
 
 

@@ -67,9 +67,8 @@ def test_peers_are_aggregated_across_the_cuts(rows):
 def test_runs_are_joined_across_the_cuts(rows, data):
     window = SlicedWindow(["key"], ["n"])
     steps = window.cut(rows, ["value"]).withColumn("before", window.previous("value", -1.0))
-    runs = window.runs(
-        steps, F.expr("value IS DISTINCT FROM before"), F.col("size") >= 3, first=(F.min, F.col("n")), size=(F.sum, F.lit(1))
-    )
+    starts, is_long = F.expr("value IS DISTINCT FROM before"), F.col("size") >= 3
+    runs = window.runs(steps, starts, is_long, first=(F.min, F.col("n")), size=(F.sum, F.lit(1)))
     in_order = sorted(data, key=lambda row: (repr(row["key"]), row["n"]))
     expected = [list(run) for _, run in itertools.groupby(in_order, lambda row: (row["key"], row["value"]))]
     assert values(runs, "first", "size") == sorted((run[0]["n"], len(run)) for run in expected if len(run) >= 3)
@@ -84,7 +83,8 @@ def test_a_hot_group_is_cut_small_and_always_alike(rows):
 def test_results_hold_when_the_size_limit_admits_no_cut(rows, monkeypatch):
     monkeypatch.setattr(slices, "MAX_CUT_BYTES", 1)
     sliced = SLICED.cut(rows, ["value"]).select("n", "_slice", SLICED.previous("value").alias("before"))
-    assert_same_rows(sliced, rows.select("n", F.lit(0).alias("_slice"), F.lag("value").over(unsliced()).alias("before")))
+    whole = rows.select("n", F.lit(0).alias("_slice"), F.lag("value").over(unsliced()).alias("before"))
+    assert_same_rows(sliced, whole)
 
 
 def test_positions_ignore_gaps(rows, data):

@@ -77,8 +77,9 @@ def test_the_load_reads_what_the_continuous_producer_publishes(spark, tmp_path):
 
 def test_redeliveries_are_dropped_and_corrections_pass(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.run_deduplication, "side")
-    feed.deliver(message(1, reading(unit=None)), message(2, reading(time=None)))
-    feed.deliver(message(3, reading(unit=None)), message(4, reading(time=None)), message(5, reading(21)), message(6, "ping"))
+    no_unit, no_time = reading(unit=None), reading(time=None)
+    feed.deliver(message(1, no_unit), message(2, no_time))
+    feed.deliver(message(3, no_unit), message(4, no_time), message(5, reading(21)), message(6, "ping"))
     assert values(feed.repeat_last_batch(), "message_id") == [1, 2, 5]
     assert values(read_table(spark, *feed.other_tables), "message_id", "payload") == [(6, "ping")]
 

@@ -9,7 +9,18 @@ from loamflow.operators.weather import as_weather_rows
 from loamflow.plans import sql, upkeep
 from loamflow.plans.dataset import Dataset
 from loamflow.sources.table import Table, read_table, write_table
-from tests.support import assert_same_rows, at, day, frame, message, reading, response, run_sql, values, weather_document
+from tests.support import (
+    assert_same_rows,
+    at,
+    day,
+    frame,
+    message,
+    reading,
+    response,
+    run_sql,
+    values,
+    weather_document,
+)
 
 
 def log_of(spark, *messages):
