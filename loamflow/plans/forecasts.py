@@ -36,7 +36,8 @@ def ets_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def ets_update_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's models after running on through the days that the feed added, without training again."""
     updated = forecasting.update_ets(Dataset(spark, folder).messages(), _default_models(spark, folder))
-    return ets.with_next_forecast(updated).select("site_id", "last_day", "n_new_days", "level", "trend", "next_forecast")
+    models = ets.with_next_forecast(updated)
+    return models.select("site_id", "last_day", "n_new_days", "level", "trend", "next_forecast")
 
 
 def irrigation_outlook(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ import math
 from collections.abc import Iterable, Mapping
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,31 +88,37 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _plain(table: pa.Table) -> list[tuple]:
-    """Rows in a canonical order that the last digits of floats do not affect."""
-    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    rows = list(zip(*(column.to_pylist() for column in columns)))
-
-    def key(row: tuple) -> tuple:
-        exact = [repr(None if isinstance(cell, float) else cell) for cell in row]
-        return exact, [(index, round(cell + math.pi, 6)) for index, cell in enumerate(row) if isinstance(cell, float)]
-
-    return sorted(rows, key=key)
+def _in_order(table: pa.Table) -> pa.Table:
+    """The rows in a canonical order that the last digits of floats do not affect."""
+    floats = [column for column in table.columns if pa.types.is_floating(column.type)]
+    exact = [c for c in table.columns if not pa.types.is_floating(c.type) and not pa.types.is_nested(c.type)]
+    # The irrational shift keeps tidy decimals away from the points where rounding tips over.
+    keys = exact + [pc.round(pc.add(column, math.pi), 6) for column in floats]
+    names = [str(index) for index in range(len(keys))]
+    return table.take(pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names]))
 
 
 def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
+def _agree(a: pa.ChunkedArray, b: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(a.type):
+        is_close = np.isclose(a.to_numpy(), b.to_numpy(), rtol=1e-9, atol=1e-9)
+    elif pa.types.is_list(a.type):
+        is_close = np.array([np.allclose(x, y, rtol=1e-9, atol=1e-9) for x, y in zip(a.to_pylist(), b.to_pylist())])
+    else:
+        is_close = pc.equal(a, b.cast(a.type)).fill_null(False).to_numpy()
+    return is_close.astype(bool) | pc.and_(a.is_null(), b.is_null()).to_numpy()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and types, and the same rows as often, up to float rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     columns = [[(field.name, _kind(field.type)) for field in side.schema] for side in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    for got, wanted in zip(_plain(actual), _plain(expected)):
-        if got != wanted:
-            for name, a, b in zip(actual.column_names, got, wanted):
-                are_floats = isinstance(a, float) and isinstance(b, float)
-                is_close = math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if are_floats else a == b
-                assert is_close, f"{name} differs:\n{got}\n{wanted}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        wrong = np.flatnonzero(~_agree(actual[name], expected[name]))[:1]
+        assert not len(wrong), f"{name} differs:\n{actual.take(wrong).to_pylist()}\n{expected.take(wrong).to_pylist()}"

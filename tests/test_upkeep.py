@@ -41,8 +41,8 @@ def test_every_message_is_either_accepted_or_quarantined(spark, awkward_folder,
 
 
 def test_deduplication_lists_conflicts_and_finds_nothing_in_its_own_output(spark, tmp_path):
-    readings = frame(spark, [reading(1), reading(1), reading(2), reading(1, id="2"), reading(id=None), reading(3, id=None)])
-    distinct, conflicts = cleaning.deduplicate(readings, str(tmp_path / "a"), str(tmp_path / "b"))
+    rows = [reading(1), reading(1), reading(2), reading(1, id="2"), reading(id=None), reading(3, id=None)]
+    distinct, conflicts = cleaning.deduplicate(frame(spark, rows), str(tmp_path / "a"), str(tmp_path / "b"))
     assert values(conflicts, "id", "soil_value", "n_copies") == [("1", "1", 2), ("1", "2", 1)]
     again, _ = cleaning.deduplicate(distinct, str(tmp_path / "a"), str(tmp_path / "b"))
     assert values(again, "n_copies") == [1] * 5
@@ -136,7 +136,8 @@ def test_a_table_without_days_is_compacted_to_files_of_the_wanted_size(spark, tm
     rows = spark.range(0, 4_000, 1, 12)
     write_table(rows, str(tmp_path))
     half = compaction.files_per_day(Table(spark, str(tmp_path)))[None].size // 2 + 1
-    assert values(compaction.compact(spark, str(tmp_path), half), "date", "files_before", "files_after") == [(None, 12, 2)]
+    report = compaction.compact(spark, str(tmp_path), half)
+    assert values(report, "date", "files_before", "files_after") == [(None, 12, 2)]
     assert_same_rows(read_table(spark, str(tmp_path)), rows)
 
 
