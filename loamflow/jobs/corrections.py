@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.parsing import local_day
 from loamflow.operators import enrichment, weather
+from loamflow.operators.joins import join_skewed
 from loamflow.operators.messages import message_readings
 from loamflow.operators.quality import latest_versions
 from loamflow.operators.readings import typed
@@ -31,7 +32,7 @@ def merge_feed(messages: DataFrame, table: str, archive: DataFrame) -> DataFrame
     with scratch_folder(spark) as folder:
         latest = materialize(typed(latest_versions(message_readings(messages)), "date"), folder)
         old = F.expr("struct(max(message_id) AS message_id) AS old")
-        matched = stored.join(latest, "id", "left_semi").groupBy("id").agg(old)
+        matched = join_skewed(stored, latest, ["id"], "left_semi").groupBy("id").agg(old)
         changes = (
             latest.join(matched, "id", "left")
             .where("old.message_id IS NULL OR old.message_id < message_id")

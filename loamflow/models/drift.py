@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.operators.daily_series import as_arrays, map_series
-from loamflow.operators.joins import join_aggregate
+from loamflow.operators.joins import join_skewed
 from loamflow.operators.ranking import group_medians
 from loamflow.operators.readings import plausible_moisture
 from loamflow.operators.weather import attach_weather
@@ -48,12 +48,12 @@ def _with_courses(daily: DataFrame) -> DataFrame:
     lifetime = Window.partitionBy(*SENSOR)
     centered = daily.withColumn("value", F.col("moisture") - F.avg("moisture").over(lifetime))
     network = centered.groupBy("date").agg(F.avg("value").alias("network"))
-    leveled = join_aggregate(daily, network, ["date"]).withColumn(
+    leveled = join_skewed(daily, network, ["date"]).withColumn(
         "value", F.col("moisture") - F.expr("avg(moisture - network)").over(lifetime)
     )
     leveled = materialize(leveled)
     sites = group_medians(leveled, ["site_id", "date"]).withColumnsRenamed({"median": "site", "n_values": "n_sensors"})
-    return join_aggregate(leveled, sites, ["site_id", "date"])
+    return join_skewed(leveled, sites, ["site_id", "date"])
 
 
 def _robust_fit(causes: np.ndarray, effect: np.ndarray) -> tuple[np.ndarray, float]:

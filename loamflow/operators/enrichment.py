@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loamflow.functions import agronomy
 from loamflow.functions.agronomy import BASE_TEMPERATURE, FIELD_CAPACITY, MOISTURE_UNIT, SALINITY_UNIT, has_unit
 from loamflow.functions.columns import named
-from loamflow.operators.joins import join_aggregate
+from loamflow.operators.joins import join_skewed
 from loamflow.operators.readings import with_value
 from loamflow.operators.slices import SLICE_COLUMNS, SlicedWindow, with_position
 from loamflow.operators.weather import attach_weather
@@ -183,5 +183,5 @@ def apply_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
         "cumulative_evapotranspiration": F.col(DAILY_ET0) * F.col("_n_rows"),
         "cumulative_rainfall": F.col(DAILY_RAIN) * F.col("_n_rows"),
     }
-    counted = attach_weather(join_aggregate(bare, counts, SITE_AND_TIME), weather)
+    counted = attach_weather(join_skewed(bare, counts, SITE_AND_TIME), weather)
     return growing_degree_days(counted).withColumns(sums).drop("_n_rows")

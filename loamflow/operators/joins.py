@@ -1,15 +1,17 @@
-"""Putting a group's aggregate back on the group's rows."""
+"""Joining many rows to few on keys that may be skewed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to an ``aggregate`` that has one row per ``keys``, however skewed they are.
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with few rows per ``keys``, in a way that lets Spark split a hot key.
 
-    Spark would finish the aggregate inside the join's own stage, where adaptive execution can
-    neither see its size nor split a hot key. The hint ends that stage early, so the aggregate is
-    broadcast if it measures small, and skewed partitions are split if it does not.
+    Adaptive execution broadcasts a side that measures small and otherwise splits skewed partitions.
+    It does neither if the join shares its shuffle with an aggregate or window on the same keys,
+    before or after it. One more join key, the hash of the others, gives the join a shuffle of its own.
     """
-    return rows.join(aggregate.hint("rebalance"), list(keys), how)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -9,6 +9,7 @@ from loamflow.functions.agronomy import KNOWN_UNITS, MOISTURE_UNIT, PLAUSIBLE_MO
 from loamflow.functions.columns import named, with_computed
 from loamflow.functions.documents import with_document
 from loamflow.functions.parsing import local_day, numeric_value, valid_date
+from loamflow.operators.joins import join_skewed
 from loamflow.operators.ranking import group_medians, quantile, ranked_values
 from loamflow.operators.readings import typed, usable
 from loamflow.schemas import MESSAGE, READING_FIELDS, READING_LABELS, SENSOR, SITE
@@ -113,12 +114,12 @@ def reading_outliers(readings: DataFrame, max_score: float = 10, min_values: int
     """The readings that lie more than ``max_score`` median absolute deviations from their sensor's median."""
     values = usable(readings, SENSOR, "value", "date")
     medians = group_medians(values, SENSOR).where(F.col("n_values") >= min_values)
-    centered = values.join(materialize(medians.selectExpr(*SENSOR, "median AS sensor_median")), list(SENSOR))
+    centered = join_skewed(values, materialize(medians.selectExpr(*SENSOR, "median AS sensor_median")), SENSOR, "inner")
 
     distance = F.abs(F.col("value") - F.col("sensor_median"))
     spreads = group_medians(centered.withColumn("value", distance), [*SENSOR, "sensor_median"]).where("median > 0")
     return (
-        values.join(materialize(spreads.withColumnRenamed("median", "sensor_mad")), list(SENSOR))
+        join_skewed(values, materialize(spreads.withColumnRenamed("median", "sensor_mad")), SENSOR, "inner")
         .select(*READING_LABELS, "value", "sensor_median", "sensor_mad")
         .withColumn("score", distance / F.col("sensor_mad"))
         .where(F.col("score") > max_score + SCORE_MARGIN)

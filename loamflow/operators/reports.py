@@ -8,7 +8,7 @@ from loamflow.functions.agronomy import DRY_BELOW, MOISTURE_UNIT, has_unit
 from loamflow.functions.columns import exact_stddev, named, with_computed
 from loamflow.functions.parsing import depth_cm
 from loamflow.operators.daily_series import by_date
-from loamflow.operators.joins import join_aggregate
+from loamflow.operators.joins import join_skewed
 from loamflow.operators.ranking import quantile, ranked_values, top_rows
 from loamflow.operators.readings import daily_moisture, moisture, plausible_moisture, typed, usable
 from loamflow.operators.weather import attach_weather
@@ -188,5 +188,5 @@ def sensor_catalog(readings: DataFrame) -> DataFrame:
     moves = daily.groupBy("probe_id").agg(F.count_distinct("site_id").alias("n_probe_sites"))
 
     catalog = sensors.join(units, list(SENSOR), "left")
-    catalog = join_aggregate(join_aggregate(catalog, names, SITE), moves, ["probe_id"])
+    catalog = join_skewed(join_skewed(catalog, names, SITE), moves, ["probe_id"])
     return catalog.select(*SENSOR, "site_name", "unit", *counts, "n_days", "n_probe_sites")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loamflow.functions.agronomy import KNOWN_UNITS, canonical_unit, has_unit
 from loamflow.functions.columns import named, with_computed
 from loamflow.functions.parsing import valid_date
-from loamflow.operators.joins import join_aggregate
+from loamflow.operators.joins import join_skewed
 from loamflow.operators.lookups import PAGE_SIZE, newest_first
 from loamflow.operators.ranking import top_rows
 from loamflow.sources.scratch import materialize
@@ -84,7 +84,7 @@ def _with_matching_days(checked: DataFrame, rows: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("day", "n_rows", "n_newer")), asc=False).alias("days"))
     )
     in_range = F.expr("filter(coalesce(days, array()), d -> d.day BETWEEN first_day AND last_day)")
-    return join_aggregate(checked, calendars, ["scope"]).withColumn("days", in_range)
+    return join_skewed(checked, calendars, ["scope"]).withColumn("days", in_range)
 
 
 def request_outcomes(requests: DataFrame, rows: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
@@ -109,10 +109,10 @@ def answer_requests(requests: DataFrame, table: DataFrame, n: int = PAGE_SIZE) -
     wanted = materialize(matched.selectExpr("request_id", "scope", f"inline(filter({starts}, d -> d.offset < {n:d}))"))
 
     page = ["scope", "day"]
-    candidates = join_aggregate(_in_scopes(table), wanted.select(*page).distinct(), page, "left_semi")
+    candidates = join_skewed(_in_scopes(table), wanted.select(*page).distinct(), page, "left_semi")
     daily_pages = top_rows(candidates, page, newest_first(), n, "rank_in_day")
     return (
-        join_aggregate(wanted, daily_pages, page, "inner")
+        join_skewed(wanted, daily_pages, page, "inner")
         .withColumn("row_rank", F.expr("int(offset + rank_in_day)"))
         .where(F.col("row_rank") <= n)
         .select("request_id", "row_rank", *table.columns)

@@ -7,8 +7,13 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # A busy site is worth splitting in a join even if that costs another shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Some streams remember more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Streams and loads run the same plans again and again; this keeps their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Listing a year of daily folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of each expression slows plan building severalfold.

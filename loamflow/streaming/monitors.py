@@ -1,8 +1,8 @@
 """Tables that follow the live feed. No message is too late for any of them.
 
-Where the state has one entry per sensor or forecast and order does not matter, it lives in Spark's
-state store. Where it would grow for ever without a watermark, or where a busy key would have to be
-walked in one task, each batch is aggregated and merged into a stored table instead.
+Sensor status and forecast errors are streaming aggregations. Windows and sessions can be reopened at
+any time, so a state store would have to hold a second copy of their whole tables, and depletion
+would have to walk a busy sensor in one task. Those three merge each batch into a table instead.
 """
 
 from pyspark.sql import DataFrame

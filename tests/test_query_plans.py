@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamflow import schemas
-from loamflow.operators.joins import join_aggregate
+from loamflow.operators.joins import join_skewed
 from loamflow.operators.messages import produce_messages
 from loamflow.plans import catalog
 from loamflow.plans.dataset import Dataset
@@ -75,7 +75,8 @@ def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark,
         }
     )
     rows = spark.range(0, 20_000, 1, 8).selectExpr("if(id % 20 > 0, 0, id) AS key", "id")
-    assert "skew=true" in final_plan(join_aggregate(rows, rows.groupBy("key").agg(F.max("id")), ["key"]))
+    joined = join_skewed(rows, rows.groupBy("key").agg(F.max("id").alias("top")), ["key"])
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(top - id)")))
 
 
 def test_a_live_batch_of_a_single_day_is_written_by_several_tasks(spark, tmp_path, settings, tiny_slices):

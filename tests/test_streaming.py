@@ -84,6 +84,23 @@ def test_redeliveries_are_dropped_and_corrections_pass(spark, tmp_path):
     assert values(read_table(spark, *feed.other_tables), "message_id", "payload") == [(6, "ping")]
 
 
+def test_each_distinct_reading_passes_once_with_a_message_that_carried_it(spark, awkward_folder):
+    passed = live.stream_deduplicate_messages(spark, awkward_folder).toArrow()
+    fields, with_id = ", ".join(schemas.READING_FIELDS), f"({sql.statement('feed')}) WHERE id IS NOT NULL"
+    distinct = run_sql(awkward_folder, f"SELECT DISTINCT {fields} FROM {with_id}")
+    assert_same_rows(passed.drop_columns("message_id"), distinct)
+    carried = run_sql(awkward_folder, f"SELECT {fields}, message_id FROM {with_id}").to_pylist()
+    by_id = {row["message_id"]: row for row in carried}
+    assert all(by_id[row["message_id"]] == row for row in passed.to_pylist())
+
+
+def test_a_new_checkpoint_is_a_new_source_of_loads(spark, tmp_path):
+    feed = Feed(spark, tmp_path, alerts.run_alerts)
+    feed.deliver(message(1, reading(5)))
+    feed.source, feed.checkpoint = str(tmp_path / "second source"), str(tmp_path / "second progress")
+    assert values(feed.deliver(message(2, reading(45))), "message_id") == [1, 2]
+
+
 def test_the_wait_between_notifications_lasts_across_restarts(spark, tmp_path):
     feed = Feed(spark, tmp_path, alerts.run_notifications, "waits")
     feed.deliver(message(1, reading(5), at(0)), message(2, reading(6), at(20)), message(3, reading(45), at(21)))
