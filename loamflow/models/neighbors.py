@@ -6,8 +6,9 @@ own cell. That bounds how far away its neighbors can be, and it then searches on
 reach within that bound. No candidate is ever dropped for being one too many.
 """
 
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamflow.functions.columns import named
 from loamflow.operators.ranking import top_rows
 from loamflow.operators.readings import daily_moisture
 from loamflow.sources.scratch import materialize, small_frame
@@ -28,13 +30,16 @@ MAX_PIVOT_BYTES = 64 * 2**20
 
 _PAIRS = "site_id string, neighbor_site_id string, distance double"
 
+# Which sites go to which cells, as two index arrays of equal length.
+Visits = tuple[np.ndarray, np.ndarray]
+
 
 def weekly_curves(readings: DataFrame, min_days: int = 14) -> DataFrame:
     """The weekly mean moisture of each site with enough days; its overall mean fills empty weeks."""
     weekly = (
         daily_moisture(readings)
         .groupBy("site_id", F.unix_date(F.trunc("date", "week")).alias("week"))
-        .agg(*map(F.expr, ("count(*) AS n_days", "sum(n_readings) AS n", "sum(n_readings * moisture_mean) AS total")))
+        .agg(*named(n_days=F.count("*"), n=F.sum("n_readings"), total=F.expr("sum(n_readings * moisture_mean)")))
     )
     sites = materialize(
         weekly.groupBy("site_id")
@@ -58,29 +63,39 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0) / points.shape[1]
 
 
-def _route(sites: DataFrame, pivots: Broadcast) -> DataFrame:
-    """Send each site to its own ``cell`` or, if it has a ``reach``, to the other cells within it."""
+def _own_cell(sites: pd.DataFrame, pivots: np.ndarray) -> Visits:
+    return np.arange(len(sites)), _squared_distances(np.stack(sites["curve"]), pivots).argmin(axis=1)
+
+
+def _other_cells_in_reach(sites: pd.DataFrame, pivots: np.ndarray, slack: float) -> Visits:
+    to_pivots = _squared_distances(np.stack(sites["curve"]), pivots)
+    rows, own = np.arange(len(sites)), to_pivots.argmin(axis=1)
+    # A cell lies beyond the plane halfway between its pivot and the site's own.
+    apart = np.sqrt(_squared_distances(pivots[own], pivots))
+    margin = to_pivots - to_pivots[rows, own][:, None]
+    to_plane = np.divide(margin, 2 * apart, out=np.zeros_like(margin), where=apart > 0)
+    in_reach = to_plane * (1 + slack) <= sites["bound"].to_numpy()[:, None]
+    in_reach[rows, own] = False
+    return np.nonzero(in_reach)
+
+
+def _route(sites: DataFrame, pivots: Broadcast, choose: Callable[[pd.DataFrame, np.ndarray], Visits]) -> DataFrame:
+    """Each site once for every ``cell`` that ``choose`` sends it to."""
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = max(1, TILE_SITES**2 // len(pivots.value))
         for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-            to_pivots = _squared_distances(np.stack(part["curve"]), pivots.value)
-            rows, cells = np.arange(len(part)), to_pivots.argmin(axis=1)
-            if "reach" in part:
-                # A cell lies beyond the plane halfway between its pivot and the site's own.
-                apart = np.sqrt(_squared_distances(pivots.value[cells], pivots.value))
-                margin = to_pivots - to_pivots[rows, cells][:, None]
-                reach = part["reach"].to_numpy()[:, None]
-                is_near = np.isnan(reach) | (margin <= 2 * apart * reach)
-                is_near[rows, cells] = False
-                rows, cells = np.nonzero(is_near)
-            yield part.iloc[rows][["site_id", "curve"]].assign(cell=cells)
+            rows, cells = choose(part, pivots.value)
+            yield part.iloc[rows].assign(cell=cells)
 
-    return sites.mapInPandas(route, "site_id string, curve array<double>, cell long")
+    return sites.mapInPandas(route, "site_id string, curve array<double>, bound double, cell long")
 
 
 def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
-    """Each visitor's ``k`` nearest residents in each cell it visits; crowded cells are cut into tiles."""
+    """In each cell that it visits, a visitor's nearest residents within its ``bound``.
+
+    Crowded cells are cut into tiles, so that no task holds more than a few thousand sites.
+    """
 
     def compare(seekers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if seekers.empty or others.empty:
@@ -89,13 +104,14 @@ def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         n_kept = min(k + 1, len(others))
         nearest = np.argpartition(_squared_distances(curves, other_curves), n_kept - 1, axis=1)[:, :n_kept]
         distances = np.sqrt(((curves[:, None] - other_curves[nearest]) ** 2).mean(axis=2))
-        return pd.DataFrame(
+        pairs = pd.DataFrame(
             {
                 "site_id": seekers["site_id"].to_numpy().repeat(n_kept),
                 "neighbor_site_id": others["site_id"].to_numpy()[nearest].ravel(),
                 "distance": distances.ravel(),
             }
         )
+        return pairs[pairs["distance"] <= seekers["bound"].to_numpy().repeat(n_kept)]
 
     def bands(sites: DataFrame, name: str) -> DataFrame:
         return sites.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SITES).alias(name))
@@ -104,6 +120,7 @@ def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
         return sites.join(F.broadcast(grid), "cell").selectExpr(
             "site_id",
             "curve",
+            "bound",
             "cell",
             f"pmod(xxhash64(site_id), n_{own}s) AS {own}",
             f"explode(sequence(0, n_{other}s - 1)) AS {other}",
@@ -120,13 +137,14 @@ def nearest_curves(curves: DataFrame, k: int = 5, slack: float = 0.05) -> DataFr
     """Each site's ``k`` nearest others by the root mean squared difference of their ``curve``.
 
     Distances are exact, and each is at most ``1 + slack`` times that of the true neighbor of its
-    rank. More slack means fewer cells to search.
+    rank. That is the worst case, so a very large network can afford far more slack, and search fewer cells.
     """
 
     def best(pairs: DataFrame) -> DataFrame:
         ranked = top_rows(pairs, ["site_id"], ["distance", "neighbor_site_id"], k, "neighbor_rank")
         return ranked.select("site_id", "neighbor_rank", "neighbor_site_id", "distance")
 
+    curves = curves.select("site_id", "curve", F.lit(math.inf).alias("bound"))
     # Of many sites with one and the same curve, only the first k + 1 can be anyone's neighbor.
     candidates = materialize(top_rows(curves, ["curve"], ["site_id"], k + 1, "copy").drop("copy"))
     n_sites, n_weeks = candidates.agg(F.count("*"), F.max(F.size("curve"))).first()
@@ -138,13 +156,12 @@ def nearest_curves(curves: DataFrame, k: int = 5, slack: float = 0.05) -> DataFr
     pivots = np.unique([row.curve for row in drawn.limit(n_pivots).collect()], axis=0)
     pivots = curves.sparkSession.sparkContext.broadcast(pivots)
 
-    residents = materialize(_route(candidates, pivots))
-    at_home = materialize(best(_search(_route(curves, pivots), residents, k)))
-    # A site that found fewer than k neighbors at home has no bound: its reach is null.
-    farthest = at_home.where(F.col("neighbor_rank") == k)
-    reach = farthest.select("site_id", (F.col("distance") / (1 + slack)).alias("reach"))
-    unsettled = curves.join(reach, "site_id", "left").where("reach IS NULL OR reach > 0")
-    abroad = _search(_route(unsettled, pivots), residents, k)
+    residents = materialize(_route(candidates, pivots, _own_cell))
+    at_home = materialize(best(_search(_route(curves, pivots, _own_cell), residents, k)))
+    # A site that found fewer than k neighbors at home stays without a bound.
+    bounded = curves.join(at_home.where(F.col("neighbor_rank") == k), "site_id", "left")
+    unsettled = bounded.selectExpr("site_id", "curve", "least(bound, distance) AS bound").where("bound > 0")
+    abroad = _search(_route(unsettled, pivots, functools.partial(_other_cells_in_reach, slack=slack)), residents, k)
     return best(at_home.drop("neighbor_rank").unionByName(abroad))
 
 

@@ -1,6 +1,7 @@
 """Shared fixtures."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,24 @@ from loamflow.operators import slices
 from loamflow.session import build_session
 from tests import awkward
 
+# Test jobs are too short for the JVM's optimizing compiler to pay off, and on a local disk Hadoop
+# starts a process for every file that it writes.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # Test jobs are too short for the JVM's optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         # No result may depend on the session's zone, so the tests use one with a half-hour summer time.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }

@@ -27,16 +27,16 @@ def final_plan(capsys):
 
 @pytest.fixture
 def settings(spark):
-    changed = []
+    original = {}
 
     def change(values: dict[str, str]) -> None:
-        changed.extend(values)
         for key, value in values.items():
+            original[key] = spark.conf.get(key)
             spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in original.items():
+        spark.conf.set(key, value)
 
 
 def test_the_producer_broadcasts_the_weather_and_shuffles_nothing(spark, small_folder, final_plan):
@@ -87,6 +87,7 @@ def test_a_live_batch_of_a_single_day_is_written_by_several_tasks(spark, tmp_pat
         }
     )
     source, table, checkpoint = (str(tmp_path / name) for name in "abc")
-    frame(spark, [message(n, reading(n, at(n / 100))) for n in range(2_000)], schemas.MESSAGE_LOG).write.parquet(source)
+    log = frame(spark, [message(n, reading(n, at(n / 100))) for n in range(2_000)], schemas.MESSAGE_LOG)
+    log.repartition(8).write.parquet(source)
     run_stream(spark, source, table, checkpoint).awaitTermination()
     assert len(read_table(spark, table).inputFiles()) >= 4
