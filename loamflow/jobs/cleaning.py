@@ -13,7 +13,7 @@ from loamflow.sources.table import write_table
 def validate_archive(spark: SparkSession, source: str, clean: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Write the accepted readings, typed, to ``clean`` and the others, with reasons, to ``quarantine``."""
     require_columns(spark, source, READINGS)
-    checked = quality.validate_readings(spread(scan_readings(spark, source)))
+    checked = quality.validate_readings(spread(scan_readings(spark, source), "id"))
     return (
         write_table(checked.where("accepted").drop("accepted", "reasons"), clean),
         write_table(checked.where("NOT accepted").drop("accepted"), quarantine),

@@ -29,7 +29,7 @@ def build_weather_table(spark: SparkSession, readings: str, source: WeatherSourc
 
 def produce(spark: SparkSession, source: str, weather: str, target: str) -> None:
     """Publish a message to ``target`` for each reading in ``source``, with its day's ``weather``."""
-    readings = spread(scan_readings(spark, source))
+    readings = spread(scan_readings(spark, source), "id")
     publish_messages(produce_messages(readings, scan_weather_responses(spark, weather)), target)
 
 

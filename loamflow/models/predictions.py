@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions.agronomy import DRY_BELOW, PLAUSIBLE_MOISTURE
@@ -23,6 +23,9 @@ from loamflow.schemas import SENSOR, SITE
 # What counts as an ordinary day's rain and evapotranspiration (mm) where the weather is unknown.
 USUAL_RAIN, USUAL_ET0 = 1.5, 4.0
 
+# A frame that starts with the series is updated day by day; a long sliding one is summed anew each day.
+EVER = Window.unboundedPreceding
+
 
 def _with_recent_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the day's rain and ET0, and the rain of the day before; none of them null."""
@@ -61,8 +64,8 @@ def moisture_examples(readings: DataFrame, weather: DataFrame) -> DataFrame:
         history,
         SITE,
         {
-            "rain_effect": ("sum(change * (rain + rain_before))", -90, -1),
-            "rain_seen": ("sum(pow(rain + rain_before, 2))", -90, -1),
+            "rain_effect": ("sum(change * (rain + rain_before))", EVER, -1),
+            "rain_seen": ("sum(pow(rain + rain_before, 2))", EVER, -1),
             "dry_change": (dry_change, -28, -1),
         },
     ).withColumn("weekday", F.weekday("date"))
@@ -118,25 +121,30 @@ def dryness_examples(
         SENSOR,
         {
             "coming_low": ("min(moisture_min)", 1, days_ahead),
-            "recent_level": ("avg(moisture_min)", -3, -1),
+            "low_yesterday": ("min(moisture_min)", -1, -1),
+            "low_a_week_ago": ("min(moisture_min)", -7, -7),
+            "low_that_followed": ("min(moisture_min)", -6, min(days_ahead - 7, 0)),
             "week_low": ("min(moisture_min)", -7, 0),
-            "season_low": ("min(moisture_mean)", -90, 0),
-            "dry_share": (f"avg(int(moisture_min < {dry_below}))", -90, 0),
+            "season_low": ("min(moisture_mean)", EVER, 0),
+            "dry_share": (f"avg(int(moisture_min < {dry_below}))", EVER, 0),
         },
-    )
-    margin = f"ln(1 + moisture_min - {dry_below})"
+    ).withColumn("change", F.expr("moisture_min - low_yesterday"))
+    history = _over_days(history, SENSOR, {"usual_fall": ("avg(if(change < 0, least(-change, 5), NULL))", EVER, 0)})
+
+    margin = f"(moisture_min - {dry_below})"
     features = (
-        margin,
-        f"pow({margin}, 2)",
-        f"ln(1 + moisture_mean - {dry_below})",
-        "tanh(coalesce(moisture_min - recent_level, 0) / 5)",
+        # How far the threshold is, in points and in days of the sensor's usual drying.
+        f"ln(1 + {margin})",
+        f"ln(1 + {margin} / (coalesce(usual_fall, 1) + 0.1))",
+        # How low the grower lets this soil get.
         f"tanh((week_low - {dry_below}) / 3)",
         f"tanh((season_low - {dry_below}) / 5)",
-        "dry_share",
         "sqrt(dry_share)",
+        # Where it is heading, also by a weekly irrigation schedule, and what rain is still soaking in.
+        "tanh(coalesce(change, 0) / 2)",
+        "tanh(coalesce(low_that_followed - low_a_week_ago, 0) / 3)",
         "ln(1 + abs(rain))",
         "ln(1 + abs(rain_before))",
-        "et0",
     )
     return history.where(F.col("moisture_min") >= dry_below).selectExpr(
         *SENSOR,
@@ -155,7 +163,7 @@ def fit_dryness_model(examples: DataFrame) -> PipelineModel:
     known = _vectorized(examples).withColumn("label", F.col("became_dry").cast("double")).dropna(subset="label")
     if known.isEmpty():
         return PipelineModel([])
-    return Pipeline(stages=[LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-5)]).fit(known)
+    return Pipeline(stages=[LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-5)]).fit(known)
 
 
 def predict_dryness(model: PipelineModel, examples: DataFrame) -> DataFrame:

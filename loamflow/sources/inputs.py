@@ -49,10 +49,10 @@ def require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
         raise ValueError(f"{path} lacks the declared columns: {', '.join(missing)}")
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Deal a scan of only a few splits out to all cores, ahead of costly work on each row.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan of only a few splits out to all cores by ``key``, ahead of costly work on each row.
 
     An input with enough splits of its own, as any large one has, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
