@@ -1,5 +1,8 @@
 """Jobs that correct stored rows. Each rewrites only the days that change, and can be run again."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +92,7 @@ def repair_batch_boundaries(spark: SparkSession, table: str) -> DataFrame:
     stored = enrichment.with_row_id(target.read()).withColumnsRenamed({n: f"stored_{n}" for n in SITE_METRICS})
     # A table may mix rows that have a message id with rows that do not.
     order = tuple(dict.fromkeys((*enrichment.ARRIVAL_ORDER, *enrichment.CONTENT_ORDER)))
-    is_wrong = F.greatest(*map(_differs, SITE_METRICS))
+    is_wrong = reduce(or_, map(_differs, SITE_METRICS))
     compared = materialize(enrichment.site_metrics(stored, order=order).withColumn("is_wrong", is_wrong))
 
     corrected = compared.where("is_wrong").drop("is_wrong", "value", "row_id")

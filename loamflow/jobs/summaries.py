@@ -49,6 +49,7 @@ def refresh_daily_summary(messages: DataFrame, table: str) -> DataFrame:
     """
     with staged(summarize_loads(messages).sortWithinPartitions("last_load")) as parts:
         summary = Table(messages.sparkSession, table).create(parts.schema, day_column="date")
+        # One row per load, listing its days; the calendar bounds both.
         loads = parts.groupBy(F.col("last_load").cast("string")).agg(F.collect_set(F.col("date").cast("string")))
         for arrival_day, days in sorted(loads.collect()):
             load = Load(f"arrivals of {arrival_day}")

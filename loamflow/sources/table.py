@@ -24,6 +24,7 @@ from loamflow.sources.files import Folder
 
 Day = str | None
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_NO_TABLE = {"version": 0, "day_column": None, "writes": {}, "loads": {}}
 
 
 class Load(NamedTuple):
@@ -42,7 +43,7 @@ class Table:
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Folder(spark, f"{self.path}/versions")
         latest = self._versions.last_match("[0-9]*.json")
-        self._state = json.loads(self._versions.read_text(latest)) if latest else {"version": 0, "loads": {}}
+        self._state = json.loads(self._versions.read_text(latest)) if latest else _NO_TABLE
 
     @property
     def version(self) -> int:
@@ -52,8 +53,7 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The declared schema."""
-        if not self.version:
-            raise FileNotFoundError(f"There is no table at {self.path}")
+        self._require_table()
         return StructType.fromJson(self._state["schema"])
 
     @property
@@ -64,12 +64,12 @@ class Table:
     @property
     def is_empty(self) -> bool:
         """Whether no data folder belongs to the table."""
-        return not self._state.get("writes")
+        return not self._state["writes"]
 
     def create(self, schema: StructType, day_column: str | None = None, sort_by: Sequence[str] = ()) -> "Table":
         """Create the table if it is missing, with a folder per ``day_column`` and sorted files."""
         if not self.version:
-            self._publish(schema=schema.jsonValue(), day_column=day_column, sort_by=list(sort_by), writes={})
+            self._publish(schema=schema.jsonValue(), day_column=day_column, sort_by=list(sort_by))
         return self
 
     def has_load(self, load: Load | None) -> bool:
@@ -90,7 +90,7 @@ class Table:
 
         ``with_file`` adds ``_file``: the ``path`` and ``size`` of the file that holds the row.
         """
-        writes = self._state.get("writes", {})
+        writes = self._state["writes"]
         if days is not None:
             wanted = self._folder_names(days)
             writes = _only(writes, lambda folder: folder in wanted)
@@ -129,9 +129,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data folders, for a retention job to remove while no job runs."""
+        self._require_table()
         on_disk = {write: self._folders_of(write) for write in self._data.children()}
         return sorted(set(self._paths(on_disk)) - set(self._paths(self._state["writes"])))
 
+    def _require_table(self) -> None:
+        if not self.version:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+
     def _folder_names(self, days: Collection[Day]) -> set[str]:
         day_column = self._state["day_column"]
         return {f"{day_column}={day or _NULL_DAY}" if day_column else "" for day in days}

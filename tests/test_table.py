@@ -32,6 +32,12 @@ def test_a_missing_table_is_an_error_and_a_new_one_is_empty(spark, rows, tmp_pat
     assert empty.is_empty and empty.read().count() == 0
 
 
+def test_the_folders_of_something_that_is_no_table_are_never_called_unused(spark, tmp_path):
+    (tmp_path / "data" / "precious").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        Table(spark, str(tmp_path)).unused_folders()
+
+
 def test_appending_goes_by_name_and_takes_a_load_once(spark, table, rows):
     reopened = Table(spark, table.path)
     reopened.append(rows, Load("first"))
