@@ -28,7 +28,8 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 # No classifier here learns from more labelled documents than this.
 MAX_LABELLED_ROWS = 20_000
-MAX_TOXICITY = 0.5
+# Keeping a toxic document counts as three times as bad as losing a clean one.
+MAX_TOXICITY = 0.25
 # The share of the tokens for each domain: good text by language, and junk in any language.
 TARGET_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.13, "junk": 0.03}
 

@@ -26,7 +26,7 @@ from loamflow.sources.scratch import staged
 
 STEM_LENGTH = 5
 # The penalties on the weights. The lasso drops words that merely came along with the telling ones.
-LASSO, RIDGE = 0.1, 0.01
+LASSO, RIDGE = 0.1, 0.1
 _NEWTON_STEPS = 30
 
 
