@@ -6,15 +6,16 @@ each domain d. Drawing the document r[i] times on average is then expected to gi
     expected[d] = sum over i of r[i] * tokens[i] * p[i, d]
 
 The rates minimize the sum of (expected[d] - target[d])^2 / supply[d] subject to r >= 0, by projected
-gradient descent from equal rates. A step is one aggregation; only a number per domain is collected.
+gradient descent from equal rates, with momentum that restarts when it stops helping (O'Donoghue and
+Candès, 2015). A step is one aggregation, and only a number per domain is collected.
 """
 
-import itertools
 import logging
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +101,8 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, *, doc_id: str = "doc
         totals.withColumn("scores", scores)
         .withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
         .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
-        .selectExpr("row_key", "n_rows", "n_words DIV n_rows AS n_tokens", "transform(odds, x -> x / all_odds) posteriors")
+        .withColumn("posteriors", F.transform("odds", lambda odds: odds / F.col("all_odds")))
+        .selectExpr("row_key", "n_rows", "n_words DIV n_rows AS n_tokens", "posteriors")
     )
 
 
@@ -108,19 +110,45 @@ def _numbers(values: Sequence[float]) -> Column:
     return F.lit(list(values)).cast("array<double>")
 
 
-def _descend(steps: list[list[float]]) -> Column:
-    """The stored ``rate`` after some more steps, each projected back onto the rates that are not negative."""
-
-    def take(rate: Column, step: Column) -> Column:
-        return F.greatest(rate - sum(F.col("posteriors")[d] * step[d] for d in range(len(steps[0]))), F.lit(0.0))
-
-    return F.aggregate(F.array(*map(_numbers, steps)), "rate", take) if steps else F.col("rate")
-
-
-def _expected_tokens(members: DataFrame, rate: Column, n_domains: int) -> list[float]:
-    drawn = members.select("posteriors", (rate * F.col("n_rows") * F.col("n_tokens")).alias("tokens"))
-    sums = F.array(*(F.sum(F.col("tokens") * F.col("posteriors")[d]) for d in range(n_domains)))
-    return [total or 0.0 for total in drawn.agg(sums).first()[0]]
+def _descend(members: DataFrame, steps: list[tuple[float, list[float]]]) -> DataFrame:
+    """``rate`` and ``last_rate`` after some steps, each with its momentum and its gradient by domain."""
+    if not steps:
+        return members
+    listed = ", ".join(f"array({momentum!r}D, {', '.join(f'{g!r}D' for g in gradient)})" for momentum, gradient in steps)
+    pull = " + ".join(f"posteriors[{d}] * step[{d + 1}]" for d in range(len(steps[0][1])))
+    projected = f"greatest(now.rate + step[0] * (now.rate - now.last_rate) - ({pull}), 0D)"
+    moved = f"aggregate(array({listed}), (rate, last_rate), (now, step) -> ({projected} AS rate, now.rate AS last_rate))"
+    return members.selectExpr("* EXCEPT (rate, last_rate)", f"inline(array({moved}))")
+
+
+def _expected_tokens(members: DataFrame, n_domains: int) -> np.ndarray:
+    sums = ", ".join(f"coalesce(sum(rate * n_rows * n_tokens * posteriors[{d}]), 0)" for d in range(n_domains))
+    return np.array(members.selectExpr(f"array({sums})").first()[0], float)
+
+
+def _least_squares(
+    members: DataFrame, supply: np.ndarray, expected: np.ndarray, targets: np.ndarray, tolerance: float
+) -> tuple[DataFrame, np.ndarray]:
+    """The members at their fitted rates, and the tokens that those are expected to give."""
+
+    def loss(totals: np.ndarray) -> float:
+        return np.sum((totals - targets) ** 2 / supply)
+
+    steps, streak, before = [], 0, expected
+    while np.any(np.abs(expected - targets) > tolerance * targets.sum()):
+        # Totals are linear in the rates, so those after the momentum are known without a pass. Measured
+        # per token of a document, the gradient has Lipschitz constant 1, so a whole step is safe.
+        momentum = streak / (streak + 3)
+        steps.append((momentum, ((expected + momentum * (expected - before) - targets) / supply).tolist()))
+        if len(steps) == _STEPS_PER_WRITE:
+            members, steps = materialize(_descend(members, steps)), []
+        before, expected = expected, _expected_tokens(_descend(members, steps), len(supply))
+        has_stalled = loss(expected) >= (1 - tolerance) * loss(before)
+        if has_stalled and not streak:
+            _log.warning("The targets cannot be met; the best fit is off by %s tokens", (expected - targets).round())
+            break
+        streak = 0 if has_stalled else streak + 1
+    return _descend(members, steps), expected
 
 
 def fit_rates(
@@ -142,30 +170,13 @@ def fit_rates(
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     members = materialize(members)
-    supply = _expected_tokens(members, F.lit(1.0), len(domains))
-    total = sum(supply) if total_tokens is None else total_tokens
-    start = total / sum(supply) if sum(supply) else 1.0
-    members, expected = members.withColumn("rate", F.lit(start)), [start * tokens for tokens in supply]
-    shares = [weights.get(name, 0) * (tokens >= 1) for name, tokens in zip(domains, supply)]
-    targets = [total * share / sum(shares) for share in shares] if any(shares) else expected
-
-    steps, last_loss = [], math.inf
-    for n_steps in itertools.count(1):
-        misses = [got - wanted for got, wanted in zip(expected, targets)]
-        if all(abs(miss) <= tolerance * total for miss in misses):
-            break
-        # Measured per token of a document, the gradient has Lipschitz constant 1, so a whole step is safe.
-        step = [miss / max(tokens, 1) for miss, tokens in zip(misses, supply)]
-        loss = sum(miss * relative for miss, relative in zip(misses, step))
-        if loss >= (1 - tolerance) * last_loss:
-            _log.warning("The targets cannot be met; tokens off by domain: %s", dict(zip(domains, map(round, misses))))
-            break
-        steps, last_loss = [*steps, step], loss
-        if n_steps % _STEPS_PER_WRITE == 0:
-            members, steps = materialize(members.withColumn("rate", _descend(steps))), []
-        expected = _expected_tokens(members, _descend(steps), len(domains))
-    rates = members.withColumn("rate", _descend(steps))
-    return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, expected)))
+    supply = _expected_tokens(members.withColumn("rate", F.lit(1.0)), len(domains))
+    start = float(total_tokens / supply.sum()) if total_tokens is not None and supply.any() else 1.0
+    members, expected = members.withColumns(dict.fromkeys(("rate", "last_rate"), F.lit(start))), start * supply
+    shares = np.array([weights.get(name, 0) for name in domains]) * (supply >= 1)
+    targets = expected.sum() * shares / shares.sum() if shares.any() else expected
+    members, expected = _least_squares(members, np.maximum(supply, 1), expected, targets, tolerance)
+    return Mixture(members.drop("last_rate"), *(dict(zip(domains, totals.tolist())) for totals in (targets, expected)))
 
 
 def with_rates(
