@@ -114,16 +114,17 @@ def _descend(members: DataFrame, steps: list[tuple[float, list[float]]]) -> Data
     """``rate`` and ``last_rate`` after some steps, each with its momentum and its gradient by domain."""
     if not steps:
         return members
-    listed = ", ".join(f"array({momentum!r}D, {', '.join(f'{g!r}D' for g in gradient)})" for momentum, gradient in steps)
+    listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in (momentum, *gradient))})" for momentum, gradient in steps)
     pull = " + ".join(f"posteriors[{d}] * step[{d + 1}]" for d in range(len(steps[0][1])))
     projected = f"greatest(now.rate + step[0] * (now.rate - now.last_rate) - ({pull}), 0D)"
-    moved = f"aggregate(array({listed}), (rate, last_rate), (now, step) -> ({projected} AS rate, now.rate AS last_rate))"
+    take = f"(now, step) -> ({projected} AS rate, now.rate AS last_rate)"
+    moved = f"aggregate(array({listed}), (rate, last_rate), {take})"
     return members.selectExpr("* EXCEPT (rate, last_rate)", f"inline(array({moved}))")
 
 
 def _expected_tokens(members: DataFrame, n_domains: int) -> np.ndarray:
     sums = ", ".join(f"coalesce(sum(rate * n_rows * n_tokens * posteriors[{d}]), 0)" for d in range(n_domains))
-    return np.array(members.selectExpr(f"array({sums})").first()[0], float)
+    return np.array(members.agg(F.expr(f"array({sums})")).first()[0], float)
 
 
 def _least_squares(

@@ -80,7 +80,9 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, *, n_buckets: int = 10_00
     return np.log(in_trusted / in_trusted.sum() / in_raw)
 
 
-def assess_quality(docs: DataFrame, log_ratios: np.ndarray, *, min_score: float = -0.25, text: str = "text") -> DataFrame:
+def assess_quality(
+    docs: DataFrame, log_ratios: np.ndarray, *, min_score: float = -0.25, text: str = "text"
+) -> DataFrame:
     """Add each whole text's statistics, ``base_failed``, its ``quality_score`` and whether it is ``kept``.
 
     The base rules fail a text of under 50 words, or with over half of them in 3-word windows that it

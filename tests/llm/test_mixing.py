@@ -14,8 +14,8 @@ MEMBERS = "row_key string, n_rows long, n_tokens long, posteriors array<double>"
 
 
 def members_of(spark, tokens, posteriors):
-    rows = enumerate(zip(tokens, posteriors))
-    return frame(spark, [{"row_key": f"{n:04}", "n_rows": 1, "n_tokens": t, "posteriors": p} for n, (t, p) in rows], MEMBERS)
+    rows = ({"n_rows": 1, "n_tokens": count, "posteriors": shares} for count, shares in zip(tokens, posteriors))
+    return frame(spark, [{"row_key": f"{n:04}", **row} for n, row in enumerate(rows)], MEMBERS)
 
 
 def rates_of(mixture) -> np.ndarray:
@@ -25,7 +25,8 @@ def rates_of(mixture) -> np.ndarray:
 @pytest.fixture(scope="module")
 def model(spark):
     rng, langs = random.Random(1), ["de"] * 20 + ["en"] * 60 + [None]
-    return fit_domain_model(docs_of(spark, [prose(rng, 200, lang or "fr") for lang in langs], lang=langs), domain="lang")
+    labelled = docs_of(spark, [prose(rng, 200, lang or "fr") for lang in langs], lang=langs)
+    return fit_domain_model(labelled, domain="lang")
 
 
 def test_posteriors_follow_the_words_and_repeated_rows_count_each_time(spark, model):

@@ -12,8 +12,9 @@ from loamflow.llm import boilerplate, byte_bpe, language, mixing, quality, queri
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, with_clashes
 from tests.support import frame
 
-WORKING_NAMES = """Row_Key key removed position line line_hash fingerprint component_id N_TOKENS token_ids decoded secrets
-    kept score lang_pred language digest p_toxic toxic quality truth posteriors rate n_copies copy n_removed_lines""".split()
+WORKING_NAMES = """Row_Key key removed position line line_hash fingerprint component_id N_TOKENS token_ids decoded
+    secrets kept score lang_pred language digest p_toxic toxic quality truth posteriors rate n_copies copy
+    n_removed_lines""".split()
 
 # Each operator with one of the columns that it adds.
 OPERATORS = {
@@ -39,9 +40,12 @@ def tables(spark, tmp_path_factory):
     odd = docs_of(spark, texts, **others)
     not_utf8 = odd.where("doc_id = 3").withColumn("text", F.expr("string(X'61FF20C3')"))
     odd = odd.union(odd).union(docs_of(spark, ODD_TEXTS, doc_id=itertools.repeat(None))).union(not_utf8)
-    labels = [{"doc_id": n % 12 or None, "quality": [1, 0, None][n % 3], "toxic": [0, 0, 1, None][n % 4]} for n in range(15)]
+    labels = [
+        {"doc_id": n % 12 or None, "quality": [1, 0, None][n % 3], "toxic": [0, 0, 1, None][n % 4]} for n in range(15)
+    ]
+    cases = (odd, labels), (docs_of(spark, [None], doc_id=[None]), [{}]), (odd.limit(0), [])
     found = {}
-    for name, docs, known in zip(TABLES, (odd, docs_of(spark, [None], doc_id=[None]), odd.limit(0)), (labels, [{}], [])):
+    for name, (docs, known) in zip(TABLES, cases):
         folder = tmp_path_factory.mktemp("corpus")
         docs.coalesce(2).write.parquet(f"{folder}/documents.parquet")
         frame(spark, known, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")

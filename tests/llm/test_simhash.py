@@ -48,8 +48,8 @@ def test_no_link_is_lost_in_chains_crowds_or_split_blocks(spark, max_distance, b
         prints.append(flipped(prints[-1], max_distance))
     rng.shuffle(prints)
 
-    signed = np.array(prints, np.uint64).view(np.int64)
-    rows = frame(spark, [{"doc_id": n, "fingerprint": value} for n, value in enumerate(signed)], "doc_id long, fingerprint long")
+    signed = enumerate(np.array(prints, np.uint64).view(np.int64))
+    rows = frame(spark, [{"doc_id": n, "fingerprint": value} for n, value in signed], "doc_id long, fingerprint long")
     found = simhash.with_components(rows, max_distance=max_distance, block_size=block_size)
     assert values(found, "doc_id", "component_id") == list(enumerate(plain_components(prints, max_distance)))
 
@@ -72,4 +72,5 @@ def test_the_sample_corpus(spark, small_folder):
     ids, texts = zip(*values(queries.documents(spark, small_folder), "doc_id", "text"))
     prints = [plain_fingerprint(text) for text in texts]
     expected = [(n, f"{value:016x}", ids[root]) for n, value, root in zip(ids, prints, plain_components(prints))]
-    assert values(queries.find_near_duplicates(spark, small_folder), "doc_id", "fingerprint", "component_id") == expected
+    found = queries.find_near_duplicates(spark, small_folder)
+    assert values(found, "doc_id", "fingerprint", "component_id") == expected

@@ -49,7 +49,8 @@ def test_forgetting_words_changes_no_count(library, counter, monkeypatch):
 
 
 def test_stored_tables_answer_truncation_and_budget_questions(spark, library):
-    counted = count_tokens(docs_of(spark, [*ODD_TEXTS, "a photograph"]), queries.WORD_TOKENIZER, limit=2, keep_tables=True)
+    docs = docs_of(spark, [*ODD_TEXTS, "a photograph"])
+    counted = count_tokens(docs, queries.WORD_TOKENIZER, limit=2, keep_tables=True)
     for row in records(counted.withColumns({"of_nine": tokens_of_prefix(9), "within_five": longest_prefix(5)})):
         text = row["text"] or ""
         table = [library(text[:stop]) for stop in range(len(text) + 1)]

@@ -77,4 +77,5 @@ def test_without_candidates_there_are_no_rows(spark, vectors):
 def test_recall_on_the_sample_embeddings(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = records(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id")
-    assert recall_of(queries.find_nearest_vectors(spark, folder), np.array([row["embedding"] for row in rows]), 20) > 0.93
+    vectors = np.array([row["embedding"] for row in rows])
+    assert recall_of(queries.find_nearest_vectors(spark, folder), vectors, 20) > 0.93
