@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.columns import named
 from loamflow.llm.frames import other_columns, row_key, spare_name
+from loamflow.operators.joins import join_skewed
 from loamflow.sources.scratch import materialize
 
 SKETCH_BITS = 10
@@ -58,7 +59,8 @@ def widespread_lines(
     low, high = max(math.floor(min_sites * (1 - DOUBT)), 2), math.ceil(min_sites * (1 + DOUBT))
     estimates = sketches.select("line_hash", F.hll_sketch_estimate("sites").alias("n_sites"))
     estimates = materialize(estimates.where(F.col("n_sites") >= low))
-    doubtful = _site_lines(docs, text, site).join(estimates.where(F.col("n_sites") <= high), "line_hash", "left_semi")
+    near = estimates.where(F.col("n_sites") <= high)
+    doubtful = join_skewed(_site_lines(docs, text, site), near, ["line_hash"], "left_semi")
     counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site_hash").alias("n_sites"))
     certain = estimates.where(F.col("n_sites") > high).withColumn("is_exact", F.lit(False))
     return certain.unionByName(counted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True)))

@@ -22,6 +22,7 @@ from loamflow.functions.columns import named
 from loamflow.llm.batches import annotate, utf8
 from loamflow.llm.components import smallest_reachable
 from loamflow.llm.frames import other_columns, row_key, spare_name
+from loamflow.operators.joins import join_skewed
 from loamflow.sources.scratch import materialize
 
 BITS = 64
@@ -73,7 +74,7 @@ def _blocks(distinct: DataFrame, max_distance: int, block_size: int) -> DataFram
     crowded = materialize(sizes.where(F.col("n_parts") > 1))
     part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_parts", F.lit(1))).cast("int")
     return (
-        cells.join(crowded, ["first", "value"], "left")
+        join_skewed(cells, crowded, ["first", "value"])
         .groupBy("first", "width", "value", part.alias("part"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
@@ -147,7 +148,7 @@ def with_components(prints: DataFrame, *, max_distance: int = 4, block_size: int
     rooted = rooted.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("component_fingerprint"))
     ids = materialize(rooted.groupBy("component_fingerprint").agg(F.min("first_id").alias("component_id")))
     components = rooted.join(ids, "component_fingerprint").select("fingerprint", *reversed(ids.columns))
-    return prints.select(*other_columns(prints, ids.columns)).join(components, "fingerprint")
+    return join_skewed(prints.select(*other_columns(prints, ids.columns)), components, ["fingerprint"], "inner")
 
 
 def find_near_duplicates(
