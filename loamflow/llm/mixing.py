@@ -116,7 +116,7 @@ def _descend(members: DataFrame, steps: list[tuple[float, list[float]]]) -> Data
         return members
     listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in (momentum, *gradient))})" for momentum, gradient in steps)
     pull = " + ".join(f"posteriors[{d}] * step[{d + 1}]" for d in range(len(steps[0][1])))
-    projected = f"greatest(now.rate + step[0] * (now.rate - now.last_rate) - ({pull}), 0D)"
+    projected = f"greatest(now.rate + step[0] * (now.rate - now.last_rate) - sign(n_tokens) * ({pull}), 0D)"
     take = f"(now, step) -> ({projected} AS rate, now.rate AS last_rate)"
     moved = f"aggregate(array({listed}), (rate, last_rate), {take})"
     return members.selectExpr("* EXCEPT (rate, last_rate)", f"inline(array({moved}))")
@@ -186,8 +186,9 @@ def with_rates(
     """Add each document's ``n_tokens``, ``posteriors`` by domain, ``rate``, and the ``n_copies`` drawn at it.
 
     The copies are the rate, rounded up or down by a hash of the row so that they average to it. A null
-    or empty text has no tokens and the prior as its posterior. Null or repeated ids do no harm; repeated
-    rows each count and share their draw. Other columns may hold anything, and an empty table stays empty.
+    or empty text has no tokens, the prior as its posterior and the rate that all started from. Null or
+    repeated ids do no harm; repeated rows each count and share their draw. Other columns may hold
+    anything, and an empty table stays empty.
     """
     key = spare_name(docs, "row_key")
     drawn = mixture.rates.select(
