@@ -1,5 +1,7 @@
 """Reading JSON text that must be exactly one whole object."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -12,6 +14,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# The name of the frame's members. It is drawn anew by each application, so no text can forge it.
+_MARKER = f"frame_{uuid.uuid4().hex}"
+
 
 def with_document(rows: DataFrame, name: str, text: Column | str, schema: StructType) -> DataFrame:
     """Add ``text`` parsed against ``schema``: null unless it is one whole JSON object.
@@ -20,18 +25,17 @@ def with_document(rows: DataFrame, name: str, text: Column | str, schema: Struct
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed inside a frame
     whose end marker only turns up in second place if nothing followed. It also reports wrong
-    types and broken syntax alike; a second parser tells them apart, for those rare rows only.
+    types and broken syntax alike. Those rare rows are parsed again without any declared field,
+    which leaves only their syntax to be wrong.
     """
-    element = StructType(list(schema)).add("_end_of_frame", "boolean")
-    frame = StructType().add("items", ArrayType(element)).add("fault", "string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_frame":true}]}'))
-    is_whole = F.expr(
-        "size(_frame.items) = 2 AND get(_frame.items, 1)._end_of_frame"
-        " AND (_frame.fault IS NULL OR try_parse_json(_frame.fault) IS NOT NULL)"
-    )
-    document = F.when(is_whole, F.get("_frame.items", 0).dropFields("_end_of_frame"))
+    element = StructType(list(schema)).add(_MARKER, "boolean")
+    frame = StructType().add(_MARKER, ArrayType(element)).add("fault", "string")
+    framed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    items, fault = F.col(f"_frame.{_MARKER}"), F.col("_frame.fault")
+    is_valid_json = F.from_json(fault, "nothing string, fault string", _STRICT_JSON)["fault"].isNull()
+    is_whole = (F.size(items) == 2) & F.get(items, 1)[_MARKER] & is_valid_json
     parsed = with_computed(rows, _frame=F.from_json(framed, frame, _STRICT_JSON))
-    return with_computed(parsed, **{name: document}).drop("_frame")
+    return with_computed(parsed, **{name: F.when(is_whole, F.get(items, 0).dropFields(_MARKER))}).drop("_frame")
 
 
 def json_number(element: Column) -> Column:

@@ -72,6 +72,17 @@ def test_depths(spark):
     assert evaluate(spark, parsing.depth_cm, expected) == expected
 
 
+def test_a_wrong_type_beside_a_repeated_name_spoils_only_its_own_field(spark):
+    texts = [
+        '{"a": "x", "n": "wrong", "fw": 1, "fw": 2}',
+        '{"a": "old", "a": "x", "n": []}',
+        '{"a": "x", "n": [], "fw": 01}',
+    ]
+    rows = frame(spark, [{"place": place, "text": text} for place, text in enumerate(texts)], "place int, text string")
+    parsed = with_document(rows, "parsed", "text", StructType.fromDDL("a string, n int"))
+    assert [row["parsed"] for row in records(parsed, "place")] == [{"a": "x", "n": None}] * 2 + [None]
+
+
 def _is_one_object(text: str) -> bool:
     def refuse(constant: str):
         raise ValueError(constant)
@@ -94,6 +105,7 @@ DAMAGE = st.tuples(
 @given(st.lists(st.lists(DAMAGE, min_size=1, max_size=3), min_size=20, max_size=60))
 def test_a_document_is_readable_exactly_if_it_is_one_whole_object(spark, damages):
     texts = {DOCUMENT[:cut] for cut in range(len(DOCUMENT) + 1)} | {f"[{DOCUMENT}]", DOCUMENT * 2, f" {DOCUMENT}\n"}
+    texts |= {DOCUMENT + ',{"_end_of_frame":true}]} junk', f'{DOCUMENT}],"items":[{DOCUMENT}'}
     for edits in damages:
         text = DOCUMENT
         for place, removed, inserted in edits:
