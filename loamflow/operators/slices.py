@@ -12,6 +12,7 @@ and what has to cross a cut is small:
 Cut rows are chosen by a hash of their values, so a retried task arrives at the same slices.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,9 +25,12 @@ from loamflow.functions.columns import named, with_computed
 MIN_SLICE_ROWS = 1_000
 SLICES_PER_PARTITION = 32
 
-# Everything broadcast here has one entry per cut or slice. These limits bound it for any input.
-MAX_CUTS = 2**16 - 1
-MAX_CUT_BYTES = 128 * 2**20
+# A group with fewer cuts than this is a small part of one partition, and stays whole.
+MIN_GROUP_CUTS = 3
+
+# Everything broadcast here has one entry per cut or slice. This bounds the cuts for any input.
+MAX_CUT_BYTES = 512 * 2**20
+_CUT_OVERHEAD_BYTES = 64
 
 # What ``cut`` adds: the slice's number in its group, and the cut rows before it and at its end.
 SLICE_COLUMNS = ("_slice", "_opener", "_closer")
@@ -40,10 +44,14 @@ class SlicedWindow:
 
     ``order`` ascends with nulls first and must tell the rows of a group apart. A null key is a
     value like any other. Call :meth:`cut` first and hand its result to the other methods.
+
+    If rows are partitioned by columns that follow from their keys and slice, naming those as
+    ``placed_by`` lets the windows run where the rows are.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    placed_by: Sequence[str] = ()
 
     def cut(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Add ``SLICE_COLUMNS``. Cut rows keep their ``order`` and ``carry`` columns.
@@ -51,9 +59,14 @@ class SlicedWindow:
         ``rows`` is read once more to draw the cuts. For an aggregate, carrying all its results
         lets Spark serve both readings from the same shuffle.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        depth = min(SLICES_PER_PARTITION * partitions - 1, MAX_CUTS).bit_length()
-        cuts = self._draw_cuts(rows, carry, 2**depth - 1)
+        return self.cut_at(rows, self._draw_cuts(rows, carry), carry, MIN_GROUP_CUTS)
+
+    def cut_at(self, rows: DataFrame, cut_rows: DataFrame, carry: Sequence[str] = (), fewest: int = 1) -> DataFrame:
+        """Like :meth:`cut` with given ``cut_rows``, at most :func:`most_cuts`, in the groups that have ``fewest``."""
+        cut = F.struct(F.struct(*self.order).alias("position"), *carry)
+        cuts = cut_rows.groupBy(F.struct(*self.keys).alias("_key"))
+        cuts = cuts.agg(F.sort_array(F.collect_list(cut)).alias("_cuts")).where(F.size("_cuts") >= fewest)
+        depth = most_cuts(rows).bit_length()
         found = _with_broadcast(rows, self.keys, cuts).select(
             "*", *named(_position=F.struct(*self.order), _passed=F.lit(0))
         )
@@ -107,20 +120,23 @@ class SlicedWindow:
         greatest = {name: F.greatest(name, f"_before.{name}") for name in values}
         return joined.withColumns(greatest).drop("_before")
 
-    def with_peer_aggregates(self, sliced: DataFrame, **aggregates: Column) -> DataFrame:
+    def with_peer_aggregates(
+        self, sliced: DataFrame, source: DataFrame | None = None, **aggregates: Column
+    ) -> DataFrame:
         """Add ``aggregates`` over the group's rows that agree in the first ``order`` column.
 
         Peers lie next to each other, so a window within the slice covers them, unless one of them
-        is a cut row. Only those few sets of peers are aggregated separately.
+        is a cut row. Only those few sets of peers are aggregated separately: from ``source``, if
+        that gives the same sliced rows more cheaply.
         """
         lead = self.order[0]
         peers = (*self.keys, lead)
         at_cut = " OR ".join(
             f"({cut} IS NOT NULL AND {cut}.position.{lead} <=> {lead})" for cut in ("_opener", "_closer")
         )
-        divided = sliced.where(at_cut).groupBy(F.struct(*peers).alias("_key"))
+        divided = (sliced if source is None else source).where(at_cut).groupBy(F.struct(*peers).alias("_key"))
         divided = divided.agg(F.struct(*named(**aggregates)).alias("_divided"))
-        in_slice = Window.partitionBy(*self.keys, "_slice", lead)
+        in_slice = Window.partitionBy(*self.keys, *self.placed_by, "_slice", lead)
         local = sliced.withColumns({name: value.over(in_slice) for name, value in aggregates.items()})
         exact = {name: F.expr(f"if(_divided IS NULL, {name}, _divided.{name})") for name in aggregates}
         return _with_broadcast(local, peers, divided).withColumns(exact).drop("_divided")
@@ -161,7 +177,7 @@ class SlicedWindow:
         )
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        return Window.partitionBy(*self.keys, *self.placed_by, "_slice").orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*(f"_key.{key}" for key in self.keys)).orderBy("_key._slice")
@@ -170,21 +186,31 @@ class SlicedWindow:
         in_cut_group = sliced.where("_opener IS NOT NULL OR _closer IS NOT NULL")
         return in_cut_group.groupBy(F.struct(*self.keys, "_slice").alias("_key")).agg(*named(**aggregates))
 
-    def _draw_cuts(self, rows: DataFrame, carry: Sequence[str], limit: int) -> DataFrame:
-        """At most ``limit`` rows drawn evenly from all, as a sorted array for each group they hit."""
-        cut = F.struct(F.struct(*self.order).alias("position"), *carry)
-        candidates = (
+    def _draw_cuts(self, rows: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """Rows drawn evenly from all, one for each of :func:`most_cuts` lots.
+
+        The nth lot takes rows up to 1/n of the first one's size, so all add up to at most the byte
+        limit. Wide rows thus compete for fewer lots and give fewer cuts, but never none.
+        """
+        n_lots = most_cuts(rows)
+        first_lot_bytes = int(MAX_CUT_BYTES / (1 + math.log(n_lots)))
+        fitting = F.expr(f"{first_lot_bytes} DIV (octet_length(string(drawn)) + {_CUT_OVERHEAD_BYTES})")
+        lot = F.pmod("drawn._draw", F.least(F.greatest(fitting, F.lit(MIN_GROUP_CUTS)), F.lit(n_lots)))
+        return (
             with_computed(rows, _draw=F.xxhash64(*self.keys, *self.order))
             .where(F.col("_draw") <= 2**64 // MIN_SLICE_ROWS - 2**63 - 1)
-            .select(F.struct("_draw", *named(key=F.struct(*self.keys), cut=cut)).alias("drawn"))
-            .where(F.octet_length(F.col("drawn").cast("string")) <= MAX_CUT_BYTES // limit)
-        )
-        winners = candidates.groupBy(F.pmod("drawn._draw", F.lit(limit))).agg(F.min("drawn").alias("drawn"))
-        return winners.groupBy(F.col("drawn.key").alias("_key")).agg(
-            F.sort_array(F.collect_list("drawn.cut")).alias("_cuts")
+            .select(F.struct("_draw", *dict.fromkeys((*self.keys, *self.order, *carry))).alias("drawn"))
+            .groupBy(lot)
+            .agg(F.min("drawn").alias("drawn"))
+            .select("drawn.*")
         )
 
 
+def most_cuts(rows: DataFrame) -> int:
+    """How many cuts a table gets at most; they grow with the shuffle partitions of its session."""
+    return SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

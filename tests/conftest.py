@@ -38,6 +38,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,6 +58,21 @@ def awkward_folder(tmp_path_factory) -> str:
     return awkward.write(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes settings of the session until the test ends."""
+    original = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            original.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in original.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Cut even the small groups of a test into many slices."""

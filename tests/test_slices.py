@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -80,11 +81,27 @@ def test_a_hot_group_is_cut_small_and_always_alike(rows):
     assert_same_rows(sliced.select("n", "_slice"), SLICED.cut(rows.repartition(5)).select("n", "_slice"))
 
 
-def test_results_hold_when_the_size_limit_admits_no_cut(rows, monkeypatch):
-    monkeypatch.setattr(slices, "MAX_CUT_BYTES", 1)
-    sliced = SLICED.cut(rows, ["value"]).select("n", "_slice", SLICED.previous("value").alias("before"))
-    whole = rows.select("n", F.lit(0).alias("_slice"), F.lag("value").over(unsliced()).alias("before"))
-    assert_same_rows(sliced, whole)
+def test_a_hot_group_of_wide_rows_is_split_on_a_large_cluster(spark, settings, monkeypatch):
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 100)
+    settings({"spark.sql.shuffle.partitions": "20000"})
+    wide = spark.range(3_000).selectExpr("'hot' AS key", "repeat('label ', 500) AS time", "id AS n")
+    sizes = Counter(SLICED.cut(wide).select("_slice").collect())
+    assert len(sizes) > 20 and max(sizes.values()) < 600
+
+
+def test_the_byte_limit_thins_cuts_out_but_leaves_some(spark, monkeypatch):
+    wide = spark.range(2_000).selectExpr("'hot' AS key", "repeat('x', 1000) AS time", "id AS n")
+    for limit in (200_000, 1):
+        monkeypatch.setattr(slices, "MAX_CUT_BYTES", limit)
+        found = values(SLICED.cut(wide).withColumn("before", SLICED.previous("n", -1)), "n", "before", "_slice")
+        assert all(before == n - 1 for n, before, _ in found)
+        assert slices.MIN_GROUP_CUTS <= found[-1][2] <= max(limit // 1_000, slices.MIN_GROUP_CUTS)
+
+
+def test_small_groups_get_hardly_any_cuts(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "0 AS time", "id AS n")
+    cut = values(SLICED.cut(rows).where("_slice > 0").select("key").distinct(), "key")
+    assert cut[0] == -1 and len(cut) < 5
 
 
 def test_positions_ignore_gaps(rows, data):
