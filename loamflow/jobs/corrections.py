@@ -1,9 +1,6 @@
 """Jobs that correct stored rows. Each rewrites only the days that change, and can be run again."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamflow.functions.parsing import local_day
@@ -11,8 +8,8 @@ from loamflow.operators import enrichment, weather
 from loamflow.operators.joins import join_skewed
 from loamflow.operators.messages import message_readings
 from loamflow.operators.quality import latest_versions
-from loamflow.operators.readings import typed
-from loamflow.schemas import DAILY_VALUES, READING_FIELDS, SITE_METRICS
+from loamflow.operators.readings import typed, with_value
+from loamflow.schemas import DAILY_ET0, DAILY_RAIN, DAILY_VALUES, READING_FIELDS, SITE_METRICS
 from loamflow.sources.scratch import materialize, scratch_folder
 from loamflow.sources.table import Table, write_table
 
@@ -78,24 +75,45 @@ def backfill_weather(refetches: DataFrame, table: str, weather_table: str) -> Da
     return rows.read(days).join(changes.select("date", "change"), "date")
 
 
-def _differs(name: str) -> Column:
+def _differs(name: str) -> str:
     one_is_null = f"({name} IS NULL) <> (stored_{name} IS NULL)"
-    return F.expr(f"coalesce(abs({name} - stored_{name}) > {METRIC_TOLERANCE}, {one_is_null})")
+    return f"coalesce(abs({name} - stored_{name}) > {METRIC_TOLERANCE}, {one_is_null})"
+
+
+def boundary_corrections(stored: DataFrame) -> DataFrame:
+    """The rows of a scan of the sensor table whose site metrics are not those of the whole table.
+
+    Only what the metrics depend on is shuffled. Former values are in columns prefixed ``stored_``.
+    """
+    # Only rows without a message id are ordered by their content.
+    content = [name for name in enrichment.CONTENT_ORDER if name not in (*enrichment.ARRIVAL_ORDER, "row_id")]
+    labels = ("row_id", "date", "batch_id", "site_id", *enrichment.ARRIVAL_ORDER)
+    former = [f"stored_{name}" for name in SITE_METRICS]
+    narrow = with_value(enrichment.with_row_id(stored)).selectExpr(
+        *labels,
+        "value",
+        DAILY_ET0,
+        DAILY_RAIN,
+        *(f"if(message_id IS NULL, {name}, NULL) AS {name}" for name in content),
+        # Of identical rows the one that is first stays first, wherever a rewrite puts them.
+        "soil_moisture_depletion_rate <=> 0 AS is_copy",
+        *(f"{name} AS stored_{name}" for name in SITE_METRICS),
+    )
+    order = (*enrichment.ARRIVAL_ORDER, *content, "value", "is_copy", "row_id")
+    is_wrong = " OR ".join(map(_differs, SITE_METRICS))
+    return enrichment.site_metrics(narrow, order=order).where(is_wrong).select(*labels, *SITE_METRICS, *former)
 
 
 def repair_batch_boundaries(spark: SparkSession, table: str) -> DataFrame:
     """Correct the metrics that restarted with each batch to their values over the whole sensor table.
 
-    Returns the corrected rows, with their former values in columns prefixed ``stored_``.
+    Only the :func:`boundary_corrections` are staged, and joined into the days that have any. Returns them.
     """
     target = Table(spark, table)
-    stored = enrichment.with_row_id(target.read()).withColumnsRenamed({n: f"stored_{n}" for n in SITE_METRICS})
-    # A table may mix rows that have a message id with rows that do not.
-    order = tuple(dict.fromkeys((*enrichment.ARRIVAL_ORDER, *enrichment.CONTENT_ORDER)))
-    is_wrong = reduce(or_, map(_differs, SITE_METRICS))
-    compared = materialize(enrichment.site_metrics(stored, order=order).withColumn("is_wrong", is_wrong))
-
-    corrected = compared.where("is_wrong").drop("is_wrong", "value", "row_id")
-    if days := target.days_of(corrected):
-        target.replace(compared.where(target.on_days(days)).select(target.schema.names), days=days)
-    return corrected
+    corrections = materialize(boundary_corrections(target.read()))
+    if days := target.days_of(corrections):
+        right = corrections.select("row_id", F.struct(*SITE_METRICS).alias("right"))
+        rows = enrichment.with_row_id(target.read(days)).join(right, "row_id", "left")
+        repaired = rows.withColumns({name: F.expr(f"if(right IS NULL, {name}, right.{name})") for name in SITE_METRICS})
+        target.replace(repaired.select(target.schema.names), days=days)
+    return corrections

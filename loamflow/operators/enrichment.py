@@ -10,19 +10,20 @@ Dashboards depend on these names and formulas, and some names promise more than
 ``sensor_series`` and ``seasons`` have the per-sensor rate and the true running totals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions import agronomy
 from loamflow.functions.agronomy import BASE_TEMPERATURE, FIELD_CAPACITY, MOISTURE_UNIT, SALINITY_UNIT, has_unit
-from loamflow.functions.columns import named
+from loamflow.functions.columns import named, with_computed
 from loamflow.operators.joins import join_skewed
 from loamflow.operators.readings import with_value
-from loamflow.operators.slices import SLICE_COLUMNS, SlicedWindow, with_position
+from loamflow.operators.slices import SLICE_COLUMNS, SlicedWindow, most_cuts, with_position
 from loamflow.operators.weather import attach_weather
 from loamflow.schemas import DAILY_ET0, DAILY_RAIN, DAILY_TEMPERATURE, SITE, SITE_AGGREGATES
+from loamflow.sources.scratch import small_frame
 
 SITE_AND_TIME = ("site_id", "local_time")
 
@@ -115,14 +116,28 @@ def site_metrics(rows: DataFrame, keys: Sequence[str] = SITE, order: Sequence[st
     costly to compute.
     """
     window = SlicedWindow(keys, order)
-    sliced = window.cut(with_value(rows), carry=["value"])
-    sliced = sliced.withColumn("soil_moisture_depletion_rate", F.col("value") - window.previous("value", 0.0))
+    sliced = _with_depletion(window, window.cut(with_value(rows), carry=["value"]))
     return window.with_peer_aggregates(sliced, **_site_aggregates()).drop(*SLICE_COLUMNS)
 
 
-def soil_moisture_depletion_rate(rows: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
-    """Add each value minus the one before it among the rows of ``keys``; the first subtracts 0."""
-    return site_metrics(rows, keys).drop(*SITE_AGGREGATES)
+def _with_depletion(window: SlicedWindow, sliced: DataFrame) -> DataFrame:
+    return sliced.withColumn("soil_moisture_depletion_rate", F.col("value") - window.previous("value", 0.0))
+
+
+def _order_of(rows: DataFrame) -> Sequence[str]:
+    columns = rows.columns
+    return ARRIVAL_ORDER if "message_id" in columns else [name for name in CONTENT_ORDER if name in columns]
+
+
+def soil_moisture_depletion_rate(
+    rows: DataFrame, keys: Sequence[str] = SITE, order: Sequence[str] | None = None
+) -> DataFrame:
+    """Add each value minus the one before it among the rows of ``keys``; the first subtracts 0.
+
+    By default messages are in order of time, id and arrival, and plain readings in order of content.
+    """
+    window = SlicedWindow(keys, order or _order_of(rows))
+    return _with_depletion(window, window.cut(with_value(rows), carry=["value"])).drop(*SLICE_COLUMNS)
 
 
 def attach_site_aggregates(rows: DataFrame) -> DataFrame:
@@ -131,28 +146,66 @@ def attach_site_aggregates(rows: DataFrame) -> DataFrame:
 
 
 def with_row_id(scan: DataFrame) -> DataFrame:
-    """Tell identical rows apart by their place in the files, so that they can be sliced.
-
-    Apply this straight to a file scan: only there does a retried task repeat the same ids.
-    """
-    return scan.withColumn("row_id", F.monotonically_increasing_id())
+    """Tell the rows of a Parquet scan apart by their place in the files, which every scan finds the same."""
+    return scan.withColumn("row_id", F.expr("(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS row)"))
 
 
 def enrich(decoded: DataFrame) -> DataFrame:
     """Add all nine metrics to decoded messages, taken as one batch of any size.
 
-    The rows need a ``message_id``, or else a ``row_id`` from :func:`with_row_id`.
+    Rows without a ``message_id`` need a ``row_id`` from :func:`with_row_id` for many copies of one
+    row to be spread over several tasks.
     """
-    order = ARRIVAL_ORDER if "message_id" in decoded.columns else CONTENT_ORDER
-    return row_metrics(site_metrics(decoded, order=order)).drop("value")
+    return row_metrics(site_metrics(decoded, order=_order_of(decoded))).drop("value")
+
+
+def enrich_by_day(decoded: DataFrame, n_files: Mapping[str | None, int]) -> DataFrame:
+    """The rows of :func:`enrich`, partitioned for writing. ``n_files`` has a number for every ``date`` in them.
+
+    The one shuffle of the rows serves both the windows and the write. It separates a site's days, so
+    the last value of each day goes along to the next one as an extra row, which is dropped again.
+    """
+    days = F.split(F.lit(",".join(sorted(filter(None, n_files)))), ",")
+    # The last date that is not after the time as text, which keeps even invalid times in order.
+    nearest = F.array_max(F.filter(days, lambda day: (day != "") & (day <= F.col("local_time"))))
+    day = F.when(F.expr("startswith(local_time, string(date))"), F.col("date")).otherwise(nearest.cast("date"))
+    rows, order = with_computed(with_value(decoded), _day=day), _order_of(decoded)
+
+    last = rows.groupBy("site_id", "_day").agg(F.max(F.struct(*order, "value"))["value"].alias("value"))
+    handed_on = last.withColumn("value", F.lag("value", 1, 0.0).over(Window.partitionBy("site_id").orderBy("_day")))
+    # Without a time, such a row comes first in its day.
+    handed_on = handed_on.where("_day IS NOT NULL").selectExpr("*", "0 AS _slice", "true AS _is_extra")
+
+    window = SlicedWindow(["_day", "site_id"], order, placed_by=["_file"])
+    sliced = window.cut(rows, carry=["value"])
+    # One row per day, so the calendar bounds what is broadcast.
+    files = F.broadcast(small_frame(decoded.sparkSession, list(n_files.items()), "_filed date, _n_files int"))
+    placed = (
+        sliced.unionByName(handed_on, allowMissingColumns=True)
+        .join(files, F.expr("_day <=> _filed"), "left")
+        .withColumn("_file", F.expr("pmod(hash(site_id, _slice), coalesce(_n_files, 1))"))
+        .repartition("_day", "_file")
+    )
+    measured = window.with_peer_aggregates(_with_depletion(window, placed), sliced, **_site_aggregates())
+    working = ("value", "_day", "_is_extra", "_file", *files.columns, *SLICE_COLUMNS)
+    return row_metrics(measured.where("_is_extra IS NULL")).drop(*working)
 
 
 def assign_count_batches(rows: DataFrame, seq: str = "message_id", size: int = 1_000) -> DataFrame:
-    """Add ``batch_id``: rows in ``seq`` order, cut into batches of ``size``. ``seq`` may have gaps."""
+    """Add ``batch_id``: rows in ``seq`` order, cut into batches of ``size``. ``seq`` may have gaps.
+
+    The boundaries are found from ``seq`` alone. The rows are then shuffled once, by ``batch_group``: a
+    stretch of whole batches. Work that names it among its keys needs no further shuffle.
+    """
     if size < 1:
         raise ValueError(f"A batch needs at least one row, not {size}")
-    numbered = with_position(rows, [seq])
-    return numbered.withColumn("batch_id", F.expr(f"n_before DIV {size:d}")).drop("n_before", "n_total")
+    group_rows = f"{size:d} * (n_total DIV {size:d} DIV {most_cuts(rows)} + 1)"
+    ends = with_position(rows.select(seq), [seq]).where(f"(n_before + 1) % ({group_rows}) = 0")
+    window, unordered = SlicedWindow(["_unordered"], [seq]), {"_unordered": F.isnull(seq)}
+    grouped = window.cut_at(rows.withColumns(unordered), ends.withColumns(unordered), carry=["n_before"])
+    position = f"coalesce(_opener.n_before, -1) + row_number() OVER (PARTITION BY batch_group ORDER BY `{seq}`)"
+    grouped = grouped.withColumnRenamed("_slice", "batch_group")
+    return grouped.withColumn("batch_id", F.expr(f"({position}) DIV {size:d}")).drop("_unordered", *SLICE_COLUMNS)
 
 
 def enrich_batches(decoded: DataFrame) -> DataFrame:
@@ -160,8 +213,9 @@ def enrich_batches(decoded: DataFrame) -> DataFrame:
 
     The batch size bounds every group, so plain windows will do.
     """
-    in_site = Window.partitionBy("batch_id", *SITE).orderBy(*ARRIVAL_ORDER)
-    at_time = Window.partitionBy("batch_id", *SITE_AND_TIME)
+    batch = [name for name in ("batch_group", "batch_id") if name in decoded.columns]
+    in_site = Window.partitionBy(*batch, *SITE).orderBy(*ARRIVAL_ORDER)
+    at_time = Window.partitionBy(*batch, *SITE_AND_TIME)
     depletion = F.col("value") - F.lag("value", 1, 0.0).over(in_site)
     return (
         with_value(decoded)

@@ -1,6 +1,7 @@
 """Small files and folder listings, on any file system that Spark is configured for."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,10 @@ class Folder:
     def _at(self, *names: str):
         return self._hadoop_path("/".join((self.path, *names)))
 
+    def make(self) -> None:
+        """Create the folder if it is missing."""
+        self._fs.mkdirs(self._at())
+
     def has(self, *names: str) -> bool:
         """Whether that file or folder exists below this one."""
         return self._fs.exists(self._at(*names))
@@ -41,16 +46,30 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._at(f".{name}.{uuid.uuid4().hex}"), self._at(name)
-        stream = self._fs.create(draft, False)
+        draft = _draft_name()
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self._reveal(draft, name)
+
+    def create_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Create a folder that appears whole or not at all. ``write`` fills it at the path that it is given."""
+        draft = _draft_name()
+        write(f"{self.path}/{draft}")
+        self._reveal(draft, name)
+
+    def _reveal(self, draft: str, name: str) -> None:
+        if self.has(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
 
+def _draft_name() -> str:
+    """A new name that Spark's readers pass over."""
+    return f".draft-{uuid.uuid4().hex}"
+
+
 class TemporaryFolder(Folder):
     """A new folder with a unique name below ``parent``.
 

@@ -13,7 +13,7 @@ A job that stops half way leaves the previous version intact. Nothing is ever de
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,21 +28,30 @@ _NO_TABLE = {"version": 0, "day_column": None, "writes": {}, "loads": {}}
 
 
 class Load(NamedTuple):
-    """Names a change so that a table takes it only once: a source, and a number that rises."""
+    """Names a change so that a table takes it only once: a source, and a number that rises.
+
+    ``notes`` are a few JSON values that the table keeps from then on, such as the last id seen.
+    """
 
     source: str
     number: int = 0
+    notes: Mapping[str, object] = {}
 
 
 class Table:
-    """The table at ``path`` as it was when opened, plus the changes made through this object."""
+    """The table at ``path`` as it was when opened, plus the changes made through this object.
+
+    Given a ``known_version``, it finds the newest one from there instead of listing them all.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, known_version: int = 0):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Folder(spark, f"{self.path}/versions")
-        latest = self._versions.last_match("[0-9]*.json")
+        while known_version and self._versions.has(_version_file(known_version + 1)):
+            known_version += 1
+        latest = _version_file(known_version) if known_version else self._versions.last_match("[0-9]*.json")
         self._state = json.loads(self._versions.read_text(latest)) if latest else _NO_TABLE
 
     @property
@@ -66,6 +75,11 @@ class Table:
         """Whether no data folder belongs to the table."""
         return not self._state["writes"]
 
+    @property
+    def notes(self) -> dict:
+        """What loads have noted, the latest value under each name."""
+        return self._state.get("notes", {})
+
     def create(self, schema: StructType, day_column: str | None = None, sort_by: Sequence[str] = ()) -> "Table":
         """Create the table if it is missing, with a folder per ``day_column`` and sorted files."""
         if not self.version:
@@ -81,9 +95,10 @@ class Table:
         days = rows.select(self.day.alias("day")).distinct()
         return [day for (day,) in days.selectExpr("string(day)").collect()]
 
-    def on_days(self, days: Collection[Day]) -> Column:
-        """Whether a row falls on one of ``days``."""
-        return F.coalesce(self.day.cast("string"), F.lit(_NULL_DAY)).isin([day or _NULL_DAY for day in days])
+    def days_between(self, first: str, last: str = "9999-12-31") -> list[Day]:
+        """The days from ``first`` to ``last`` that have a folder, known without listing any."""
+        days = {folder.partition("=")[2] for folders in self._state["writes"].values() for folder in folders}
+        return sorted(day for day in days if first <= day <= last)
 
     def read(self, days: Collection[Day] | None = None, with_file: bool = False) -> DataFrame:
         """The table's rows. With ``days``, the folders of other days are not even listed.
@@ -127,6 +142,11 @@ class Table:
             written |= _only(self._state["writes"], lambda folder: folder not in retired)
         self._publish(load, writes=written)
 
+    def record(self, load: Load) -> None:
+        """Take a load that brings notes but no rows."""
+        if not self.has_load(load):
+            self._publish(load)
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data folders, for a retention job to remove while no job runs."""
         self._require_table()
@@ -176,13 +196,18 @@ class Table:
         state = {**self._state, **changes, "version": self.version + 1}
         if load:
             state["loads"] = {**state["loads"], load.source: load.number}
+            state["notes"] = {**self.notes, **load.notes}
         try:
-            self._versions.create_text(f"{state['version']:010d}.json", json.dumps(state))
+            self._versions.create_text(_version_file(state["version"]), json.dumps(state))
         except FileExistsError as error:
             raise RuntimeError(f"Another job changed the table at {self.path}; run this one again") from error
         self._state = state
 
 
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _only(writes: dict[str, list[str]], keep: Callable[[str], bool]) -> dict[str, list[str]]:
     kept = {write: list(filter(keep, folders)) for write, folders in writes.items()}
     return {write: folders for write, folders in kept.items() if folders}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loamflow.sources.files import Folder
 from loamflow.sources.scratch import materialize, staged
 from loamflow.sources.table import Load, Table, read_table, write_table
 from tests.support import day, frame, values
@@ -45,6 +46,17 @@ def test_appending_goes_by_name_and_takes_a_load_once(spark, table, rows):
     assert values(read_table(spark, table.path), "n") == [1, 1, 2, 2, 3, 3]
 
 
+def test_a_table_goes_on_from_a_known_version_without_listing_and_keeps_notes(spark, table, rows, monkeypatch):
+    known = table.version
+    table.append(rows, Load("second", notes={"seen": 7}))
+    table.record(Load("second", notes={"seen": 8}))
+    table.append(rows, Load("third"))
+    monkeypatch.setattr(Folder, "last_match", None)
+    reopened = Table(spark, table.path, known)
+    assert (reopened.version, reopened.notes) == (known + 2, {"seen": 7})
+    assert reopened.days_between("2024-01-02") == ["2024-01-02"]
+
+
 def test_rows_must_fit_the_schema(table, rows):
     with pytest.raises(ValueError, match="bigint"):
         table.append(rows.withColumn("n", F.col("n").cast("long")))
