@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loamflow.functions.agronomy import KNOWN_UNITS, canonical_unit, has_unit
 from loamflow.functions.columns import named, with_computed
 from loamflow.functions.parsing import valid_date
+from loamflow.operators.enrichment import with_row_id
 from loamflow.operators.joins import join_skewed
 from loamflow.operators.lookups import PAGE_SIZE, newest_first
 from loamflow.operators.ranking import top_rows
@@ -103,17 +104,23 @@ def request_outcomes(requests: DataFrame, rows: DataFrame, n: int = PAGE_SIZE) -
 
 
 def answer_requests(requests: DataFrame, table: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
-    """The first ``n`` rows of the sensor table for each valid call, as the single lookups give them."""
+    """The first ``n`` rows of the sensor table for each valid call, as the single lookups give them.
+
+    Rows are ranked by their keys alone, and only the winners are then fetched whole. So ``table`` must
+    be a scan of the stored table, as ``read_table`` gives it.
+    """
     matched = _with_matching_days(check_requests(requests).where(F.col("status") == OK), table)
     starts = "transform(days, d -> named_struct('day', d.day, 'offset', d.n_newer - days[0].n_newer))"
     wanted = materialize(matched.selectExpr("request_id", "scope", f"inline(filter({starts}, d -> d.offset < {n:d}))"))
 
     page = ["scope", "day"]
-    candidates = join_skewed(_in_scopes(table), wanted.select(*page).distinct(), page, "left_semi")
-    daily_pages = top_rows(candidates, page, newest_first(), n, "rank_in_day")
-    return (
+    rows = with_row_id(table)
+    keys = _in_scopes(rows).select(*page, "date", "local_time", "id", "message_id", "row_id")
+    candidates = join_skewed(keys, wanted.select(*page).distinct(), page, "left_semi")
+    daily_pages = top_rows(candidates, page, [*newest_first(), "row_id"], n, "rank_in_day")
+    answers = (
         join_skewed(wanted, daily_pages, page, "inner")
-        .withColumn("row_rank", F.expr("int(offset + rank_in_day)"))
+        .selectExpr("request_id", "int(offset + rank_in_day) AS row_rank", "row_id")
         .where(F.col("row_rank") <= n)
-        .select("request_id", "row_rank", *table.columns)
     )
+    return materialize(answers).join(rows, "row_id").select("request_id", "row_rank", *table.columns)
