@@ -1,5 +1,7 @@
 """Keeping the dashboard's daily summary current, load by load."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,49 +14,79 @@ from loamflow.sources.scratch import staged
 from loamflow.sources.table import Load, Table
 
 SUMMARY_KEY = ("site_id", "date", "unit")
+_PART = ("load", "n_readings", "value_min", "value_max", "value_sum")
+
+
+class Extent(NamedTuple):
+    """Which readings of an arrival day a load has: how many, from which message to which."""
+
+    n_readings: int
+    first_id: int
+    last_id: int
+
+    def covers(self, other: "Extent") -> bool:
+        """Whether ``other`` can be a part of this."""
+        return self.n_readings >= other.n_readings and self.first_id <= other.first_id <= other.last_id <= self.last_id
 
 
 def summarize_loads(messages: DataFrame) -> DataFrame:
-    """A summary row for each load on its own. A load is one UTC day of arrival."""
+    """The part that each ``load`` has in each summary row. A load is one UTC day of arrival."""
     readings = usable(message_readings(messages), ("site_id", "unit"), "value", "date")
     figures = named(
         n_readings=F.count("*"),
         value_min=F.min("value"),
         value_max=F.max("value"),
         value_sum=F.sum("value"),
-        n_loads=F.lit(1),
+        first_id=F.min("message_id"),
+        last_id=F.max("message_id"),
     )
-    keys = named(unit=canonical_unit(), last_load=utc_date("received_at"))
+    keys = named(unit=canonical_unit(), load=utc_date("received_at"))
     return readings.groupBy("site_id", "date", *keys).agg(*figures)
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine summary rows of different loads that describe the same site, day and unit."""
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Summary rows from the parts of their loads, which they keep so that a load can be replaced."""
     figures = named(
-        last_load=F.max("last_load"),
         n_readings=F.sum("n_readings"),
         value_min=F.min("value_min"),
         value_max=F.max("value_max"),
         value_sum=F.sum("value_sum"),
-        n_loads=F.sum("n_loads").cast("int"),
+        n_loads=F.count("*").cast("int"),
+        last_load=F.max("load"),
+        parts=F.collect_list(F.struct(*_PART)),
     )
-    return summaries.groupBy(*SUMMARY_KEY).agg(*figures)
+    return parts.groupBy(*SUMMARY_KEY).agg(*figures)
+
+
+def _is_new(summary: Table, arrival_day: str, given: Extent) -> bool:
+    if arrival_day not in summary.notes:
+        return True
+    stored = Extent(*summary.notes[arrival_day])
+    if stored.covers(given):
+        return False
+    if not given.covers(stored) or given.n_readings == stored.n_readings:
+        raise ValueError(f"The summary has other messages of {arrival_day}; pass all that arrived on that day so far")
+    return True
 
 
 def refresh_daily_summary(messages: DataFrame, table: str) -> DataFrame:
-    """Merge each load in ``messages`` that ``table`` does not have yet, in order, and return the summary.
+    """Merge each load in ``messages`` that is new to ``table`` or has grown, in order, and return the summary.
 
-    A load rewrites only the days it has readings of, and is recorded in the same step. It is never
-    merged again, so pass whole days of arrival.
+    A load rewrites only the days it has readings of, and is recorded in the same step. ``messages``
+    may leave out arrival days and may end in the middle of one: that load is replaced when it comes
+    again with more messages.
     """
-    with staged(summarize_loads(messages).sortWithinPartitions("last_load")) as parts:
-        summary = Table(messages.sparkSession, table).create(parts.schema, day_column="date")
+    with staged(summarize_loads(messages).sortWithinPartitions("load")) as parts:
+        summary = Table(messages.sparkSession, table).create(merge_parts(parts).schema, day_column="date")
         # One row per load, listing its days; the calendar bounds both.
-        loads = parts.groupBy(F.col("last_load").cast("string")).agg(F.collect_set(F.col("date").cast("string")))
-        for arrival_day, days in sorted(loads.collect()):
-            load = Load(f"arrivals of {arrival_day}")
-            if not summary.has_load(load):
-                new = parts.where(F.col("last_load") == F.lit(arrival_day).cast("date"))
-                summary.replace(merge_summaries(summary.read(days).unionByName(new)), load, days=days)
+        loads = parts.groupBy(F.col("load").cast("string")).agg(
+            F.collect_set(F.col("date").cast("string")), F.sum("n_readings"), F.min("first_id"), F.max("last_id")
+        )
+        for arrival_day, days, *extent in sorted(loads.collect()):
+            if _is_new(summary, arrival_day, Extent(*extent)):
+                is_this_load = F.col("load") == F.lit(arrival_day).cast("date")
+                others = summary.read(days).select(*SUMMARY_KEY, F.inline("parts")).where(~is_this_load)
+                merged = merge_parts(others.union(parts.where(is_this_load).select(others.columns)))
+                summary.replace(merged, Load(f"arrivals of {arrival_day}", extent[0], {arrival_day: extent}), days=days)
     mean = "value_sum / n_readings AS value_mean"
     return summary.read().selectExpr(*SUMMARY_KEY, "n_readings", "value_min", "value_max", mean, "n_loads", "last_load")
