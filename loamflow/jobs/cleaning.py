@@ -1,10 +1,11 @@
 """Jobs that sort raw input into good and bad tables without losing a row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loamflow.operators import quality
-from loamflow.operators.messages import typed_columns
-from loamflow.schemas import MESSAGE_WITHOUT_WEATHER, READING_FIELDS, READINGS
+from loamflow.operators import quality, verdicts
+from loamflow.operators.messages import message_readings, typed_columns
+from loamflow.schemas import READING_FIELDS, READINGS
 from loamflow.sources.inputs import require_columns, scan_readings, spread
 from loamflow.sources.scratch import staged
 from loamflow.sources.table import write_table
@@ -13,20 +14,37 @@ from loamflow.sources.table import write_table
 def validate_archive(spark: SparkSession, source: str, clean: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Write the accepted readings, typed, to ``clean`` and the others, with reasons, to ``quarantine``."""
     require_columns(spark, source, READINGS)
-    checked = quality.validate_readings(spread(scan_readings(spark, source), "id"))
-    return (
-        write_table(checked.where("accepted").drop("accepted", "reasons"), clean),
-        write_table(checked.where("NOT accepted").drop("accepted"), quarantine),
-    )
+    with staged(quality.validate_readings(spread(scan_readings(spark, source), "id"))) as checked:
+        return (
+            write_table(checked.where("accepted").drop("accepted", "reasons"), clean),
+            write_table(checked.where("NOT accepted").drop("accepted"), quarantine),
+        )
 
 
 def screen_feed(messages: DataFrame, accepted: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
-    """Write usable messages, flattened, to ``accepted`` and the others, raw, to ``quarantine``."""
-    good = quality.screen_messages(messages).where("reason IS NULL").drop("reason", "payload")
-    bad = quality.screen_messages(messages, MESSAGE_WITHOUT_WEATHER).where("reason IS NOT NULL")
+    """Write usable messages, flattened, to ``accepted`` and the others, raw, to ``quarantine``.
+
+    Each message is judged once, so it lands in exactly one of the two.
+    """
+    judged = quality.screen_messages(messages).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+    with staged(typed_columns(judged)) as screened:
+        rejected = screened.where("reason IS NOT NULL").select("message_id", "received_at", "reason", "payload")
+        return (
+            write_table(screened.where("reason IS NULL").drop("reason", "payload"), accepted),
+            write_table(rejected, quarantine),
+        )
+
+
+def build_trusted(
+    archive: DataFrame, messages: DataFrame, trusted: str, quarantine: str
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the feed into the archive, and write each reading to ``trusted`` or with its verdict to ``quarantine``."""
+    with staged(quality.latest_versions(message_readings(messages))) as latest:
+        kept = spread(archive, "id").join(latest, "id", "left_anti")
+        judged = verdicts.with_verdicts(kept.unionByName(latest, allowMissingColumns=True))
     return (
-        write_table(typed_columns(good), accepted),
-        write_table(bad.select("message_id", "received_at", "reason", "payload"), quarantine),
+        write_table(judged.where(F.col("verdict") == verdicts.TRUSTED).drop("verdict"), trusted),
+        write_table(judged.where(F.col("verdict") != verdicts.TRUSTED), quarantine),
     )
 
 

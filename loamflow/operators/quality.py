@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loamflow.functions import clock
 from loamflow.functions.agronomy import KNOWN_UNITS, MOISTURE_UNIT, PLAUSIBLE_MOISTURE, has_unit
@@ -39,7 +38,7 @@ def validate_readings(readings: DataFrame) -> DataFrame:
     return checked.selectExpr("* EXCEPT (reasons)", "reasons = '' AS accepted", "nullif(reasons, '') AS reasons")
 
 
-def screen_messages(messages: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
+def screen_messages(messages: DataFrame) -> DataFrame:
     """Parse messages and add the first ``reason`` why one gives no usable reading, if there is any."""
     reading = "_message.sensor_data"
     day = local_day(f"{reading}.local_time")
@@ -53,7 +52,7 @@ def screen_messages(messages: DataFrame, schema: StructType = MESSAGE) -> DataFr
         .when(~day.eqNullSafe(valid_date(f"{reading}.date")), "bad_date")
         .when(numeric_value(f"{reading}.soil_value").isNull(), "bad_value")
     )
-    screened = with_computed(with_document(messages, "_message", "payload", schema), reason=reason)
+    screened = with_computed(with_document(messages, "_message", "payload", MESSAGE), reason=reason)
     return screened.select(*messages.columns, "reason", "_message.*")
 
 
@@ -110,20 +109,25 @@ def reconcile(archive: DataFrame, feed_readings: DataFrame) -> DataFrame:
     return records.groupBy("site_id", "date").agg(*counts)
 
 
-def reading_outliers(readings: DataFrame, max_score: float = 10, min_values: int = 20) -> DataFrame:
-    """The readings that lie more than ``max_score`` median absolute deviations from their sensor's median."""
-    values = usable(readings, SENSOR, "value", "date")
+def with_outlier_scores(values: DataFrame, max_score: float = 10, min_values: int = 20) -> DataFrame:
+    """Add each ``value``'s ``score`` in median absolute deviations of its sensor, and whether it ``is_outlier``.
+
+    A sensor with fewer than ``min_values`` values, or without any deviation, has no scores.
+    """
     medians = group_medians(values, SENSOR).where(F.col("n_values") >= min_values)
     centered = join_skewed(values, materialize(medians.selectExpr(*SENSOR, "median AS sensor_median")), SENSOR, "inner")
 
     distance = F.abs(F.col("value") - F.col("sensor_median"))
     spreads = group_medians(centered.withColumn("value", distance), [*SENSOR, "sensor_median"]).where("median > 0")
-    return (
-        join_skewed(values, materialize(spreads.withColumnRenamed("median", "sensor_mad")), SENSOR, "inner")
-        .select(*READING_LABELS, "value", "sensor_median", "sensor_mad")
-        .withColumn("score", distance / F.col("sensor_mad"))
-        .where(F.col("score") > max_score + SCORE_MARGIN)
-    )
+    spreads = materialize(spreads.selectExpr(*SENSOR, "sensor_median", "median AS sensor_mad"))
+    scored = join_skewed(values, spreads, SENSOR).withColumn("score", distance / F.col("sensor_mad"))
+    return scored.withColumn("is_outlier", F.col("score") > max_score + SCORE_MARGIN)
+
+
+def reading_outliers(readings: DataFrame, max_score: float = 10, min_values: int = 20) -> DataFrame:
+    """The readings that lie more than ``max_score`` median absolute deviations from their sensor's median."""
+    scored = with_outlier_scores(usable(readings, SENSOR, "value", "date"), max_score, min_values)
+    return scored.where("is_outlier").select(*READING_LABELS, "value", "sensor_median", "sensor_mad", "score")
 
 
 def message_delay_report(feed_readings: DataFrame, late_after_seconds: float = 3_600) -> DataFrame:

@@ -73,9 +73,14 @@ def dry_spells(readings: DataFrame, dry_below: float = DRY_BELOW) -> DataFrame:
 
 def stuck_sensors(readings: DataFrame, min_points: int = 6, min_hours: float = 72) -> DataFrame:
     """Each long run in which a sensor of any kind reported one and the same number."""
+    return stuck_runs(usable(readings, SENSOR, "value", "reading_at"), min_points, min_hours)
+
+
+def stuck_runs(values: DataFrame, min_points: int = 6, min_hours: float = 72) -> DataFrame:
+    """Like :func:`stuck_sensors`, for readings that all have a ``value`` and a ``reading_at`` already."""
     lasts_long = clock.micros_between("started_at", "ended_at") >= round(min_hours * clock.HOUR)
     return IN_TIME.runs(
-        _steps(usable(readings, SENSOR, "value", "reading_at")),
+        _steps(values),
         starts=F.expr("value IS DISTINCT FROM previous_value"),
         keep=(F.col("n_points") >= min_points) & lasts_long,
         started_at=(F.min, F.col("reading_at")),

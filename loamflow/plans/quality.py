@@ -1,10 +1,11 @@
 """What is wrong with the data, the sensors and the delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loamflow.jobs import cleaning
 from loamflow.models.drift import sensor_drift
-from loamflow.operators import quality, sensor_series, sessions, weather
+from loamflow.operators import field_profile, quality, sensor_series, sessions, verdicts, weather
 from loamflow.plans.dataset import READINGS, Dataset
 from loamflow.sources.scratch import scratch_path
 
@@ -24,6 +25,18 @@ def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined
 
 
+def build_trusted_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge archive and feed, and sort every reading into a trusted table or a quarantine by its verdict."""
+    data, tables = Dataset(spark, folder), (scratch_path(spark, "trusted"), scratch_path(spark, "quarantine"))
+    trusted, quarantined = cleaning.build_trusted(data.readings(), data.messages(), *tables)
+    return trusted.withColumn("verdict", F.lit(verdicts.TRUSTED)).unionByName(quarantined)
+
+
+def profile_message_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields arrive in the feed, in which types, and which of them the load drops."""
+    return field_profile.profile_fields(Dataset(spark, folder).messages())
+
+
 def deduplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct archived reading once, with its copies and the versions of its id counted."""
     tables = scratch_path(spark, "distinct"), scratch_path(spark, "conflicts")

@@ -40,6 +40,32 @@ def test_every_message_is_either_accepted_or_quarantined(spark, awkward_folder,
     assert accepted.where("date IS NULL OR id IS NULL").isEmpty()
 
 
+def test_doubly_flawed_and_forged_payloads_land_in_the_right_table(spark, tmp_path):
+    # Both payloads are made up: a valid reading with flaws elsewhere, and one with text after its end.
+    whole = message(0, reading())["payload"]
+    flawed = whole.replace("null}", '{"latitude": "x"}, "fw": 1, "fw": 2}')
+    log = log_of(spark, message(1, flawed), message(2, whole + ',{"_end_of_frame":true}]} junk'))
+    accepted, rejected = cleaning.screen_feed(log, str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert values(accepted, "message_id", "soil_value", "latitude") == [(1, "20", None)]
+    assert values(rejected, "message_id", "reason") == [(2, "unreadable")]
+
+
+def test_every_reading_gets_the_first_verdict_that_applies(spark, tmp_path):
+    moisture = [20 + n % 3 for n in range(20)] + [25] * 6 + [99]
+    archive = [reading(value, at(days=n), id=str(n)) for n, value in enumerate(moisture)]
+    archive += [archive[1], reading(5, at(days=2), id="lower"), reading(id="nameless", probe_measure=None)]
+    log = log_of(spark, message(1, reading(19, id="live")), message(2, reading("ERR", at(days=3), id="3")))
+    for _ in range(2):
+        trusted, others = cleaning.build_trusted(frame(spark, archive), log, str(tmp_path / "a"), str(tmp_path / "b"))
+        assert values(trusted, "id") == sorted(["live", "1", "2", *map(str, range(4, 20))])
+        assert values(others, "verdict", "id") == [
+            *(("duplicate", name) for name in ("0", "1", "lower")),
+            *(("invalid", name) for name in ("3", "nameless")),
+            ("outlier", "26"),
+            *(("stuck", str(n)) for n in range(20, 26)),
+        ]
+
+
 def test_deduplication_lists_conflicts_and_finds_nothing_in_its_own_output(spark, tmp_path):
     rows = [reading(1), reading(1), reading(2), reading(1, id="2"), reading(id=None), reading(3, id=None)]
     distinct, conflicts = cleaning.deduplicate(frame(spark, rows), str(tmp_path / "a"), str(tmp_path / "b"))
@@ -105,6 +131,15 @@ def test_a_repaired_table_equals_one_loaded_at_once(spark, awkward_folder, tmp_p
     assert corrections.repair_batch_boundaries(spark, str(tmp_path)).isEmpty()
 
 
+def test_copies_without_message_ids_are_repaired_only_once(spark, tmp_path):
+    lines = log_of(spark, *[message(1, reading(30))] * 2).select("payload")
+    for _ in range(3):
+        ingest.load_messages(lines, str(tmp_path))
+    assert corrections.repair_batch_boundaries(spark, str(tmp_path)).count() == 2
+    assert values(read_table(spark, str(tmp_path)), "soil_moisture_depletion_rate") == [0] * 5 + [30]
+    assert corrections.repair_batch_boundaries(spark, str(tmp_path)).isEmpty()
+
+
 def test_compaction_leaves_one_file_per_small_day_and_the_same_rows(spark, awkward_folder):
     report = upkeep.compact_sensor_table(spark, awkward_folder)
     expected = f"""
@@ -153,3 +188,14 @@ def test_the_summary_resumes_and_takes_each_load_once(spark, tmp_path):
             (day(0), 2, 15, 2, day(3)),
         ]
     assert Table(spark, str(tmp_path)).read(["2023-12-31"]).inputFiles() == untouched
+
+
+def test_half_a_day_and_then_the_whole_day_equal_one_run(spark, tmp_path):
+    morning, noon, evening = (message(n, reading(10 * n), received_at=at(6 * n)) for n in (1, 2, 3))
+    figures = ("n_readings", "value_mean", "value_max", "n_loads")
+    summaries.refresh_daily_summary(log_of(spark, morning), str(tmp_path))
+    with pytest.raises(ValueError, match="pass all that arrived"):
+        summaries.refresh_daily_summary(log_of(spark, noon, evening), str(tmp_path))
+    for so_far in ([morning, evening], [morning, noon, evening], [morning]):
+        summary = summaries.refresh_daily_summary(log_of(spark, *so_far), str(tmp_path))
+    assert values(summary, *figures) == [(3, 20, 30, 1)]
