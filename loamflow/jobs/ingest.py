@@ -4,50 +4,85 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loamflow.functions.clock import utc_date
-from loamflow.operators.enrichment import assign_count_batches, enrich, enrich_batches, with_row_id
+from loamflow.operators.enrichment import assign_count_batches, enrich_batches, enrich_by_day, with_row_id
 from loamflow.operators.messages import decode_messages, produce_messages
-from loamflow.operators.readings import with_value
+from loamflow.operators.readings import usable, with_value
 from loamflow.operators.weather import load_weather
+from loamflow.schemas import WEATHER_RESPONSES
 from loamflow.sources.feed import publish_messages, scan_messages
 from loamflow.sources.files import Folder
 from loamflow.sources.inputs import scan_readings, scan_weather_responses, spread
-from loamflow.sources.layout import deal_out_by_day
-from loamflow.sources.scratch import staged
-from loamflow.sources.sensor_table import append_table, as_sensor_rows, open_sensor_table
-from loamflow.sources.table import Load, read_table, write_table
+from loamflow.sources.layout import deal_out_by_day, rows_per_task
+from loamflow.sources.scratch import small_frame, staged
+from loamflow.sources.sensor_table import append_table, open_sensor_table
+from loamflow.sources.table import Day, Load, Table, read_table, write_table
 from loamflow.sources.weather_service import WeatherSource
 
 
+class LiveWeather(NamedTuple):
+    """A weather service, and the table that keeps its raw answers."""
+
+    service: WeatherSource
+    answers: str
+
+
 def build_weather_table(spark: SparkSession, readings: str, source: WeatherSource, table: str) -> DataFrame:
     """Ask ``source`` about each day on which a reading was taken, and write the weather table."""
     return write_table(load_weather(scan_readings(spark, readings), source), table)
 
 
-def produce(spark: SparkSession, source: str, weather: str, target: str) -> None:
+def responses_for(readings: DataFrame, weather: str | LiveWeather) -> DataFrame:
+    """The weather responses to publish ``readings`` with: those recorded at a path, or live ones.
+
+    The service is asked about a day only when it first turns up. Whatever it answers is stored, even
+    a refusal or nothing at all; ``backfill_weather`` makes up for those later.
+    """
+    spark = readings.sparkSession
+    if isinstance(weather, str):
+        return scan_weather_responses(spark, weather)
+    answers = Table(spark, weather.answers).create(WEATHER_RESPONSES)
+    days = usable(readings, (), "date").selectExpr("date AS request_date").distinct()
+    # The calendar bounds what is collected.
+    if new := days.join(answers.read(), "request_date", "left_anti").selectExpr("string(request_date)").collect():
+        asked = small_frame(spark, new, "request_date date")
+        answered = asked.join(weather.service(asked), "request_date", "left")
+        answers.append(answered.withColumn("fetched_at", F.current_timestamp()).select(WEATHER_RESPONSES.names))
+    return answers.read()
+
+
+def produce(spark: SparkSession, source: str, weather: str | LiveWeather, target: str) -> None:
     """Publish a message to ``target`` for each reading in ``source``, with its day's ``weather``."""
-    readings = spread(scan_readings(spark, source), "id")
-    publish_messages(produce_messages(readings, scan_weather_responses(spark, weather)), target)
+    readings = scan_readings(spark, source)
+    publish_messages(produce_messages(spread(readings, "id"), responses_for(readings, weather)), target)
+
+
+def _tasks_per_day(rows: DataFrame, day: Column) -> dict[Day, int]:
+    sizes, task_rows = rows.groupBy(day.cast("string")).count().collect(), rows_per_task(rows.sparkSession)
+    return {one_day: math.ceil(n_rows / task_rows) for one_day, n_rows in sizes}
 
 
 @contextmanager
 def enriched(messages: DataFrame) -> Iterator[DataFrame]:
-    """The enriched rows of ``messages``, for use within the block.
+    """The enriched rows of ``messages``, partitioned for the sensor table, for use within the block.
 
     Parsing JSON is the costly part, so the decoded rows are staged in columns and parsed only once.
     """
     with staged(with_value(decode_messages(messages))) as decoded:
-        yield enrich(decoded if "message_id" in decoded.columns else with_row_id(decoded))
+        n_files = _tasks_per_day(decoded, F.col("date"))
+        yield enrich_by_day(decoded if "message_id" in decoded.columns else with_row_id(decoded), n_files)
 
 
 def load_messages(messages: DataFrame, table: str, load: Load | None = None) -> DataFrame:
     """Enrich ``messages`` as one batch, append them to the sensor table, and return the table."""
     if not open_sensor_table(messages.sparkSession, table).has_load(load):
         with enriched(messages) as rows:
-            append_table(rows, table, load)
+            append_table(rows, table, load, rebalance=False)
     return read_table(messages.sparkSession, table)
 
 
@@ -63,20 +98,20 @@ def load_in_count_batches(
     return read_table(messages.sparkSession, table)
 
 
-def load_by_arrival_day(messages: DataFrame, table: str, rows_per_task: int = 2_000_000) -> None:
+def load_by_arrival_day(messages: DataFrame, table: str) -> None:
     """Load a message log as one batch, but with each UTC day's arrivals in files of their own.
 
     That is the layout of a table loaded once a day, made in a single job.
     """
     day = utc_date("received_at")
-    sizes = messages.groupBy(day.cast("string")).count().collect()
-    n_tasks = {arrival_day: math.ceil(n_rows / rows_per_task) for arrival_day, n_rows in sizes}
     with enriched(messages) as rows:
-        by_day = as_sensor_rows(deal_out_by_day(rows, day, n_tasks))
-        open_sensor_table(messages.sparkSession, table).append(by_day, rebalance=False)
+        by_day = deal_out_by_day(rows, day, _tasks_per_day(messages, day))
+        append_table(by_day, table, rebalance=False)
 
 
-def produce_and_load(spark: SparkSession, source: str, weather: str, messages: str, table: str) -> DataFrame:
+def produce_and_load(
+    spark: SparkSession, source: str, weather: str | LiveWeather, messages: str, table: str
+) -> DataFrame:
     """Run producer and load, and return the sensor table. It is safe to run again after a stop.
 
     ``messages`` names this run. Each attempt to publish gets a folder of its own there; the first

@@ -79,10 +79,10 @@ def message_readings(messages: DataFrame) -> DataFrame:
 
 
 def describe_messages(messages: DataFrame) -> DataFrame:
-    """Each payload beside what a consumer reads from it, and whether it ``has_weather``."""
+    """Each message beside what a consumer reads from it, and whether it ``has_weather``."""
     parsed = parse_messages(messages).withColumn("has_weather", F.isnotnull("weather_data"))
     flat = first_daily_value(parse_daily_arrays(flatten_messages(parsed)))
-    return flat.select("payload", *SENSOR_DATA.names, "has_weather", *DAILY_VALUES)
+    return flat.select(*messages.columns, *SENSOR_DATA.names, "has_weather", *DAILY_VALUES)
 
 
 def count_envelopes(messages: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A feed comes in one of two formats. ``parquet`` is a consumer's log, with a ``message_id`` and a
 ``received_at`` beside each ``payload``. ``lines`` is what the producer publishes: one payload per
-line of UTF-8 text. The operators accept any other source that has these columns.
+line of UTF-8 text. Streams put each batch into a subfolder. The operators accept any other source
+that has these columns.
 """
 
 from typing import Literal
@@ -21,6 +22,7 @@ LINE_FILES = {"compression": "lz4", "maxRecordsPerFile": "500000"}
 
 
 def _payloads(reader: DataFrameReader | DataStreamReader, source: str, feed_format: FeedFormat) -> DataFrame:
+    reader = reader.option("recursiveFileLookup", True)
     if feed_format == "parquet":
         return reader.schema(MESSAGE_LOG).parquet(source)
     if feed_format == "lines":

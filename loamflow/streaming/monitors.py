@@ -17,9 +17,9 @@ from loamflow.operators.readings import moisture, plausible_moisture
 from loamflow.operators.sessions import MAX_SILENT_HOURS, merge_sessions, reporting_spans
 from loamflow.operators.slices import SlicedWindow
 from loamflow.schemas import PROBE, SENSOR, SITE
-from loamflow.sources.scratch import staged
+from loamflow.sources.scratch import materialize, scratch_folder, staged
 from loamflow.sources.table import Load, Table, read_table
-from loamflow.streaming.runner import apply_batches, upsert_updates
+from loamflow.streaming.runner import apply_batches, in_id_order, table_opener, upsert_updates
 
 
 def run_sensor_status(messages: DataFrame, table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -48,7 +48,7 @@ def run_forecast_errors(
         .join(expected, keys)
         .selectExpr(*keys, "horizon", "forecast", "n_readings", "actual", "actual - forecast AS error")
     )
-    return upsert_updates(errors, keys, table, checkpoint, interval)
+    return upsert_updates(errors, keys, table, checkpoint, interval, day="date")
 
 
 def _merge_windows(windows: DataFrame) -> DataFrame:
@@ -107,14 +107,32 @@ def run_probe_sessions(
     interval: str | None = None,
     max_silent_hours: float = MAX_SILENT_HOURS,
 ) -> StreamingQuery:
-    """Keep each probe's sessions in ``table``. A late backlog may open, extend or unite them."""
+    """Keep each probe's sessions in ``table``. A late backlog may open, extend or unite them.
+
+    Sessions are filed by their UTC ``end_date``. A batch merges only those within reach of its own
+    messages, and rewrites only the days that these end on, before and after.
+    """
+    reach = F.expr(f"INTERVAL {round(max_silent_hours * clock.HOUR)} MICROSECONDS")
+
+    def filed(sessions: DataFrame) -> DataFrame:
+        return sessions.withColumn("end_date", clock.utc_date("ended_at"))
 
     def merge(batch: DataFrame, target: Table, load: Load) -> None:
-        spans = target.read().unionByName(reporting_spans(batch, max_silent_hours))
-        target.replace(merge_sessions(spans, max_silent_hours), load)
+        with scratch_folder(batch.sparkSession) as folder:
+            new = materialize(reporting_spans(batch, max_silent_hours), folder)
+            bounds = new.groupBy(*PROBE).agg(*named(since=F.min("started_at") - reach, until=F.max("ended_at") + reach))
+            earliest = bounds.agg(clock.utc_date(F.min("since")).cast("string")).first()[0]
+            if earliest is None:
+                return
+            near = target.read(target.days_between(earliest)).join(bounds, list(PROBE))
+            touched = materialize(near.where("ended_at >= since AND started_at <= until").select(new.columns), folder)
+            merged = materialize(merge_sessions(touched.union(new), max_silent_hours), folder)
+            days = target.days_of(filed(touched.union(merged)))
+            kept = target.read(days).join(touched, [*PROBE, "started_at"], "left_anti")
+            target.replace(kept.unionByName(filed(merged)), load, days=days)
 
     readings = message_readings(messages).select(*PROBE, "local_time")
-    Table(messages.sparkSession, table).create(reporting_spans(readings).schema)
+    Table(messages.sparkSession, table).create(filed(reporting_spans(readings)).schema, day_column="end_date")
     return apply_batches(readings, merge, table, checkpoint, interval)
 
 
@@ -148,14 +166,16 @@ def run_continuous_depletion(
 ) -> StreamingQuery:
     """Append each moisture message to ``table`` with its sensor's depletion, marking late and repeated ones.
 
-    Batches must come in the order of their message ids. The table ``last_readings`` carries each
-    sensor's newest reading from one batch to the next.
+    The table ``last_readings`` carries each sensor's newest reading from one batch to the next. A batch
+    out of message order stops the job and changes nothing.
     """
+    open_table = table_opener(table)
 
     def append(batch: DataFrame, state: Table, load: Load) -> None:
         with staged(batch) as new:
+            load = in_id_order(new, state, load)
             arrivals = _with_remembered(new, state.read())
-            Table(batch.sparkSession, table).append(_depletion(arrivals), load)
+            open_table(batch.sparkSession).append(_depletion(arrivals), load)
             newest = arrivals.groupBy(*SENSOR).agg(F.max("recency").alias("newest"))
             state.replace(newest.select(*SENSOR, "newest.*").drop("earliness"), load)
 

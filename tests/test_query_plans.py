@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamflow import schemas
+from loamflow.jobs import corrections, ingest
+from loamflow.operators.enrichment import assign_count_batches, enrich_batches
 from loamflow.operators.joins import join_skewed
-from loamflow.operators.messages import produce_messages
+from loamflow.operators.messages import decode_messages, produce_messages
+from loamflow.operators.requests import answer_requests
 from loamflow.plans import catalog
 from loamflow.plans.dataset import Dataset
 from loamflow.sources.table import read_table
@@ -26,17 +29,39 @@ def final_plan(capsys):
 
 
 @pytest.fixture
-def settings(spark):
-    original = {}
+def wide_shuffles(capsys, settings):
+    """Counts the shuffles in a plan that carry a column, as they are when no table is small enough to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "200"})
 
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            original[key] = spark.conf.get(key)
-            spark.conf.set(key, value)
+    def count(rows, *columns: str) -> int:
+        rows.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        return sum(any(f"{name}#" in line for name in columns) for line in shuffled)
 
-    yield change
-    for key, value in original.items():
-        spark.conf.set(key, value)
+    return count
+
+
+def test_the_load_shuffles_whole_rows_once_for_both_windows_and_files(spark, small_folder, wide_shuffles, tmp_path):
+    messages = Dataset(spark, small_folder).messages()
+    with ingest.enriched(messages) as rows:
+        assert wide_shuffles(rows, "site_name") == 1
+    dated = ingest.load_messages(messages, str(tmp_path)).where("startswith(local_time, string(date))")
+    files = dated.select("date", F.input_file_name()).distinct()
+    assert files.count() == dated.select("date").distinct().count()
+
+
+def test_count_batches_are_numbered_and_enriched_in_one_shuffle(spark, small_folder, wide_shuffles):
+    batches = assign_count_batches(spark.read.parquet(f"{small_folder}/sensor_messages.parquet"))
+    assert wide_shuffles(enrich_batches(decode_messages(batches)), "payload", "site_name") == 1
+
+
+def test_repairs_and_answers_are_worked_out_on_narrow_rows(spark, small_folder, wide_shuffles, tmp_path):
+    data = Dataset(spark, small_folder)
+    table = ingest.load_messages(data.messages(), str(tmp_path))
+    assert wide_shuffles(corrections.boundary_corrections(table), "latitude") == 0
+    assert wide_shuffles(answer_requests(data.requests(), table), "latitude") == 1
+    staged = corrections.repair_batch_boundaries(spark, str(tmp_path)).inputFiles()
+    assert spark.read.parquet(*staged).isEmpty()
 
 
 def test_the_producer_broadcasts_the_weather_and_shuffles_nothing(spark, small_folder, final_plan):
@@ -54,7 +79,8 @@ def test_filters_and_columns_reach_the_scan(spark, small_folder, final_plan, set
 
 def test_filters_on_parsed_fields_do_not_parse_again(spark, small_folder, final_plan):
     readings = Dataset(spark, small_folder).feed_readings().where("unit = '%VWC' AND site_id IS NOT NULL")
-    assert final_plan(readings).count("from_json(") == 1
+    syntax_check, parse = final_plan(readings).split("from_json(")[1:]
+    assert "payload#" in parse.splitlines()[0] and re.match(r"StructField\(nothing.*?_frame#\d+\.fault", syntax_check)
 
 
 @pytest.mark.parametrize("name", ["sensor_depletion_rate", "dry_spells", "stuck_sensors", "message_delay_report"])

@@ -1,18 +1,45 @@
 """Streams resume after a stop, and neither the cut of their batches nor a repeated batch matters."""
 
+import json
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loamflow import schemas
+from loamflow.jobs.ingest import LiveWeather
 from loamflow.operators.enrichment import enrich_batches
 from loamflow.operators.messages import decode_messages
 from loamflow.plans import catalog, live, sql
 from loamflow.plans.dataset import Dataset
-from loamflow.sources.feed import read_messages
-from loamflow.sources.table import read_table
-from loamflow.streaming import alerts, ingest, monitors
-from tests.support import assert_same_rows, at, day, frame, message, reading, response, run_sql, values
+from loamflow.sources.feed import read_messages, scan_messages
+from loamflow.sources.files import Folder
+from loamflow.sources.table import Table, read_table, write_table
+from loamflow.sources.weather_service import live_source
+from loamflow.streaming import alerts, ingest, monitors, system
+from tests.support import (
+    assert_same_rows,
+    at,
+    day,
+    frame,
+    message,
+    reading,
+    response,
+    run_sql,
+    values,
+    weather_document,
+)
+
+
+def before_batch_was_noted(checkpoint: str, batch_id: int) -> str:
+    """A copy of a stream's progress as it was just before that batch was noted as done."""
+    earlier, unnoted = f"{checkpoint}-earlier", [str(batch_id), f".{batch_id}.crc"]
+    shutil.copytree(checkpoint, earlier, ignore=lambda path, _: unnoted if path.endswith("commits") else [])
+    return earlier
+
+
+def land(spark, source: str, *readings: dict) -> None:
+    frame(spark, readings).coalesce(1).write.mode("append").parquet(source)
 
 
 class Feed:
@@ -31,19 +58,20 @@ class Feed:
         stream = read_messages(self.spark, self.source)
         query = self.job(stream, self.table, *self.other_tables, self.checkpoint)
         query.awaitTermination()
-        self.last_batch = query.lastProgress["batchId"]
+        self.progress = query.lastProgress
         return read_table(self.spark, self.table)
 
     def repeat_last_batch(self):
         """Go on from a copy of the progress as it was just before the last batch was noted."""
-        last, earlier = self.last_batch, f"{self.checkpoint}-earlier"
-        unnoted = [str(last), f".{last}.crc"]
-        shutil.copytree(self.checkpoint, earlier, ignore=lambda path, _: unnoted if path.endswith("commits") else [])
-        self.checkpoint = earlier
+        last = self.progress["batchId"]
+        self.checkpoint = before_batch_was_noted(self.checkpoint, last)
         table = self.run()
-        assert self.last_batch == last
+        assert self.progress["batchId"] == last
         return table
 
+    def files_of(self, day: str) -> list[str]:
+        return Table(self.spark, self.table).read([day]).inputFiles()
+
 
 def test_the_continuous_load_enriches_each_batch_alone(spark, awkward_folder, tiny_slices):
     stored = live.stream_load_sensor_table(spark, awkward_folder)
@@ -75,6 +103,86 @@ def test_the_load_reads_what_the_continuous_producer_publishes(spark, tmp_path):
     assert stored == [(0, 0, 8.5), (0, 30, 8.5), (1, 25, None)]
 
 
+def test_a_running_producer_gets_the_weather_of_a_day_that_began_later(spark, tmp_path):
+    source, answers, lines, checkpoint = (str(tmp_path / name) for name in "abcd")
+    body, calls = json.dumps(weather_document(rain=7.0)), tmp_path / "calls"
+
+    def fetch(date):
+        with calls.open("a") as log:
+            log.write(f"{date.day}\n")
+        if date.day == 1:
+            raise TimeoutError
+        return 200, body
+
+    weather = LiveWeather(live_source(fetch, connections=1), answers)
+    land(spark, source, reading(1), reading(2, time="unknown"))
+    running = ingest.run_producer(spark, source, weather, lines, checkpoint, interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        land(spark, source, reading(3), reading(4, at(days=1)))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    land(spark, source, reading(5), reading(6, at(days=1)))
+    ingest.run_producer(spark, source, weather, lines, before_batch_was_noted(checkpoint, 1)).awaitTermination()
+
+    published = values(decode_messages(scan_messages(spark, lines, "lines")), "soil_value", schemas.DAILY_RAIN)
+    assert published == [("1", None), ("2", None), ("3", None), ("4", 7), ("5", None), ("6", 7)]
+    assert calls.read_text().split() == ["1", "2"]
+    assert values(read_table(spark, answers), "request_date", "body") == [(day(0), None), (day(1), body)]
+
+
+def test_the_log_loses_repeats_and_renumbers_nothing_after_a_stop(spark, tmp_path, monkeypatch):
+    lines, log, checkpoint = tmp_path / "lines", str(tmp_path / "log"), str(tmp_path / "progress")
+    lines.mkdir()
+    (lines / "first").write_text("a\n")
+    ingest.run_message_log(spark, str(lines), log, checkpoint).awaitTermination()
+    for name in ("second", "third"):
+        (lines / name).write_text("b\nc\n")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "create_folder", None)
+        ingest.run_message_log(spark, str(lines), log, checkpoint).awaitTermination()
+    ingest.run_message_log(spark, str(lines), log, checkpoint).awaitTermination()
+
+    ids, times, payloads = zip(*(logged := values(scan_messages(spark, log), *schemas.MESSAGE_LOG.names)))
+    assert (ids, payloads[0], sorted(payloads)) == ((1, 2, 3, 4, 5), "a", list("abbcc"))
+    assert list(times) == sorted(times)
+    ingest.run_message_log(spark, str(lines), log, before_batch_was_noted(checkpoint, 1)).awaitTermination()
+    assert values(scan_messages(spark, log), *schemas.MESSAGE_LOG.names) == logged
+
+
+def test_readings_become_notifications_while_all_stages_run(spark, tmp_path):
+    source, weather, checkpoint = (str(tmp_path / name) for name in "abc")
+    locations = system.Locations.below(str(tmp_path))
+    frame(spark, [response(day(0))], schemas.WEATHER_RESPONSES).write.parquet(weather)
+    land(spark, source, reading(5), reading(20))
+    stages = system.run_live_system(spark, source, weather, locations, checkpoint, interval="100 milliseconds")
+    for stage in stages:
+        stage.processAllAvailable()
+        stage.stop()
+    frame(spark, [response(day(1), 14)], schemas.WEATHER_RESPONSES).write.mode("append").parquet(weather)
+    land(spark, source, reading(6, at(days=1)), reading(45, at(days=1)))
+    system.run_live_system(spark, source, weather, locations, checkpoint)
+
+    logged = decode_messages(scan_messages(spark, locations.log))
+    assert values(logged, schemas.DAILY_TEMPERATURE) == [14, 14, 20.5, 20.5]
+    assert values(read_table(spark, locations.alerts), "observed") == [0.45, 5, 6]
+    assert values(read_table(spark, locations.outbox), "moisture") == [5, 45]
+
+
+def test_the_live_system_logs_each_reading_once_and_notifies_of_each_first_alert(spark, awkward_folder):
+    logged = live.stream_readings_to_notifications(spark, awkward_folder).toArrow()
+    expected = f"""
+        SELECT {", ".join(schemas.READING_FIELDS)}, weather IS NOT NULL AS has_weather,
+               CASE WHEN unit = '%VWC' AND value < 12.5 THEN 'irrigate_now'
+                    WHEN unit = '%VWC' AND value > 40 THEN 'water_stress' END AS rule
+        FROM ({sql.statement("envelopes")})"""
+    assert_same_rows(logged.select(logged.column_names[2:-2]), run_sql(awkward_folder, expected))
+    rows = logged.to_pandas().sort_values("message_id")
+    assert rows.message_id.is_unique and rows.received_at.is_monotonic_increasing
+    assert list(rows.message_id[rows.notified]) == sorted(rows.groupby(["site_id", "rule"]).message_id.min())
+
+
 def test_redeliveries_are_dropped_and_corrections_pass(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.run_deduplication, "side")
     no_unit, no_time = reading(unit=None), reading(time=None)
@@ -82,6 +190,7 @@ def test_redeliveries_are_dropped_and_corrections_pass(spark, tmp_path):
     feed.deliver(message(3, no_unit), message(4, no_time), message(5, reading(21)), message(6, "ping"))
     assert values(feed.repeat_last_batch(), "message_id") == [1, 2, 5]
     assert values(read_table(spark, *feed.other_tables), "message_id", "payload") == [(6, "ping")]
+    assert [state["numRowsTotal"] for state in feed.progress["stateOperators"]] == [4]
 
 
 def test_each_distinct_reading_passes_once_with_a_message_that_carried_it(spark, awkward_folder):
@@ -99,6 +208,7 @@ def test_a_new_checkpoint_is_a_new_source_of_loads(spark, tmp_path):
     feed.deliver(message(1, reading(5)))
     feed.source, feed.checkpoint = str(tmp_path / "second source"), str(tmp_path / "second progress")
     assert values(feed.deliver(message(2, reading(45))), "message_id") == [1, 2]
+    assert values(feed.repeat_last_batch(), "message_id") == [1, 2]
 
 
 def test_the_wait_between_notifications_lasts_across_restarts(spark, tmp_path):
@@ -128,6 +238,61 @@ def test_a_late_backlog_unites_sessions(spark, tmp_path):
     assert values(feed.repeat_last_batch(), "started_at", "ended_at", "n_messages") == [(at(0), at(72), 3)]
 
 
+def test_sessions_out_of_reach_keep_their_files(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.run_probe_sessions)
+    feed.deliver(*(message(n, reading(time=at(days=n))) for n in (0, 10, 20)))
+    untouched = feed.files_of("2024-01-01") + feed.files_of("2024-01-21")
+    feed.deliver(message(21, "ping"))
+    sessions = feed.deliver(message(22, reading(time=at(days=11))))
+    assert values(sessions, "end_date", "n_messages") == [(day(0), 1), (day(11), 2), (day(20), 1)]
+    assert len(untouched) == 2 and feed.files_of("2024-01-01") + feed.files_of("2024-01-21") == untouched
+
+
+def test_forecast_errors_count_a_message_once_and_rewrite_only_its_day(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.run_forecast_errors, "forecasts")
+    forecasts = [{"site_id": "s", "horizon": n + 1, "date": day(n), "forecast": 20.0 - n} for n in (0, 1)]
+    write_table(frame(spark, forecasts, "site_id string, horizon int, date date, forecast double"), *feed.other_tables)
+    feed.deliver(*(message(n, reading(21, at(days=n))) for n in range(3)))
+    untouched = feed.files_of("2024-01-01")
+    feed.deliver(message(3, reading(11, at(days=1))), message(4, reading(101, at(days=1))))
+    errors = values(feed.repeat_last_batch(), "horizon", "n_readings", "actual", "error")
+    assert errors == [(1, 1, 21, 1), (2, 2, 16, -3)]
+    assert untouched and feed.files_of("2024-01-01") == untouched
+
+
+def test_sliding_windows_count_a_message_once_in_each_of_its_four(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.run_sliding_moisture)
+    feed.deliver(message(1, reading(30, at(6))))
+    feed.deliver(message(2, reading(10, at(5.9))))
+    assert values(feed.repeat_last_batch(), "window_start", "n_readings", "moisture_mean", "n_irrigate_now") == [
+        (at(-18), 1, 10, 1),
+        *((at(hours), 2, 20, 1) for hours in (-12, -6, 0)),
+        (at(6), 1, 30, 0),
+    ]
+
+
+def test_depletion_crosses_batches_and_survives_a_repeated_one(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitors.run_continuous_depletion, "last")
+    feed.deliver(message(1, reading(30, at(2))))
+    feed.deliver(message(2, reading(9, at(1))), message(3, reading(26, at(4))), message(4, reading(1, at(4))))
+    assert values(feed.repeat_last_batch(), "message_id", "arrival", "depletion") == [
+        (1, "new", None),
+        (2, "late", None),
+        (3, "new", -4),
+        (4, "repeat", None),
+    ]
+
+
+@pytest.mark.parametrize("job", [alerts.run_notifications, monitors.run_continuous_depletion])
+def test_a_batch_out_of_id_order_raises_before_it_changes_a_table(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job, "state")
+    feed.deliver(message(2, reading(5, at(30)), at(30)))
+    versions = [Table(spark, path).version for path in (feed.table, *feed.other_tables)]
+    with pytest.raises(StreamingQueryException, match="Message 1 came after message 2"):
+        feed.deliver(message(1, reading(5)))
+    assert [Table(spark, path).version for path in (feed.table, *feed.other_tables)] == versions
+
+
 @pytest.mark.parametrize("name", ["stream_alert_notifications", "stream_continuous_depletion"])
 def test_order_dependent_streams_give_the_same_however_they_are_cut(spark, awkward_folder, name, monkeypatch):
     monkeypatch.setattr(alerts, "ALERTS_PER_PASS", 10)
