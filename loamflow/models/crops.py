@@ -5,52 +5,72 @@ Irrigation and Drainage Paper 56, and yield follows the water-yield relation of
 of the season is projected from the site's recent weeks.
 """
 
+import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions.agronomy import ADEQUATE_ABOVE, BASE_TEMPERATURE, DRY_BELOW, degree_days
-from loamflow.functions.columns import named
+from loamflow.functions.columns import as_column, named
 from loamflow.operators.daily_series import by_date, fill_calendar
 from loamflow.operators.readings import daily_moisture
 from loamflow.operators.weather import attach_weather
-from loamflow.schemas import SITE
-
-# A crop that would need longer than this at the recent pace does not mature this season.
-MAX_DAYS_AHEAD = 365
-
-
-class Stage(NamedTuple):
-    """A growth stage, from one share of the way to maturity to another, and its crop coefficient."""
-
-    name: str
-    start: float
-    end: float
-    coefficient: float
+from loamflow.schemas import CROP_CONSTANTS, GROWING_STAGES, LATER_STAGES, SITE
+from loamflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Crop:
-    """What is grown. The defaults describe a generic warm-season field crop."""
+    """What is assumed of a crop. The defaults describe a generic warm-season field crop.
 
+    ``gdd_`` is the total of degree days at which a stage begins, and ``kc_`` the stage's water use per
+    mm of ET0. A site's planting replaces these eight constants if it has them all.
+    """
+
+    gdd_development: float = 180.0
+    gdd_mid: float = 480.0
+    gdd_late: float = 960.0
+    gdd_mature: float = 1_200.0
+    kc_initial: float = 0.4
+    kc_development: float = 0.8
+    kc_mid: float = 1.15
+    kc_late: float = 0.7
     base_temperature: float = BASE_TEMPERATURE
-    degree_days_to_maturity: float = 1_200.0
     root_depth_mm: float = 500.0
     yield_response: float = 1.0
     effective_rain_share: float = 0.8
-    stages: tuple[Stage, ...] = (
-        Stage("initial", 0.0, 0.15, 0.4),
-        Stage("development", 0.15, 0.4, 0.8),
-        Stage("mid_season", 0.4, 0.8, 1.15),
-        Stage("late_season", 0.8, 1.0, 0.7),
-    )
 
 
-def _by_stage(crop: Crop, field: str, when_mature: str | float) -> Column:
-    choices = (F.when(F.col("progress") < stage.end, getattr(stage, field)) for stage in crop.stages)
-    return F.coalesce(*choices, F.lit(when_mature))
+def _stage(total: Column) -> Column:
+    """The last stage whose threshold a total of degree days has reached."""
+    reached = (F.when(total >= F.col(f"gdd_{stage}"), stage) for stage in reversed(LATER_STAGES))
+    return F.coalesce(*reached, F.lit(GROWING_STAGES[0]))
+
+
+def _thirst_ahead(total: Column) -> Column:
+    """The crop coefficient summed over the degree days that are still to come."""
+    thirst, start = F.lit(0.0), total
+    for index, stage in enumerate(GROWING_STAGES):
+        end = F.greatest(F.array_min(F.array(*(f"gdd_{later}" for later in LATER_STAGES[index:]))), start)
+        thirst, start = thirst + F.col(f"kc_{stage}") * (end - start), end
+    return thirst
+
+
+def _standing_crops(daily: DataFrame, plantings: DataFrame | None, generic: Crop) -> DataFrame:
+    """Each site's latest planting up to its last day, or else the generic crop, sown on its first day."""
+    sites = daily.groupBy("site_id").agg(*named(first_day=F.min("date"), last_day=F.max("date")))
+    fields = {"sown_on": "date", "planting_id": "long", "crop_name": "string"} | dict.fromkeys(CROP_CONSTANTS, "double")
+    if plantings is None:
+        sites = sites.withColumns({name: F.lit(None).cast(kind) for name, kind in fields.items()})
+    else:
+        sown = plantings.join(sites, "site_id").where("sown_on <= last_day")
+        latest = sown.groupBy("site_id").agg(F.max(F.struct(*fields)).alias("latest"))
+        sites = sites.join(latest.select("site_id", "latest.*"), "site_id", "left")
+    is_complete = F.forall(F.array(*CROP_CONSTANTS), lambda constant: F.abs(constant) < math.inf)
+    basis = F.when(is_complete, "planting").when(F.isnull("planting_id"), "no_planting").otherwise("incomplete_crop")
+    constants = {name: F.when(is_complete, F.col(name)).otherwise(getattr(generic, name)) for name in CROP_CONSTANTS}
+    return sites.withColumns({"sown_on": F.coalesce("sown_on", "first_day"), "crop_basis": basis, **constants})
 
 
 def _water_uptake(moisture: Column) -> Column:
@@ -59,12 +79,14 @@ def _water_uptake(moisture: Column) -> Column:
     return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
 
 
-def _season_days(readings: DataFrame, weather: DataFrame, crop: Crop) -> DataFrame:
-    """Every date of each site's season. Moisture holds across silence; unknown weather is the mean."""
+def _season_days(daily: DataFrame, standing: DataFrame, weather: DataFrame, crop: Crop) -> DataFrame:
+    """Every date from each site's sowing on. Moisture holds across silence; unknown weather is the mean."""
     season, so_far = Window.partitionBy(*SITE), by_date(SITE)
     level, spread = F.col("moisture_mean"), F.sqrt("moisture_variance")
     fall = F.max(level).over(so_far.rangeBetween(-1, -1)) - level
-    days = attach_weather(fill_calendar(daily_moisture(readings).withColumn("fall", fall), SITE), weather)
+    unobserved = standing.where("sown_on < first_day").selectExpr("site_id", "sown_on AS date")
+    days = fill_calendar(daily.unionByName(unobserved, allowMissingColumns=True).withColumn("fall", fall), SITE)
+    days = attach_weather(days.join(standing, "site_id"), weather)
 
     def known(value: Column) -> Column:
         return F.coalesce(value, F.avg(value).over(season), F.lit(0.0))
@@ -77,41 +99,48 @@ def _season_days(readings: DataFrame, weather: DataFrame, crop: Crop) -> DataFra
             "et0": known(F.col("et0")),
             "spread": spread,
             # An uneven site has dry spots that suffer even while its mean is fine.
-            "uptake": (_water_uptake(level - spread) + _water_uptake(level + spread)) / 2,
-            "age": F.datediff(F.max("date").over(season), "date"),
+            "uptake": F.when(level.isNotNull(), (_water_uptake(level - spread) + _water_uptake(level + spread)) / 2),
+            "age": F.datediff("last_day", "date"),
+            "is_sown": F.col("date") >= F.col("sown_on"),
         }
     )
-    days = days.withColumn("progress", F.sum("gdd").over(so_far) / crop.degree_days_to_maturity)
-    return days.withColumn("demand", F.col("et0") * _by_stage(crop, "coefficient", 0.0))
+    days = days.withColumn("total", F.expr("sum(if(is_sown, gdd, NULL))").over(so_far))
+    stage = _stage(F.col("total"))
+    coefficient = F.coalesce(*(F.when(stage == name, F.col(f"kc_{name}")) for name in GROWING_STAGES), F.lit(0.0))
+    return days.withColumn("demand", F.when(F.col("is_sown"), F.col("et0") * coefficient))
 
 
 def crop_growth_and_water_forecast(
-    readings: DataFrame, weather: DataFrame, crop: Crop = Crop(), recent_days: int = 28
+    readings: DataFrame,
+    weather: DataFrame,
+    plantings: DataFrame | None = None,
+    crop: Crop = Crop(),
+    recent_days: int = 28,
 ) -> DataFrame:
-    """Per site: how far its crop has come, when it will mature, and the water it needs until then.
+    """For every site with moisture: how far its crop has come, when it will mature, and the water it needs.
 
-    The crop counts as sown on the site's first day with moisture. ``relative_yield`` is the share of
-    the unstressed yield that the season so far allows. ``days_until_dry`` is when the site's drier
-    spots reach the irrigation threshold at the recent rate of depletion. The projections are null
-    for a crop that the recent warmth would not bring to maturity.
+    ``plantings`` are the sites' plantings joined with their crop types, and ``crop_basis`` says whether
+    a site's own could be used. ``relative_yield`` is the share of the unstressed yield that the season so
+    far allows. ``days_until_dry`` is when the site's drier spots reach the irrigation threshold at the
+    recent rate of depletion. ``outlook`` is ``mature``, ``growing``, or ``no_warmth`` where the recent
+    days added no degree days; only then are the projections null.
     """
 
     def recent(value: Column | str) -> Column:
-        return F.avg(F.when(F.col("age") < recent_days, F.col(value) if isinstance(value, str) else value))
+        return F.avg(F.when(F.col("age") < recent_days, as_column(value)))
 
+    daily = materialize(daily_moisture(readings))
+    standing = materialize(_standing_crops(daily, plantings, crop))
     sites = (
-        _season_days(readings, weather, crop)
-        .groupBy("site_id")
+        _season_days(daily, standing, weather, crop)
+        .groupBy(standing.columns)
         .agg(
             *named(
-                first_day=F.min("date"),
-                last_day=F.max("date"),
-                accumulated_gdd=F.sum("gdd"),
-                progress=F.least(F.max("progress"), F.lit(1.0)),
-                matured_on=F.expr("min(date) FILTER (WHERE progress >= 1)"),
-                rain_mm=F.sum("rain"),
+                accumulated_gdd=F.max("total"),
+                matured_on=F.expr("min(date) FILTER (WHERE total >= gdd_mature)"),
+                rain_mm=F.expr("sum(rain) FILTER (WHERE is_sown)"),
                 demand_mm=F.sum("demand"),
-                shortfall=F.expr("coalesce(1 - try_divide(sum(demand * uptake), sum(demand)), 0)"),
+                met=F.expr("try_divide(sum(demand * uptake), sum(demand) FILTER (WHERE uptake IS NOT NULL))"),
                 headroom=F.greatest(F.max_by(F.expr("moisture_mean - spread"), "date") - DRY_BELOW, F.lit(0.0)),
                 depletion=recent(F.when(F.col("fall") > 0, F.col("fall"))),
                 gdd_per_day=recent("gdd"),
@@ -120,27 +149,31 @@ def crop_growth_and_water_forecast(
             )
         )
     )
-    progress, zero = F.col("progress"), F.lit(0.0)
-    season_length = F.try_divide(F.lit(crop.degree_days_to_maturity), "gdd_per_day")
-    in_reach = F.when(progress == 1, 0.0).when((1 - progress) * season_length <= MAX_DAYS_AHEAD, season_length)
-    thirst_ahead = sum(
-        stage.coefficient * F.greatest(stage.end - F.greatest(progress, F.lit(stage.start)), zero)
-        for stage in crop.stages
-    )
+    total, is_mature = F.col("accumulated_gdd"), F.isnotnull("matured_on")
+    days_per_gdd = F.when(is_mature, 0.0).otherwise(F.try_divide(F.lit(1.0), "gdd_per_day"))
     ahead = sites.withColumns(
-        {"days_ahead": (1 - progress) * in_reach, "demand_ahead_mm": thirst_ahead * in_reach * F.col("et0_per_day")}
+        {
+            "days_to_maturity": F.round(F.abs(F.col("gdd_mature") - total) * days_per_gdd, 6),
+            "demand_ahead_mm": _thirst_ahead(total) * days_per_gdd * F.col("et0_per_day"),
+        }
     )
-    rain_ahead = crop.effective_rain_share * F.col("rain_per_day") * F.col("days_ahead")
+    rain_ahead = crop.effective_rain_share * F.col("rain_per_day") * F.col("days_to_maturity")
     unmet = F.col("demand_ahead_mm") - rain_ahead - F.col("headroom") / 100 * crop.root_depth_mm
+    in_calendar = "days_to_maturity <= datediff(DATE '9999-12-31', last_day)"
+    due = F.expr(f"if({in_calendar}, date_add(last_day, int(ceil(days_to_maturity))), NULL)")
     return ahead.select(
         "site_id",
-        "first_day",
+        "planting_id",
+        "crop_name",
+        "crop_basis",
+        "sown_on",
         "last_day",
         "accumulated_gdd",
-        "progress",
-        _by_stage(crop, "name", "mature").alias("stage"),
-        F.greatest(1 - crop.yield_response * F.col("shortfall"), zero).alias("relative_yield"),
-        F.expr("coalesce(matured_on, date_add(last_day, int(ceil(days_ahead))))").alias("maturity_date"),
+        _stage(total).alias("stage"),
+        F.greatest(1 - crop.yield_response * F.expr("coalesce(1 - met, 0)"), F.lit(0.0)).alias("relative_yield"),
+        F.when(is_mature, "mature").when(F.col("gdd_per_day") > 0, "growing").otherwise("no_warmth").alias("outlook"),
+        "days_to_maturity",
+        F.coalesce("matured_on", due).alias("maturity_date"),
         "rain_mm",
         "demand_mm",
         "demand_ahead_mm",

@@ -8,6 +8,7 @@ from loamflow.operators.messages import message_readings
 from loamflow.operators.weather import day_weather
 from loamflow.sources import inputs
 from loamflow.sources.feed import scan_messages
+from loamflow.sources.files import Folder
 
 READINGS = "soil_readings"
 MESSAGES = "sensor_messages"
@@ -15,7 +16,9 @@ RESPONSES = "weather_responses"
 REFETCHES = "weather_refetches"
 REQUESTS = "lookup_requests"
 SETTINGS = "site_settings"
-INPUTS = (READINGS, MESSAGES, RESPONSES, REFETCHES, REQUESTS, SETTINGS)
+CROPS = "crop_types"
+PLANTINGS = "site_plantings"
+INPUTS = (READINGS, MESSAGES, RESPONSES, REFETCHES, REQUESTS, SETTINGS, CROPS, PLANTINGS)
 
 
 @dataclass(frozen=True)
@@ -60,3 +63,10 @@ class Dataset:
     def settings(self) -> DataFrame:
         """The sites' own constants."""
         return inputs.scan_site_settings(self.spark, self.path(SETTINGS))
+
+    def plantings(self) -> DataFrame | None:
+        """The sites' plantings with the constants of their crops, if the folder has both tables."""
+        if not all(Folder(self.spark, self.path(name)).has() for name in (CROPS, PLANTINGS)):
+            return None
+        crops = inputs.scan_crop_types(self.spark, self.path(CROPS))
+        return inputs.scan_site_plantings(self.spark, self.path(PLANTINGS)).join(crops, "crop_id", "left")

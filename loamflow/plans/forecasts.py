@@ -81,4 +81,4 @@ def similar_sites(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 def crop_growth_and_water_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's crop stage, date of maturity and the water it still needs this season."""
     data = Dataset(spark, folder)
-    return crops.crop_growth_and_water_forecast(data.readings(), data.weather())
+    return crops.crop_growth_and_water_forecast(data.readings(), data.weather(), data.plantings())

@@ -86,6 +86,15 @@ SITE_SETTINGS = _struct(
     **dict.fromkeys(("field_capacity", "base_temperature", "dry_below", "adequate_above"), DoubleType()),
 )
 
+# The stages of a crop after the initial one, and the stages in which it uses water.
+LATER_STAGES = ("development", "mid", "late", "mature")
+GROWING_STAGES = ("initial", "development", "mid", "late")
+CROP_CONSTANTS = (*(f"gdd_{stage}" for stage in LATER_STAGES), *(f"kc_{stage}" for stage in GROWING_STAGES))
+
+CROP_TYPES = _struct(crop_id=LongType(), crop_name=StringType(), **dict.fromkeys(CROP_CONSTANTS, DoubleType()))
+
+SITE_PLANTINGS = _struct(planting_id=LongType(), site_id=StringType(), crop_id=LongType(), sown_on=DateType())
+
 SENSOR_DATA = _struct(**dict.fromkeys((*READING_FIELDS, "date", "time"), StringType()))
 
 # Array elements are variants, so that one element of the wrong type does not spoil the others.

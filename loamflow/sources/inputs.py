@@ -37,6 +37,16 @@ def scan_site_settings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SITE_SETTINGS).parquet(path)
 
 
+def scan_crop_types(spark: SparkSession, path: str) -> DataFrame:
+    """The crops that sites grow, with the degree days and the water use of their stages."""
+    return spark.read.schema(schemas.CROP_TYPES).parquet(path)
+
+
+def scan_site_plantings(spark: SparkSession, path: str) -> DataFrame:
+    """What each site has sown or plans to sow, and when."""
+    return spark.read.schema(schemas.SITE_PLANTINGS).parquet(path)
+
+
 def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     """A stream reader that takes at most ``max_files`` new files into a batch."""
     return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream

@@ -150,8 +150,21 @@ def _setting(rng: random.Random, number: int) -> dict:
     }
 
 
+def _crop(rng: random.Random, number: int) -> dict:
+    constants = [*sorted(rng.choices([0, 90, 200, 450, 9_000], k=4)), *(rng.uniform(0.3, 1.2) for _ in range(4))]
+    if number % 3 == 0:
+        constants[rng.randrange(8)] = rng.choice([None, float("nan"), float("inf")])
+    return {"crop_id": number, "crop_name": rng.choice(["Bean", None]), **dict(zip(schemas.CROP_CONSTANTS, constants))}
+
+
+def _planting(rng: random.Random, number: int) -> dict:
+    sown_on = (FIRST + datetime.timedelta(days=rng.randrange(-400, 90, 30))).date()
+    fields = {"site_id": rng.choice([*SITES[:7], "elsewhere"]), "crop_id": rng.randrange(7), "sown_on": sown_on}
+    return {"planting_id": number} | {name: value for name, value in fields.items() if rng.random() > 0.1}
+
+
 def write(folder: Path, seed: int, n_readings: int = 3_000) -> str:
-    """Write the six inputs into ``folder`` and return its path."""
+    """Write all inputs into ``folder`` and return its path."""
     rng = random.Random(seed)
     archive = [_reading(rng, ARCHIVE_DAYS) for _ in range(n_readings)]
     archive += rng.sample(archive, n_readings // 30)
@@ -180,6 +193,8 @@ def write(folder: Path, seed: int, n_readings: int = 3_000) -> str:
         ),
         dataset.REQUESTS: ([_request(rng, n) for n in range(300)], schemas.LOOKUP_REQUESTS),
         dataset.SETTINGS: ([_setting(rng, n) for n in range(30)], schemas.SITE_SETTINGS),
+        dataset.CROPS: ([_crop(rng, n) for n in range(6)], schemas.CROP_TYPES),
+        dataset.PLANTINGS: ([_planting(rng, n) for n in range(20)], schemas.SITE_PLANTINGS),
     }
     for name, (rows, schema) in tables.items():
         rng.shuffle(rows)
