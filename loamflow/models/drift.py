@@ -1,13 +1,16 @@
 """Moisture sensors whose calibration slowly drifts away from their neighbors and the weather.
 
-A sensor's daily medians are explained by the median course of its site, and a steady trend in what
-is left over is drift. A site that dries out as a whole therefore blames none of its sensors. Where a
-site has too few sensors to tell who is off, the course of the whole network and the wetness of the
-weather stand in for it.
+A sensor's daily medians are explained by the course of the whole network and the wetness of the
+weather, or by the course of its own site where that explains far more. A steady trend in what is left
+over is drift, unless the site's other sensors share it: a site that dries out as a whole blames none
+of them. Drifting sensors would tilt the network's course, so a first fit finds them and a second one
+leaves them out of it.
 """
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.operators.daily_series import as_arrays, map_series
@@ -27,6 +30,17 @@ MEMORY_DAYS = {"quick_wetness": 4, "slow_wetness": 12}
 # Probes resolve no finer than this (%VWC), so a smaller scatter means nothing.
 MIN_SCATTER = 0.05
 
+# A site's course includes the sensor itself, so it is preferred only if it is this many times as precise.
+SITE_ADVANTAGE = 3
+
+STABLE, DRIFTING, TOO_SHORT = "stable", "drifting", "too_short"
+
+
+class _Fit(NamedTuple):
+    slope: float
+    standard_error: float
+    scatter: float
+
 
 def _wetness(weather: DataFrame) -> DataFrame:
     """Rain minus ET0 up to each date, with older days fading out."""
@@ -39,73 +53,102 @@ def _wetness(weather: DataFrame) -> DataFrame:
     return known.withColumn("age", age).groupBy(F.date_add("date", "age").alias("date")).agg(*fading)
 
 
-def _with_courses(daily: DataFrame) -> DataFrame:
-    """Add how far the whole ``network`` and the sensor's ``site`` were from their usual level that day.
+def _with_network(daily: DataFrame, sound: DataFrame) -> DataFrame:
+    """Add how far the ``sound`` sensors of the whole ``network`` were from their usual level that day.
 
     Each sensor's own level is taken out first, so that a course does not jump when a wetter or a
     drier sensor joins or leaves.
     """
-    lifetime = Window.partitionBy(*SENSOR)
-    centered = daily.withColumn("value", F.col("moisture") - F.avg("moisture").over(lifetime))
-    network = centered.groupBy("date").agg(F.avg("value").alias("network"))
-    leveled = join_skewed(daily, network, ["date"]).withColumn(
-        "value", F.col("moisture") - F.expr("avg(moisture - network)").over(lifetime)
-    )
-    leveled = materialize(leveled)
-    sites = group_medians(leveled, ["site_id", "date"]).withColumnsRenamed({"median": "site", "n_values": "n_sensors"})
-    return join_skewed(leveled, sites, ["site_id", "date"])
+    # One row per date.
+    network = F.broadcast(sound.groupBy("date").agg(F.expr("avg(moisture - level) AS network")))
+    return daily.join(network, "date", "left").fillna({"network": 0.0})
 
 
-def _robust_fit(causes: np.ndarray, effect: np.ndarray) -> tuple[np.ndarray, float]:
-    """Least squares with Cauchy weights, so that spikes hardly count: coefficients and scatter."""
-    weights = np.ones(len(effect))
+def _with_site(daily: DataFrame) -> DataFrame:
+    """Add the median course of the sensor's ``site``, on the days when enough of its sensors reported."""
+    own_level = F.expr("avg(moisture - network)").over(Window.partitionBy(*SENSOR))
+    leveled = materialize(daily.withColumn("value", F.col("moisture") - own_level))
+    sites = group_medians(leveled, ["site_id", "date"]).where(F.col("n_values") >= MIN_SITE_SENSORS)
+    return join_skewed(leveled, sites.withColumnRenamed("median", "site"), ["site_id", "date"])
+
+
+def _robust_trend(days: np.ndarray, moisture: np.ndarray, course: np.ndarray, *wetness: np.ndarray) -> _Fit:
+    """Least squares with Cauchy weights, so that spikes hardly count."""
+    # The course's daily change lets a deep sensor lag behind the others.
+    causes = np.column_stack([days, np.ones(len(days)), course, np.diff(course, prepend=course[0]), *wetness])
+    weights = np.ones(len(days))
     for _ in range(6):
-        coefficients = np.linalg.lstsq(causes * weights[:, None], effect * weights, rcond=None)[0]
-        residuals = effect - causes @ coefficients
+        solver = np.linalg.pinv(causes * weights[:, None], rcond=1e-10)
+        coefficients = solver @ (moisture * weights)
+        residuals = moisture - causes @ coefficients
         # 1.4826 turns a median deviation into a standard one; 2.385 is the usual Cauchy tuning.
         scatter = max(1.4826 * np.median(np.abs(residuals)), MIN_SCATTER)
         weights = 1 / np.hypot(1, residuals / (2.385 * scatter))
-    return coefficients, scatter
+    # Soil stays wet or dry for days, so the days are fewer independent witnesses than they seem.
+    residuals *= weights
+    memory = np.clip(residuals[1:] @ residuals[:-1] / max(residuals @ residuals, MIN_SCATTER**2), 0, 0.95)
+    return _Fit(coefficients[0], scatter * np.linalg.norm(solver[0]) * np.sqrt((1 + memory) / (1 - memory)), scatter)
+
+
+def _fit_drift(days, moisture, site, network, *wetness) -> tuple:
+    """One sensor's slope against the network, its basis of comparison, and its fit on that basis."""
+    wetness, known = np.nan_to_num(wetness), ~np.isnan(site)
+    broad = _robust_trend(days, moisture, network, *wetness)
+    if known.mean() >= 0.5:
+        close = _robust_trend(days[known], moisture[known], site[known], *wetness[:, known])
+        if SITE_ADVANTAGE * close.standard_error < broad.standard_error:
+            return broad.slope, "site", *close
+    return broad.slope, "network", *broad
+
+
+def _own_trends(courses: DataFrame, min_days: int) -> DataFrame:
+    """Each sensor's fit, less the trend that the network or three quarters of its site have in common."""
+    inputs = ["moisture", "site", "network", *MEMORY_DAYS]
+    series = as_arrays(courses.withColumn("day", F.struct(*inputs)), SENSOR, "day").withColumn("n_days", F.size("days"))
+    fitted = map_series(
+        series,
+        lambda days, *values: _fit_drift(days, *values) if len(days) >= min_days else (None,) * 5,
+        ["days", *(f"values.{name}" for name in inputs)],
+        "trend double, basis string, drift_per_day double, standard_error double, scatter double",
+    )
+    fitted = materialize(fitted.drop("days", "values"))
 
+    def if_enough(aggregate: str) -> Column:
+        return F.expr(f"if(count(trend) >= {MIN_SITE_SENSORS}, {aggregate}, 0)")
 
-def _fit_drift(days, moisture, n_sensors, site, network, *wetness) -> tuple[str, float, float]:
-    """One sensor's basis of comparison, its drift per day, and the scatter around that drift."""
-    used = n_sensors >= MIN_SITE_SENSORS
-    if used.mean() >= 0.5:
-        basis, course, weather = "site", site, ()
-    else:
-        basis, course, weather, used = "network", network, np.nan_to_num(wetness), slice(None)
-    # The course's daily change lets a deep sensor lag behind the others.
-    causes = np.column_stack([days, np.ones(len(days)), course, np.diff(course, prepend=course[0]), *weather])
-    coefficients, scatter = _robust_fit(causes[used], moisture[used])
-    return basis, coefficients[0], scatter
+    typical = fitted.agg(if_enough("percentile_approx(trend, 0.5)")).first()[0]
+    agreed = " - ".join(f"greatest(percentile_approx({sign}(trend - {typical!r}D), 0.25), 0)" for sign in "+-")
+    sites = fitted.groupBy("site_id").agg((typical + if_enough(agreed)).alias("shared"))
+    return (
+        join_skewed(fitted, sites, ["site_id"])
+        .withColumn("drift_per_day", F.expr("drift_per_day - if(basis = 'site', 0, shared)"))
+        .withColumn("total_drift", F.col("drift_per_day") * F.datediff("last_day", "first_day"))
+        .drop("trend", "shared")
+    )
 
 
 def sensor_drift(
-    readings: DataFrame, weather: DataFrame, min_days: int = 28, min_drift: float = 4.0, min_clarity: float = 8.0
+    readings: DataFrame, weather: DataFrame, min_days: int = 28, min_drift: float = 4.0, min_clarity: float = 2.5
 ) -> DataFrame:
-    """The drift of each moisture sensor with at least ``min_days`` days of values.
+    """Every moisture sensor with its drift and ``status``; one with under ``min_days`` days has no estimates.
 
     A sensor ``is_drifting`` if its ``total_drift`` from its first day to its last is at least
-    ``min_drift`` points and ``min_clarity`` times the ``scatter`` around the trend. Its
+    ``min_drift`` points, and its ``drift_per_day`` at least ``min_clarity`` standard errors. Its
     ``correction`` is then what to add to a reading of the last day; it was 0 on the first.
     """
     medians = group_medians(plausible_moisture(readings, SENSOR, "date"), [*SENSOR, "date"])
-    daily = materialize(medians.selectExpr(*SENSOR, "date", "median AS moisture"))
-
-    inputs = ["moisture", "n_sensors", "site", "network", *MEMORY_DAYS]
-    context = attach_weather(_with_courses(daily), _wetness(weather)).withColumn("day", F.struct(*inputs))
-    series = as_arrays(context, SENSOR, "day").withColumn("n_days", F.size("days"))
-    fitted = map_series(
-        series.where(F.col("n_days") >= min_days),
-        _fit_drift,
-        ["days", *(f"values.{name}" for name in inputs)],
-        "basis string, drift_per_day double, scatter double",
-    )
-    limit = F.greatest(F.lit(min_drift), min_clarity * F.col("scatter"))
-    return (
-        fitted.drop("days", "values")
-        .withColumn("total_drift", F.col("drift_per_day") * F.datediff("last_day", "first_day"))
-        .withColumn("is_drifting", F.abs("total_drift") >= limit)
-        .withColumn("correction", F.expr("if(is_drifting, -total_drift, 0)"))
+    level = F.avg("median").over(Window.partitionBy(*SENSOR)).alias("level")
+    daily = medians.select(*SENSOR, "date", F.col("median").alias("moisture"), level)
+    daily = materialize(attach_weather(daily, _wetness(weather)))
+    is_clear = F.abs("drift_per_day") >= min_clarity * F.col("standard_error")
+    is_drifting = is_clear & (F.abs("total_drift") >= min_drift)
+
+    first_fit = _own_trends(_with_network(daily, daily).withColumn("site", F.lit(float("nan"))), min_days)
+    sound = daily.join(first_fit.where(is_drifting), list(SENSOR), "left_anti")
+    return _own_trends(_with_site(_with_network(daily, sound)), min_days).withColumns(
+        {
+            "status": F.when(is_drifting, DRIFTING).when(~is_drifting, STABLE).otherwise(TOO_SHORT),
+            "is_drifting": is_drifting,
+            "correction": F.when(is_drifting, -F.col("total_drift")).when(~is_drifting, 0.0),
+        }
     )

@@ -1,11 +1,17 @@
-"""Drift detection and the crop forecast, on fields whose truth is known. All of it is made up."""
+"""Drift detection and the crop forecast, on fields whose truth is known. The fields and the drift are made up."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loamflow import schemas
+from loamflow.functions.parsing import local_day, numeric_value
 from loamflow.models.crops import Crop, crop_growth_and_water_forecast
 from loamflow.models.drift import sensor_drift
+from loamflow.operators.readings import plausible_moisture
 from loamflow.plans import forecasts, quality
+from loamflow.plans.dataset import Dataset
 from tests.support import at, day, frame, reading, records
 
 WEATHER = "date date, temperature double, rain double, et0 double"
@@ -34,12 +40,33 @@ def test_planted_drift_is_found_and_a_drying_site_is_not_blamed(spark):
     weather = [{"date": day(n), "rain": rain[n], "et0": 4.0} for n in range(DAYS) if rain[n] or n % 17]
 
     found = records(sensor_drift(frame(spark, rows), frame(spark, weather, WEATHER)))
+    (new,) = [row for row in found if row["status"] == "too_short"]
+    assert (new["probe_id"], new["n_days"], new["drift_per_day"], new["correction"]) == ("new", 5, None, None)
+    found.remove(new)
     assert len(found) == sum(site_sizes.values())
     drifting = {(row["site_id"], row["probe_id"]): row["drift_per_day"] for row in found if row["is_drifting"]}
     assert drifting == pytest.approx(planted, abs=0.015)
     assert all(row["correction"] == (-row["total_drift"] if row["is_drifting"] else 0) for row in found)
 
 
+def test_drift_planted_into_the_sample_readings_is_found(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.1"))
+    is_planted = F.pmod(F.xxhash64(*schemas.SENSOR), F.lit(10)) == 0
+    drifted = numeric_value("soil_value") + 0.1 * F.datediff(local_day("local_time"), F.lit("2023-12-11"))
+    planted = F.when(is_planted, drifted.cast("string")).otherwise(F.col("soil_value"))
+    altered = data.readings().withColumn("soil_value", planted)
+    before, after = (
+        sensor_drift(readings, data.weather()).withColumn("is_planted", is_planted).orderBy(*schemas.SENSOR).toPandas()
+        for readings in (data.readings(), altered)
+    )
+    sensors = plausible_moisture(data.readings(), schemas.SENSOR, "date").select(*schemas.SENSOR).distinct()
+    assert len(before) == len(after) == sensors.count()
+    flagged, assessed = after.status == "drifting", after.status != "too_short"
+    assert flagged[assessed & after.is_planted].mean() >= 0.85
+    assert (flagged & (before.status != "drifting"))[assessed & ~after.is_planted].mean() < 0.02
+    assert (before.status == "drifting").mean() < 0.1
+
+
 @pytest.fixture(scope="module")
 def crops(spark):
     moisture = {"wet": [30], "dry": [10], "uneven": [12.5, 47.5]}
@@ -48,15 +75,23 @@ def crops(spark):
     rows += [reading(30, at(days=n), site_id="ripe") for n in (0, 110)]
     rows += [reading(30, at(days=n), site_id="cold") for n in (200, 210)]
     weather = [{"date": day(n), "temperature": 22 if n < 150 else 5, "rain": 1, "et0": 5} for n in range(1, 220)]
-    forecast = crop_growth_and_water_forecast(
-        frame(spark, rows), frame(spark, weather, WEATHER), Crop(degree_days_to_maturity=1_000)
+    rows += [reading(30, at(days=n), site_id=site) for site in ("slow", "resown", "unknown") for n in (20, 49)]
+    slow = dict(zip(schemas.CROP_CONSTANTS, (100, 400, 400, 9_400, 0.5, 1, 2, 0.6)))
+    sown = [("slow", 10, slow), ("resown", 0, {}), ("resown", 45, {}), ("resown", 45, slow), ("resown", 50, {})]
+    sown += [("unknown", 30, slow | {"kc_mid": None}), ("wet", 60, slow)]
+    plantings = frame(
+        spark,
+        [{"planting_id": n, "site_id": site, "sown_on": day(on), **crop} for n, (site, on, crop) in enumerate(sown)],
+        StructType([*schemas.SITE_PLANTINGS, *schemas.CROP_TYPES[1:]]),
     )
+    generic = Crop(150, 400, 800, 1_000)
+    forecast = crop_growth_and_water_forecast(frame(spark, rows), frame(spark, weather, WEATHER), plantings, generic)
     return {row["site_id"]: row for row in records(forecast)}
 
 
 def test_steady_weather_gives_the_season_that_the_formulas_say(crops):
     wet = crops["wet"]
-    assert (wet["accumulated_gdd"], wet["stage"], wet["maturity_date"]) == (500, "mid_season", day(99))
+    assert (wet["accumulated_gdd"], wet["stage"], wet["maturity_date"]) == (500, "mid", day(99))
     assert wet["demand_ahead_mm"] == pytest.approx(5 * (30 * 1.15 + 20 * 0.7))
     assert wet["irrigation_ahead_mm"] == pytest.approx(wet["demand_ahead_mm"] - 0.8 * 50 - 0.175 * 500)
     assert wet["season_demand_mm"] == pytest.approx(crops["ripe"]["demand_mm"], rel=0.02)
@@ -72,10 +107,27 @@ def test_a_ripe_crop_needs_nothing_and_a_cold_one_has_no_forecast(crops):
     ripe = crops["ripe"]
     assert (ripe["stage"], ripe["maturity_date"], ripe["irrigation_ahead_mm"]) == ("mature", day(99), 0)
     assert (crops["cold"]["maturity_date"], crops["cold"]["irrigation_ahead_mm"]) == (None, None)
+    assert [crops[site]["outlook"] for site in ("ripe", "wet", "cold")] == ["mature", "growing", "no_warmth"]
+
+
+def test_a_crop_that_needs_years_gets_its_forecast(crops):
+    slow = crops["slow"]
+    assert (slow["accumulated_gdd"], slow["stage"], slow["maturity_date"]) == (400, "late", day(949))
+    assert (slow["demand_mm"], slow["demand_ahead_mm"]) == pytest.approx((5 * (9 * 0.5 + 30 + 0.6), 900 * 5 * 0.6))
+    assert slow["relative_yield"] == pytest.approx(1)
+
+
+def test_the_standing_crop_is_the_last_one_sown_and_else_the_generic_one(crops):
+    found = (crops[site] for site in ("resown", "unknown", "wet"))
+    assert [(row["planting_id"], row["crop_basis"], row["accumulated_gdd"]) for row in found] == [
+        (3, "planting", 50),
+        (5, "incomplete_crop", 200),
+        (None, "no_planting", 500),
+    ]
 
 
 def test_both_models_give_finite_answers_for_broken_data(spark, awkward_folder):
-    drift = quality.sensor_drift_detection(spark, awkward_folder).toPandas()
+    drift = quality.sensor_drift_detection(spark, awkward_folder).where("status <> 'too_short'").toPandas()
     assert len(drift) and np.isfinite(drift[["drift_per_day", "scatter", "correction"]]).all(axis=None)
     seasons = forecasts.crop_growth_and_water_forecast(spark, awkward_folder).toPandas()
     assert seasons.site_id.is_unique and seasons.relative_yield.between(0, 1).all()
