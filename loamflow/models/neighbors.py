@@ -1,37 +1,25 @@
-"""The sites whose weekly moisture ran most alike, found without comparing all pairs.
+"""The sites whose weekly moisture ran most alike, found with about the same work per site at any size.
 
-This is a nearest-neighbor join over Voronoi cells (Lu, Shen, Chen and Ooi, 2012). A few sites are
-drawn as pivots, and every site belongs to the cell of its nearest pivot. A site first searches its
-own cell. That bounds how far away its neighbors can be, and it then searches only the cells that
-reach within that bound. No candidate is ever dropped for being one too many.
+Several random trees divide the curves into small leaves: a cell that is too large draws a few of its
+curves as pivots, and each curve moves to its nearest pivot. Curves are compared only within a leaf.
+A last pass offers each curve the neighbors of its neighbors (Dong, Charikar and Li, 2011), which
+finds most of those that every tree has cut off.
 """
 
-import functools
-import math
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.columns import named
+from loamflow.operators.joins import join_skewed
 from loamflow.operators.ranking import top_rows
 from loamflow.operators.readings import daily_moisture
-from loamflow.sources.scratch import materialize, small_frame
-
-# Cells aim for at least this many sites, and a task compares about this many sites with as many.
-MIN_CELL_SITES = 64
-TILE_SITES = 2_000
-
-# The pivots are broadcast, so their number is limited to what fits here. Cells grow beyond that.
-MAX_PIVOT_BYTES = 64 * 2**20
+from loamflow.sources.scratch import materialize
 
-_PAIRS = "site_id string, neighbor_site_id string, distance double"
-
-# Which sites go to which cells, as two index arrays of equal length.
-Visits = tuple[np.ndarray, np.ndarray]
+N_TREES = 6
+LEAF_CURVES = 400
+MAX_PIVOTS = 16
 
 
 def weekly_curves(readings: DataFrame, min_days: int = 14) -> DataFrame:
@@ -55,114 +43,100 @@ def weekly_curves(readings: DataFrame, min_days: int = 14) -> DataFrame:
     return sites.withColumn("weeks", weeks.scalar()).selectExpr("site_id", curve)
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Mean squared differences by one matrix product, centered first to keep their precision."""
-    center = others.mean(axis=0)
-    points, others = points - center, others - center
-    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
-    return np.maximum(squares, 0) / points.shape[1]
-
-
-def _own_cell(sites: pd.DataFrame, pivots: np.ndarray) -> Visits:
-    return np.arange(len(sites)), _squared_distances(np.stack(sites["curve"]), pivots).argmin(axis=1)
-
-
-def _other_cells_in_reach(sites: pd.DataFrame, pivots: np.ndarray, slack: float) -> Visits:
-    to_pivots = _squared_distances(np.stack(sites["curve"]), pivots)
-    rows, own = np.arange(len(sites)), to_pivots.argmin(axis=1)
-    # A cell lies beyond the plane halfway between its pivot and the site's own.
-    apart = np.sqrt(_squared_distances(pivots[own], pivots))
-    margin = to_pivots - to_pivots[rows, own][:, None]
-    to_plane = np.divide(margin, 2 * apart, out=np.zeros_like(margin), where=apart > 0)
-    in_reach = to_plane * (1 + slack) <= sites["bound"].to_numpy()[:, None]
-    in_reach[rows, own] = False
-    return np.nonzero(in_reach)
-
-
-def _route(sites: DataFrame, pivots: Broadcast, choose: Callable[[pd.DataFrame, np.ndarray], Visits]) -> DataFrame:
-    """Each site once for every ``cell`` that ``choose`` sends it to."""
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        step = max(1, TILE_SITES**2 // len(pivots.value))
-        for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-            rows, cells = choose(part, pivots.value)
-            yield part.iloc[rows].assign(cell=cells)
-
-    return sites.mapInPandas(route, "site_id string, curve array<double>, bound double, cell long")
+def _distance(curve: str, other: str) -> str:
+    squares = f"zip_with({curve}, {other}, (a, b) -> (a - b) * (a - b))"
+    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square) / size({curve}))"
 
 
-def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
-    """In each cell that it visits, a visitor's nearest residents within its ``bound``.
+def forest_leaves(curves: DataFrame) -> DataFrame:
+    """Each of the distinct ``curves`` once per tree, with its leaf ``cell`` and the ``n_pivots`` that it met.
 
-    Crowded cells are cut into tiles, so that no task holds more than a few thousand sites.
+    A cell is the path to it. Every pass takes all trees one level down, by joins that Spark can split.
     """
-
-    def compare(seekers: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        if seekers.empty or others.empty:
-            return pd.DataFrame(columns=["site_id", "neighbor_site_id", "distance"])
-        curves, other_curves = np.stack(seekers["curve"]), np.stack(others["curve"])
-        n_kept = min(k + 1, len(others))
-        nearest = np.argpartition(_squared_distances(curves, other_curves), n_kept - 1, axis=1)[:, :n_kept]
-        distances = np.sqrt(((curves[:, None] - other_curves[nearest]) ** 2).mean(axis=2))
-        pairs = pd.DataFrame(
-            {
-                "site_id": seekers["site_id"].to_numpy().repeat(n_kept),
-                "neighbor_site_id": others["site_id"].to_numpy()[nearest].ravel(),
-                "distance": distances.ravel(),
-            }
-        )
-        return pairs[pairs["distance"] <= seekers["bound"].to_numpy().repeat(n_kept)]
-
-    def bands(sites: DataFrame, name: str) -> DataFrame:
-        return sites.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SITES).alias(name))
-
-    def tiled(sites: DataFrame, own: str, other: str) -> DataFrame:
-        return sites.join(F.broadcast(grid), "cell").selectExpr(
+    unsorted = curves.selectExpr("site_id", "curve", f"explode(sequence(1, {N_TREES})) AS tree", "0 AS n_pivots")
+    unsorted = unsorted.withColumn("cell", F.col("tree").cast("string")).drop("tree")
+    leaves = unsorted.limit(0)
+    # A pivot stays with itself even where distances underflow, so every cell gets smaller.
+    choices = f"transform(pivots, p -> ({_distance('curve', 'p.curve')}, p.site_id <> site_id, p.place AS place))"
+    while True:
+        sizes = unsorted.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > LEAF_CURVES)
+        drawn = top_rows(unsorted, ["cell"], [F.xxhash64("cell", "site_id"), "site_id"], MAX_PIVOTS, "place")
+        drawn = drawn.join(sizes, "cell").where(F.col("place") <= F.ceil(2 * F.col("size") / LEAF_CURVES))
+        pivots = materialize(drawn.groupBy("cell").agg(F.expr("collect_list((place, site_id, curve)) AS pivots")))
+        if pivots.isEmpty():
+            return leaves.unionByName(unsorted)
+        moved = unsorted.join(pivots, "cell", "left").selectExpr(
             "site_id",
             "curve",
-            "bound",
-            "cell",
-            f"pmod(xxhash64(site_id), n_{own}s) AS {own}",
-            f"explode(sequence(0, n_{other}s - 1)) AS {other}",
+            "n_pivots + coalesce(array_size(pivots), 0) AS n_pivots",
+            f"concat_ws('.', cell, array_min({choices}).place) AS cell",
+            "pivots IS NULL AS is_leaf",
         )
-
-    # One row per cell, so no more rows than pivots.
-    grid = bands(visitors, "n_rows").join(bands(residents, "n_columns"), "cell")
-    tile = ("cell", "row", "column")
-    tiles = tiled(visitors, "row", "column").groupBy(*tile).cogroup(tiled(residents, "column", "row").groupBy(*tile))
-    return tiles.applyInPandas(compare, _PAIRS).where("site_id <> neighbor_site_id")
-
-
-def nearest_curves(curves: DataFrame, k: int = 5, slack: float = 0.05) -> DataFrame:
-    """Each site's ``k`` nearest others by the root mean squared difference of their ``curve``.
-
-    Distances are exact, and each is at most ``1 + slack`` times that of the true neighbor of its
-    rank. That is the worst case, so a very large network can afford far more slack, and search fewer cells.
+        moved = materialize(moved)
+        leaves = leaves.unionByName(moved.where("is_leaf").drop("is_leaf"))
+        unsorted = moved.where("NOT is_leaf").drop("is_leaf")
+
+
+def _nearest_in_leaves(leaves: DataFrame, k: int) -> DataFrame:
+    def compare(leaf: pa.Table) -> pa.Table:
+        leaf = leaf.sort_by("site_id")
+        curves = np.stack(leaf["curve"].to_numpy())
+        # One matrix product gives all squared distances; centering first keeps their precision.
+        centered = curves - curves.mean(axis=0)
+        squares = (centered**2).sum(axis=1) - 2 * centered @ centered.T
+        np.fill_diagonal(squares, np.inf)
+        nearest = np.argsort(squares, axis=1, kind="stable")[:, : min(k, len(leaf) - 1)]
+        own, others = np.arange(len(leaf)).repeat(nearest.shape[1]), nearest.ravel()
+        distances = np.sqrt(((curves[own] - curves[others]) ** 2).mean(axis=1))
+        sites = leaf["site_id"]
+        return pa.table({"site_id": sites.take(own), "neighbor_site_id": sites.take(others), "distance": distances})
+
+    return leaves.groupBy("cell").applyInArrow(compare, "site_id string, neighbor_site_id string, distance double")
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    ranked = top_rows(pairs, ["site_id"], ["distance", "neighbor_site_id"], k, "neighbor_rank")
+    return ranked.select("site_id", "neighbor_rank", "neighbor_site_id", "distance")
+
+
+def _nearest_distinct(curves: DataFrame, k: int) -> DataFrame:
+    """For each of the distinct ``curves``, its ``k`` nearest others."""
+    found = _best(_nearest_in_leaves(forest_leaves(curves), k + 2).distinct(), k + 2)
+    found = materialize(found.select("site_id", "neighbor_site_id"))
+    onward = found.toDF("site_id", "via").join(found.toDF("via", "neighbor_site_id"), "via").drop("via")
+    # A few fixed candidates fill the list of a curve that ended up alone in all its leaves.
+    spare = [site for (site,) in curves.select("site_id").orderBy("site_id").limit(k + 1).collect()]
+    spares = curves.select("site_id", F.explode(F.lit(spare).cast("array<string>")))
+    candidates = found.union(onward).union(spares).where("site_id <> neighbor_site_id").distinct()
+    others = curves.selectExpr("site_id AS neighbor_site_id", "curve AS other")
+    pairs = candidates.join(others, "neighbor_site_id").join(curves, "site_id")
+    return _best(pairs.withColumn("distance", F.expr(_distance("curve", "other"))), k)
+
+
+def nearest_curves(curves: DataFrame, k: int = 5) -> DataFrame:
+    """Each site's ``k`` nearest others found, by the exact root mean squared difference of their ``curve``.
+
+    Sites with one and the same curve are searched as one, and only their first ``k + 1`` can be
+    anyone's neighbors.
     """
-
-    def best(pairs: DataFrame) -> DataFrame:
-        ranked = top_rows(pairs, ["site_id"], ["distance", "neighbor_site_id"], k, "neighbor_rank")
-        return ranked.select("site_id", "neighbor_rank", "neighbor_site_id", "distance")
-
-    curves = curves.select("site_id", "curve", F.lit(math.inf).alias("bound"))
-    # Of many sites with one and the same curve, only the first k + 1 can be anyone's neighbor.
-    candidates = materialize(top_rows(curves, ["curve"], ["site_id"], k + 1, "copy").drop("copy"))
-    n_sites, n_weeks = candidates.agg(F.count("*"), F.max(F.size("curve"))).first()
-    if not n_sites:
-        return best(small_frame(curves.sparkSession, [], _PAIRS))
-
-    n_pivots = max(1, min(n_sites // MIN_CELL_SITES, 4 * math.isqrt(n_sites), MAX_PIVOT_BYTES // (8 * n_weeks)))
-    drawn = candidates.sample(min(1.0, (2 * n_pivots + 100) / n_sites), seed=0).orderBy(F.xxhash64("site_id"))
-    pivots = np.unique([row.curve for row in drawn.limit(n_pivots).collect()], axis=0)
-    pivots = curves.sparkSession.sparkContext.broadcast(pivots)
-
-    residents = materialize(_route(candidates, pivots, _own_cell))
-    at_home = materialize(best(_search(_route(curves, pivots, _own_cell), residents, k)))
-    # A site that found fewer than k neighbors at home stays without a bound.
-    bounded = curves.join(at_home.where(F.col("neighbor_rank") == k), "site_id", "left")
-    unsettled = bounded.selectExpr("site_id", "curve", "least(bound, distance) AS bound").where("bound > 0")
-    abroad = _search(_route(unsettled, pivots, functools.partial(_other_cells_in_reach, slack=slack)), residents, k)
-    return best(at_home.drop("neighbor_rank").unionByName(abroad))
+    firsts = top_rows(curves, ["curve"], ["site_id"], k + 1, "copy").groupBy("curve")
+    distinct = materialize(firsts.agg(*named(site_id=F.min("site_id"), sites=F.collect_list("site_id"))))
+    itself = distinct.selectExpr("site_id", "site_id AS neighbor_site_id", "0D AS distance")
+    offers = (
+        _nearest_distinct(distinct.drop("sites"), k)
+        .select(itself.columns)
+        .union(itself)
+        .join(distinct.selectExpr("site_id AS neighbor_site_id", "explode(sites) AS site"), "neighbor_site_id")
+        .groupBy("site_id")
+        .agg(F.expr("sort_array(collect_list((distance, site AS neighbor_site_id))) AS offers"))
+    )
+    by_curve = distinct.join(offers, "site_id").select("curve", "offers")
+    others = f"slice(filter(offers, offer -> offer.neighbor_site_id <> site_id), 1, {k:d})"
+    return (
+        join_skewed(curves, by_curve, ["curve"], "inner")
+        .selectExpr("site_id", f"posexplode({others}) AS (place, offer)")
+        .selectExpr("site_id", "place + 1 AS neighbor_rank", "offer.neighbor_site_id", "offer.distance")
+    )
 
 
 def similar_sites(readings: DataFrame, k: int = 5) -> DataFrame:

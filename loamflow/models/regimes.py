@@ -52,11 +52,12 @@ def _next_centers(regimes: list[Row], k: int) -> list[Point]:
     return [tuple(point) for point in [r.center for r in regimes] + spare][:k]
 
 
-def cluster_points(points: DataFrame, k: int = 4, tolerance: float = 0.002, max_iterations: int = 200) -> DataFrame:
+def cluster_points(points: DataFrame, k: int = 4, tolerance: float = 0.002, max_iterations: int = 1_000) -> DataFrame:
     """Add each site's ``cluster``, numbered from the driest, and that cluster's center.
 
-    The iteration ends when at most a share of ``tolerance`` of the sites would change cluster.
-    There are ``k`` clusters, or one for each distinct point if those are fewer.
+    The iteration ends when at most a share of ``tolerance`` of the sites would change cluster, and
+    raises if ``max_iterations`` don't get there. There are ``k`` clusters, or one for each distinct
+    point if those are fewer.
     """
     # The first n mod k groups take one site more than the others.
     equal_groups = F.expr(f"""int(greatest(
@@ -75,6 +76,8 @@ def cluster_points(points: DataFrame, k: int = 4, tolerance: float = 0.002, max_
         if is_complete and sum(r.n_moved for r in new_regimes) <= tolerance * sum(r.n_sites for r in regimes):
             break
         centers, regimes = new_centers, new_regimes
+    else:
+        raise RuntimeError(f"The regimes have not settled after {max_iterations} iterations")
 
     numbered = [(r.regime, i, *r.center) for i, r in enumerate(sorted(regimes, key=lambda r: r.center))]
     labels = small_frame(points.sparkSession, numbered, _LABELS)
