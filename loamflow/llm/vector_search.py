@@ -18,11 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.columns import named
 from loamflow.llm.batches import annotate, bounded, list_array, per_worker
+from loamflow.operators.joins import join_skewed
+from loamflow.operators.ranking import top_rows
 from loamflow.sources.scratch import materialize
 
 BLOCK_DIMS = 16
@@ -55,10 +57,14 @@ class Quantizer(NamedTuple):
 
 
 class VectorIndex(NamedTuple):
-    """Every usable vector, in ``shards`` of bounded size that each belong to one list."""
+    """Every distinct vector under its smallest id, in ``shards`` of bounded size that each belong to one list.
+
+    ``copies`` has the ``copy_id`` of every other row, so a pile of equal vectors is scanned only once.
+    """
 
     quantizer: Quantizer
     shards: DataFrame
+    copies: DataFrame
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -100,12 +106,16 @@ def build_index(
 
     A vector takes no part if it or its id is null, if it is zero or holds a null or non-finite value,
     or if its length is not the most common one. Other columns are ignored, and an empty table gives
-    an empty index. A list with over ``shard_values`` numbers, such as a pile of copies, is split by id.
+    an empty index. A list with over ``shard_values`` numbers is split by id.
     """
-    rows = materialize(_usable(vectors, vec_id, vector))
-    lengths = rows.groupBy(F.size("vector").alias("n_dims")).count().orderBy(F.desc("count"), "n_dims")
-    n_dims, n_rows = lengths.first() or (1, 0)
-    rows = rows.where(F.size("vector") == n_dims)
+    usable = materialize(_usable(vectors, vec_id, vector))
+    rows = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n")))
+    copies = join_skewed(usable.withColumnRenamed("vec_id", "copy_id"), rows.where("n > 1"), ["vector"], "inner")
+    copies = materialize(copies.where("copy_id != vec_id").select("vec_id", "copy_id").distinct())
+
+    lengths = rows.groupBy(F.size("vector").alias("n_dims")).agg(F.count("*"), F.sum("n").alias("n"))
+    n_dims, n_rows, _ = lengths.orderBy(F.desc("n"), "n_dims").first() or (1, 0, 0)
+    rows = rows.where(F.size("vector") == n_dims).drop("n")
     sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(max(max_sample_values // n_dims, 1)).toArrow()
     n_lists = max(min(math.isqrt(n_rows) // 2, len(sample) // 8), 1)
     quantizer = _fit_quantizer(_matrix(sample["vector"], n_dims), n_lists, seed)
@@ -120,15 +130,15 @@ def build_index(
 
     listed = materialize(annotate(rows, F.col("vector"), "list_id int", assign))
     sizes = listed.groupBy("list_id").agg(F.ceil(F.count("*") * n_dims / shard_values).alias("n_shards"))
+    # There is one size per list.
     shards = (
-        # There is one size per list.
-        listed.distinct()
-        .join(F.broadcast(sizes), "list_id")
+        listed.join(F.broadcast(sizes), "list_id")
         .groupBy("list_id", F.pmod(F.xxhash64("vec_id"), "n_shards"))
         .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
         .select("list_id", *named(vec_ids=F.col("members.vec_id"), vectors=F.flatten("members.vector")))
     )
-    return VectorIndex(quantizer, materialize(annotate(shards, F.col("vectors"), "blocks array<float>", rotate)))
+    shards = materialize(annotate(shards, F.col("vectors"), "blocks array<float>", rotate))
+    return VectorIndex(quantizer, shards, copies)
 
 
 def surviving_pairs(
@@ -155,9 +165,8 @@ def surviving_pairs(
 
 
 def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, list_id: int, k: int) -> pa.RecordBatch:
-    """The ``k`` best hits of each query but for itself."""
+    """The ``k`` best hits of each query."""
     order = np.lexsort((vec_ids, -scores, query_ids))
-    order = order[query_ids[order] != vec_ids[order]]
     order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
     columns = [query_ids[order], vec_ids[order], scores[order], np.full(len(order), list_id, np.int32)]
     return pa.record_batch(columns, names=["query_id", "vec_id", "score", "list_id"])
@@ -190,8 +199,7 @@ def _scan(shard: dict, quantizer: Quantizer, k: int) -> Iterator[pa.RecordBatch]
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best hits. Spark cuts them down in every task, ahead of the shuffle."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top_rows(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def _probe(index: VectorIndex, queries: DataFrame, places: slice, k: int) -> DataFrame:
@@ -225,10 +233,10 @@ def recall_curve(index: VectorIndex, sample: pa.Table, k: int) -> np.ndarray:
     ids, queries = sample["query_id"].to_numpy(), _matrix(sample["vector"], n_dims)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(ids), k + 1), -np.inf)
+        best = np.full((len(ids), k), -np.inf)
         for shard in _each_row(batches):
             scores = queries @ shard["vectors"].reshape(-1, n_dims).T
-            best = np.partition(np.hstack([best, scores]), -k - 1, axis=1)[:, -k - 1 :]
+            best = np.partition(np.hstack([best, scores]), -k, axis=1)[:, -k:]
             rows, columns = np.nonzero(scores >= best[:, :1])
             yield _best(ids[rows], shard["vec_ids"][columns], scores[rows, columns], shard["list_id"], k)
 
@@ -240,6 +248,24 @@ def recall_curve(index: VectorIndex, sample: pa.Table, k: int) -> np.ndarray:
     return np.cumsum(np.bincount(found_at, minlength=n_lists)) / len(truth)
 
 
+def _nearest_distinct(index: VectorIndex, queries: DataFrame, n_probes: int, k: int) -> DataFrame:
+    """The ``k`` best distinct vectors that each query finds, in waves that raise its floor."""
+
+    def widen(found: DataFrame, wave: tuple[slice, bool]) -> DataFrame:
+        places, only_if_short = wave
+        found = materialize(found)
+        floors = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        asking = queries.join(floors, "query_id", "left").where(F.col("floor").isNull() | F.lit(not only_if_short))
+        hits = _probe(index, asking.fillna(-math.inf, "floor"), places, k)
+        return _ranked(found.drop("rank").unionByName(hits), k)
+
+    # The best lists give each query a floor to test against. The last wave is for those still short of k.
+    n_first = math.ceil(n_probes / 16)
+    waves = [(slice(n_first, n_probes), False), (slice(n_probes, len(index.quantizer.centroids)), True)]
+    first = _ranked(_probe(index, queries.withColumn("floor", F.lit(-math.inf)), slice(n_first), k), k)
+    return functools.reduce(widen, [wave for wave in waves if wave[0].start < wave[0].stop], first)
+
+
 def search(
     index: VectorIndex,
     queries: DataFrame,
@@ -263,19 +289,11 @@ def search(
     queries = _usable(queries, vec_id, vector).where((F.size("vector") == n_dims) & F.lit(n_lists > 0))
     queries = materialize(queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector")))
     trial = queries.orderBy(F.xxhash64("query_id")).limit(n_trial_queries).toArrow()
-    n_probes = int(np.searchsorted(recall_curve(index, trial, k), recall)) + 1
-
-    def widen(found: DataFrame, wave: tuple[slice, bool]) -> DataFrame:
-        places, only_if_short = wave
-        found = materialize(found)
-        floors = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        asking = queries.join(floors, "query_id", "left").where(F.col("floor").isNull() | F.lit(not only_if_short))
-        hits = _probe(index, asking.fillna(-math.inf, "floor"), places, k)
-        return _ranked(found.drop("rank").unionByName(hits), k)
-
-    # The best lists give each query a floor to test against. The last wave is for those still short of k.
-    n_first = math.ceil(n_probes / 16)
-    waves = [(slice(n_first, n_probes), False), (slice(n_probes, n_lists), True)]
-    first = _ranked(_probe(index, queries.withColumn("floor", F.lit(-math.inf)), slice(n_first), k), k)
-    found = functools.reduce(widen, [wave for wave in waves if wave[0].start < wave[0].stop], first)
-    return found.select("query_id", "rank", "vec_id", "score")
+    # One more is searched for, since one of them may be the query itself.
+    n_probes = int(np.searchsorted(recall_curve(index, trial, k + 1), 1 - (1 - recall) * k / (k + 1))) + 1
+    copies = top_rows(index.copies, ["vec_id"], ["copy_id"], k, "place").groupBy("vec_id")
+    copies = copies.agg(F.collect_list("copy_id").alias("copy_ids"))
+    found = join_skewed(_nearest_distinct(index, queries, n_probes, k + 1), copies, ["vec_id"])
+    hits = found.selectExpr("query_id", "score", "explode(array_append(coalesce(copy_ids, array()), vec_id)) AS vec_id")
+    hits = hits.where("vec_id != query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")

@@ -30,15 +30,16 @@ def recall_of(found, vectors: np.ndarray, k: int) -> float:
     return n_true / len(found)
 
 
-def test_clustered_vectors_of_any_norm_need_few_lists_and_a_pile_of_copies_is_split(spark):
+def test_clustered_vectors_of_any_norm_need_few_lists_and_piles_of_copies_are_merged_or_split(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(40, 50))[rng.integers(40, size=6_000)] + 0.4 * rng.normal(size=(6_000, 50))
     vectors = (vectors * rng.lognormal(0, 0.3, (6_000, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
+    vectors[1::6] = vectors[1] + 1e-2 * rng.normal(size=(1_000, 50))
     rows = table(spark, enumerate(vectors))
     index = build_index(rows, shard_values=50 * 200, max_sample_values=50 * 2_000)
     sizes = values(index.shards.selectExpr("size(vec_ids) AS n"), "n")
-    assert sum(sizes) == len(vectors) and max(sizes) < 300
+    assert (sum(sizes), index.copies.count()) == (4_001, 1_999) and max(sizes) < 300
     assert recall_of(search(index, rows.where("vec_id % 20 = 0"), 10, n_trial_queries=100), vectors, 10) > 0.9
     trial = rows.where("vec_id % 50 = 1").toDF("query_id", "vector").toArrow()
     assert vector_search.recall_curve(index, trial, 10)[3] > 0.95
