@@ -123,6 +123,8 @@ def fit_language_model(
     grams = b"".join(sorted(chosen.select("grams").toArrow()["grams"].to_pylist()))
     landmarks = np.frombuffer(grams, np.uint8).reshape(-1, 1 << spectrum.bits - 3)
     languages = sorted(name for (name,) in sample.select("language").distinct().collect())
+    if len(languages) > n_landmarks:
+        raise ValueError(f"{len(languages)} languages need more than {n_landmarks} landmarks")
     model = LanguageModel(languages, spectrum, landmarks, np.zeros((0, 0)))
     if not languages:
         return model
