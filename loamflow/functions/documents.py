@@ -18,6 +18,15 @@ _STRICT_JSON = {
 _MARKER = f"frame_{uuid.uuid4().hex}"
 
 
+def _is_json_object(text: Column) -> Column:
+    """Whether text starts with a strictly valid JSON object, in which names may be repeated.
+
+    One of Spark's parsers checks the structure but is lenient about quotes. The other is strict but
+    refuses repeated names, so it is shown the objects as arrays.
+    """
+    return F.json_object_keys(text).isNotNull() & F.try_parse_json(F.translate(text, "{:}", "[,]")).isNotNull()
+
+
 def with_document(rows: DataFrame, name: str, text: Column | str, schema: StructType) -> DataFrame:
     """Add ``text`` parsed against ``schema``: null unless it is one whole JSON object.
 
@@ -25,19 +34,17 @@ def with_document(rows: DataFrame, name: str, text: Column | str, schema: Struct
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed inside a frame
     whose end marker only turns up in second place if nothing followed. It also reports wrong
-    types and broken syntax alike. Those rare rows are parsed again without any declared field,
-    which leaves only their syntax to be wrong.
+    types and broken syntax alike. Only those rare rows have their syntax checked again.
     """
     element = StructType(list(schema)).add(_MARKER, "boolean")
     frame = StructType().add(_MARKER, ArrayType(element)).add("fault", "string")
     framed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
     items, fault = F.col(f"_frame.{_MARKER}"), F.col("_frame.fault")
-    is_valid_json = F.from_json(fault, "nothing string, fault string", _STRICT_JSON)["fault"].isNull()
-    is_whole = (F.size(items) == 2) & F.get(items, 1)[_MARKER] & is_valid_json
+    is_whole = (F.size(items) == 2) & F.get(items, 1)[_MARKER] & (fault.isNull() | _is_json_object(fault))
     parsed = with_computed(rows, _frame=F.from_json(framed, frame, _STRICT_JSON))
     return with_computed(parsed, **{name: F.when(is_whole, F.get(items, 0).dropFields(_MARKER))}).drop("_frame")
 
 
-def json_number(element: Column) -> Column:
-    """The value of a variant that holds a JSON number. Text such as ``"1.5"`` is not a number."""
-    return F.to_json(element).try_cast("double")
+def json_numbers(variants: str) -> Column:
+    """An array of variants as doubles, null where one is no JSON number. Text such as ``"1.5"`` is none."""
+    return F.expr(f"transform(`{variants}`, element -> try_cast(to_json(element) AS double))")

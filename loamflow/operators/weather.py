@@ -7,7 +7,7 @@ Spark broadcasts it by its measured size and falls back to a shuffle should it e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamflow.functions.documents import json_number, with_document
+from loamflow.functions.documents import json_numbers, with_document
 from loamflow.operators.ranking import top_rows
 from loamflow.operators.readings import usable
 from loamflow.schemas import DAILY_VALUES, WEATHER_COLUMNS, WEATHER_DOCUMENT, WEATHER_HEADER, WEATHER_VARIABLES
@@ -26,7 +26,7 @@ FLAT_WEATHER_FIELDS = (
 
 def parse_daily_arrays(rows: DataFrame) -> DataFrame:
     """Turn the three daily JSON arrays into arrays of doubles; other elements become null."""
-    return rows.withColumns({name: F.transform(name, json_number) for name in DAILY_VALUES})
+    return rows.withColumns({name: json_numbers(name) for name in DAILY_VALUES})
 
 
 def first_daily_value(rows: DataFrame) -> DataFrame:

@@ -76,11 +76,11 @@ def test_a_wrong_type_beside_a_repeated_name_spoils_only_its_own_field(spark):
     texts = [
         '{"a": "x", "n": "wrong", "fw": 1, "fw": 2}',
         '{"a": "old", "a": "x", "n": []}',
-        '{"a": "x", "n": [], "fw": 01}',
+        *(f'{{"a": "x", "n": [], "fw": {broken}}}' for broken in ("01", "'1'", '"\t"', '{"k", 1}', '["k": 1]', "NaN")),
     ]
     rows = frame(spark, [{"place": place, "text": text} for place, text in enumerate(texts)], "place int, text string")
     parsed = with_document(rows, "parsed", "text", StructType.fromDDL("a string, n int"))
-    assert [row["parsed"] for row in records(parsed, "place")] == [{"a": "x", "n": None}] * 2 + [None]
+    assert [row["parsed"] for row in records(parsed, "place")] == [{"a": "x", "n": None}] * 2 + [None] * 6
 
 
 def _is_one_object(text: str) -> bool:
