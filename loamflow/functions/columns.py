@@ -21,9 +21,9 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     place that names it, so filtering on parsed text would parse it over and over. The output of a
     one-row generator stays as it is, while filters on other columns still reach the scan.
     """
-    replaces = not columns.keys().isdisjoint(rows.columns)
-    kept = [name for name in rows.columns if name not in columns] if replaces else ["*"]
-    return rows.select(*kept, F.inline(F.array(F.struct(*named(**columns)))))
+    replaced = ", ".join(f"`{name}`" for name in rows.columns if name in columns)
+    kept = F.expr(f"* EXCEPT ({replaced})" if replaced else "*")
+    return rows.select(kept, F.inline(F.array(F.struct(*named(**columns)))))
 
 
 def exact_stddev(column: str, *, sample: bool = True) -> Column:

@@ -6,8 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loamflow.functions.clock import utc_date
 from loamflow.operators.enrichment import assign_count_batches, enrich_batches, enrich_by_day, with_row_id
@@ -21,7 +20,7 @@ from loamflow.sources.inputs import scan_readings, scan_weather_responses, sprea
 from loamflow.sources.layout import deal_out_by_day, rows_per_task
 from loamflow.sources.scratch import small_frame, staged
 from loamflow.sources.sensor_table import append_table, open_sensor_table
-from loamflow.sources.table import Day, Load, Table, read_table, write_table
+from loamflow.sources.table import Load, Table, read_table, write_table
 from loamflow.sources.weather_service import WeatherSource
 
 
@@ -62,11 +61,6 @@ def produce(spark: SparkSession, source: str, weather: str | LiveWeather, target
     publish_messages(produce_messages(spread(readings, "id"), responses_for(readings, weather)), target)
 
 
-def _tasks_per_day(rows: DataFrame, day: Column) -> dict[Day, int]:
-    sizes, task_rows = rows.groupBy(day.cast("string")).count().collect(), rows_per_task(rows.sparkSession)
-    return {one_day: math.ceil(n_rows / task_rows) for one_day, n_rows in sizes}
-
-
 @contextmanager
 def enriched(messages: DataFrame) -> Iterator[DataFrame]:
     """The enriched rows of ``messages``, partitioned for the sensor table, for use within the block.
@@ -74,8 +68,8 @@ def enriched(messages: DataFrame) -> Iterator[DataFrame]:
     Parsing JSON is the costly part, so the decoded rows are staged in columns and parsed only once.
     """
     with staged(with_value(decode_messages(messages))) as decoded:
-        n_files = _tasks_per_day(decoded, F.col("date"))
-        yield enrich_by_day(decoded if "message_id" in decoded.columns else with_row_id(decoded), n_files)
+        distinct = decoded if "message_id" in decoded.columns else with_row_id(decoded)
+        yield enrich_by_day(distinct, rows_per_task(messages.sparkSession))
 
 
 def load_messages(messages: DataFrame, table: str, load: Load | None = None) -> DataFrame:
@@ -104,9 +98,10 @@ def load_by_arrival_day(messages: DataFrame, table: str) -> None:
     That is the layout of a table loaded once a day, made in a single job.
     """
     day = utc_date("received_at")
+    sizes, task_rows = messages.groupBy(day.cast("string")).count().collect(), rows_per_task(messages.sparkSession)
+    n_tasks = {arrival_day: math.ceil(n_rows / task_rows) for arrival_day, n_rows in sizes}
     with enriched(messages) as rows:
-        by_day = deal_out_by_day(rows, day, _tasks_per_day(messages, day))
-        append_table(by_day, table, rebalance=False)
+        append_table(deal_out_by_day(rows, day, n_tasks), table, rebalance=False)
 
 
 def produce_and_load(

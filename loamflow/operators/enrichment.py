@@ -10,20 +10,19 @@ Dashboards depend on these names and formulas, and some names promise more than
 ``sensor_series`` and ``seasons`` have the per-sensor rate and the true running totals.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions import agronomy
 from loamflow.functions.agronomy import BASE_TEMPERATURE, FIELD_CAPACITY, MOISTURE_UNIT, SALINITY_UNIT, has_unit
-from loamflow.functions.columns import named, with_computed
+from loamflow.functions.columns import named
 from loamflow.operators.joins import join_skewed
 from loamflow.operators.readings import with_value
 from loamflow.operators.slices import SLICE_COLUMNS, SlicedWindow, most_cuts, with_position
 from loamflow.operators.weather import attach_weather
 from loamflow.schemas import DAILY_ET0, DAILY_RAIN, DAILY_TEMPERATURE, SITE, SITE_AGGREGATES
-from loamflow.sources.scratch import small_frame
 
 SITE_AND_TIME = ("site_id", "local_time")
 
@@ -42,40 +41,48 @@ CONTENT_ORDER = (
 )
 
 
+def _row_metrics(field_capacity: float = FIELD_CAPACITY, base: float = BASE_TEMPERATURE) -> dict[str, Column]:
+    return {
+        "soil_moisture_content": F.when(has_unit(MOISTURE_UNIT), F.col("value")),
+        "soil_salinity": F.when(has_unit(SALINITY_UNIT), F.col("value")),
+        "soil_moisture_deficit": agronomy.moisture_deficit("value", field_capacity),
+        "gdd": agronomy.degree_days(DAILY_TEMPERATURE, base),
+        "water_stress_index": agronomy.stress_index("value", field_capacity),
+    }
+
+
+def _with_metric(rows: DataFrame, name: str, **constants: float) -> DataFrame:
+    return rows.withColumn(name, _row_metrics(**constants)[name])
+
+
 def soil_moisture_content(rows: DataFrame) -> DataFrame:
     """Add the value of moisture readings; null for other units."""
-    return with_value(rows).withColumn("soil_moisture_content", F.when(has_unit(MOISTURE_UNIT), F.col("value")))
+    return _with_metric(with_value(rows), "soil_moisture_content")
 
 
 def soil_salinity(rows: DataFrame) -> DataFrame:
     """Add the value of salinity readings; null for other units."""
-    return with_value(rows).withColumn("soil_salinity", F.when(has_unit(SALINITY_UNIT), F.col("value")))
+    return _with_metric(with_value(rows), "soil_salinity")
 
 
 def soil_moisture_deficit(rows: DataFrame, field_capacity: float = FIELD_CAPACITY) -> DataFrame:
     """Add field capacity minus the value."""
-    return with_value(rows).withColumn("soil_moisture_deficit", agronomy.moisture_deficit("value", field_capacity))
+    return _with_metric(with_value(rows), "soil_moisture_deficit", field_capacity=field_capacity)
 
 
 def growing_degree_days(rows: DataFrame, base: float = BASE_TEMPERATURE) -> DataFrame:
     """Add ``gdd``: the day's mean air temperature minus ``base``."""
-    return rows.withColumn("gdd", agronomy.degree_days(DAILY_TEMPERATURE, base))
+    return _with_metric(rows, "gdd", base=base)
 
 
 def water_stress_index(rows: DataFrame, field_capacity: float = FIELD_CAPACITY) -> DataFrame:
     """Add the value as a share of field capacity."""
-    return with_value(rows).withColumn("water_stress_index", agronomy.stress_index("value", field_capacity))
+    return _with_metric(with_value(rows), "water_stress_index", field_capacity=field_capacity)
 
 
 def row_metrics(rows: DataFrame) -> DataFrame:
     """Add the five metrics that follow from each row alone."""
-    return (
-        rows.transform(soil_moisture_content)
-        .transform(soil_salinity)
-        .transform(soil_moisture_deficit)
-        .transform(growing_degree_days)
-        .transform(water_stress_index)
-    )
+    return with_value(rows).withColumns(_row_metrics())
 
 
 def _if_keyed(column: str) -> Column:
@@ -159,35 +166,46 @@ def enrich(decoded: DataFrame) -> DataFrame:
     return row_metrics(site_metrics(decoded, order=_order_of(decoded))).drop("value")
 
 
-def enrich_by_day(decoded: DataFrame, n_files: Mapping[str | None, int]) -> DataFrame:
-    """The rows of :func:`enrich`, partitioned for writing. ``n_files`` has a number for every ``date`` in them.
+def _with_written_day(rows: DataFrame) -> DataFrame:
+    """Add ``_day``: the date that ``local_time`` starts with, as text that is in the same order as the times.
+
+    Other text keeps as much as looks like a date, and a mark if it sorts after the dates that start
+    so. However many invalid times there are, they thus make few days.
+    """
+    start = F.regexp_extract("local_time", r"^([0-9]{4}(-([0-9]{2}(-[0-9]{0,2})?|[0-9]?))?|[0-9]{0,3})", 0)
+    is_after = "substr(local_time, length(_day) + 1, 1) > substr('9999-99-99', length(_day) + 1, 1)"
+    day = F.expr(f"if(length(_day) < 10 AND {is_after}, _day || '~', _day)")
+    return rows.withColumn("_day", start).withColumn("_day", day)
+
+
+def enrich_by_day(decoded: DataFrame, rows_per_file: int) -> DataFrame:
+    """The rows of :func:`enrich`, partitioned for writing each day as files of about that many rows.
 
     The one shuffle of the rows serves both the windows and the write. It separates a site's days, so
     the last value of each day goes along to the next one as an extra row, which is dropped again.
     """
-    days = F.split(F.lit(",".join(sorted(filter(None, n_files)))), ",")
-    # The last date that is not after the time as text, which keeps even invalid times in order.
-    nearest = F.array_max(F.filter(days, lambda day: (day != "") & (day <= F.col("local_time"))))
-    day = F.when(F.expr("startswith(local_time, string(date))"), F.col("date")).otherwise(nearest.cast("date"))
-    rows, order = with_computed(with_value(decoded), _day=day), _order_of(decoded)
-
-    last = rows.groupBy("site_id", "_day").agg(F.max(F.struct(*order, "value"))["value"].alias("value"))
-    handed_on = last.withColumn("value", F.lag("value", 1, 0.0).over(Window.partitionBy("site_id").orderBy("_day")))
+    rows, order = _with_written_day(with_value(decoded)), _order_of(decoded)
+    last = F.max(F.struct(*order, "value"))["value"]
+    site_days = rows.groupBy("site_id", "_day").agg(F.count("*").alias("n_rows"), last.alias("value"))
+    before = "lag(value, 1, 0D) OVER (PARTITION BY site_id ORDER BY _day) AS value"
     # Without a time, such a row comes first in its day.
-    handed_on = handed_on.where("_day IS NOT NULL").selectExpr("*", "0 AS _slice", "true AS _is_extra")
+    handed_on = site_days.selectExpr("site_id", "_day", before, "0 AS _slice", "true AS _is_extra")
+    handed_on = handed_on.where("_day IS NOT NULL")
+
+    # One row for each day that fills more than a file.
+    sizes = site_days.groupBy(F.col("_day").alias("_large_day"))
+    sizes = sizes.agg(F.ceil(F.sum("n_rows") / rows_per_file).alias("_n_files")).where("_n_files > 1")
 
     window = SlicedWindow(["_day", "site_id"], order, placed_by=["_file"])
     sliced = window.cut(rows, carry=["value"])
-    # One row per day, so the calendar bounds what is broadcast.
-    files = F.broadcast(small_frame(decoded.sparkSession, list(n_files.items()), "_filed date, _n_files int"))
     placed = (
         sliced.unionByName(handed_on, allowMissingColumns=True)
-        .join(files, F.expr("_day <=> _filed"), "left")
-        .withColumn("_file", F.expr("pmod(hash(site_id, _slice), coalesce(_n_files, 1))"))
+        .join(F.broadcast(sizes), F.expr("_day <=> _large_day"), "left")
+        .withColumn("_file", F.expr("pmod(hash(site_id, _slice), _n_files)"))
         .repartition("_day", "_file")
     )
     measured = window.with_peer_aggregates(_with_depletion(window, placed), sliced, **_site_aggregates())
-    working = ("value", "_day", "_is_extra", "_file", *files.columns, *SLICE_COLUMNS)
+    working = ("value", "_day", "_is_extra", "_file", "_large_day", "_n_files", *SLICE_COLUMNS)
     return row_metrics(measured.where("_is_extra IS NULL")).drop(*working)
 
 

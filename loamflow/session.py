@@ -7,13 +7,18 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Late messages make many small days, which cost by the file and not by the byte.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Some streams remember more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Streams and loads run the same plans again and again; this keeps their code compiled.
+    # Streams and loads run the same plans again and again; these two keep their code compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, which is slow for wide rows.
+    "spark.sql.ui.explainMode": "simple",
     # Listing a year of daily folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of each expression slows plan building severalfold.
