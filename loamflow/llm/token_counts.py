@@ -15,6 +15,7 @@ import json
 import math
 import operator
 import re
+import sys
 import unicodedata
 from array import array
 
@@ -30,9 +31,10 @@ from loamflow.llm.vocabularies import read_vocabulary
 
 # What a worker remembers before it starts afresh: characters of words, and verdicts on token pairs.
 MEMO_CHARS = 10_000_000
-MEMO_PAIRS = 500_000
+MEMO_PAIRS = 1_000_000
 # Stands for a special string among the symbols; the byte-level alphabet has no such character.
 _SPECIAL = "\0"
+_START = -1
 _NO_STEP = bytes(2)
 
 
@@ -62,10 +64,12 @@ class MergeTable:
                 self._halves.append(pair)
         self._inner = {token: number for token, number in numbers.items() if not token.endswith(suffix)}
         self._final = {token.removesuffix(suffix): n for token, n in numbers.items() if token.endswith(suffix)}
-        self._verdicts: dict[int, bool] = {}
+        # For each token, and lastly for the start of a piece: the verdicts on the symbols that followed it.
+        self._verdicts: list[dict[str, int]] = [{} for _ in range(len(self._halves) + 1)]
+        self._n_verdicts = 0
         self._symbols = ""
         # By prefix: its last token and its count if the piece goes on, and its count if it ends there.
-        self._last, self._going_on, self._ended = [0], [0], [0]
+        self._last, self._going_on, self._ended = [_START], [0], [0]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first, looking for one across it that would come sooner."""
@@ -78,33 +82,40 @@ class MergeTable:
             undone, left, right = (left, halves[1], right) if left > right else (right + 1, left, halves[0])
         return False
 
-    def _last_token(self, tokens: dict[str, int], stop: int) -> tuple[int, int]:
-        """The one of ``tokens`` that ends the prefix up to ``stop``, and that prefix's count."""
-        symbols, last, verdicts = self._symbols, self._last, self._verdicts
-        for start in range(stop - 1, 0, -1):
-            token = tokens.get(symbols[start:stop])
-            if token is not None:
-                pair = last[start] << 24 | token
-                fits = verdicts.get(pair)
-                if fits is None:
-                    fits = verdicts[pair] = self._stay_apart(last[start], token)
-                if fits:
-                    return token, self._going_on[start] + 1
-        return tokens[symbols[:stop]], 1
+    def _judge(self, before: int, symbols: str) -> int:
+        """Whether ``symbols`` are one token after ``before``: bit 0 as a final one, above it 1 + the inner one."""
+
+        def fits(token: int) -> bool:
+            return token >= 0 and (before == _START or self._stay_apart(before, token))
+
+        if self._n_verdicts >= MEMO_PAIRS:
+            self._verdicts[:], self._n_verdicts = ({} for _ in self._verdicts), 0
+        inner, final = self._inner.get(symbols, -1), self._final.get(symbols, -1)
+        verdict = self._verdicts[before][sys.intern(symbols)] = (inner + 1) * fits(inner) << 1 | fits(final)
+        self._n_verdicts += 1
+        return verdict
 
     def counts(self, symbols: str) -> list[int]:
         """The token count of each prefix of a piece. The list is valid until the next call."""
-        if len(self._verdicts) > MEMO_PAIRS:
-            self._verdicts.clear()
-        shared = _shared_length(self._symbols, symbols)
-        self._symbols = symbols
-        del self._last[shared + 1 :], self._going_on[shared + 1 :], self._ended[shared + 1 :]
+        verdicts, last, going_on, ended = self._verdicts, self._last, self._going_on, self._ended
+        shared, self._symbols = _shared_length(self._symbols, symbols), symbols
+        del last[shared + 1 :], going_on[shared + 1 :], ended[shared + 1 :]
         for stop in range(shared + 1, len(symbols) + 1):
-            token, count = self._last_token(self._inner, stop)
-            self._last.append(token)
-            self._going_on.append(count)
-            self._ended.append(self._last_token(self._final, stop)[1])
-        return self._ended
+            # Exactly one inner token and one final token end here and fit.
+            start, missing = stop, 2
+            while missing:
+                start -= 1
+                verdict = verdicts[last[start]].get(symbols[start:stop])
+                if verdict is None:
+                    verdict = self._judge(last[start], symbols[start:stop])
+                if verdict & 1:
+                    ended.append(going_on[start] + 1)
+                    missing -= 1
+                if verdict > 1:
+                    last.append((verdict >> 1) - 1)
+                    going_on.append(going_on[start] + 1)
+                    missing -= 1
+        return ended
 
 
 class PrefixCounter:
