@@ -28,6 +28,7 @@ from loamflow.sources.scratch import materialize
 BITS = 64
 SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_ROWS_AT_ONCE = 64
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -100,17 +101,30 @@ def _meeting_blocks(blocks: DataFrame) -> DataFrame:
     return pairs.where((F.size("a") > 1) | (F.col("a") != F.col("b"))).select("a", "b")
 
 
-def _spanning_links(near: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A link from each member of two blocks to the smallest that the matrix ``near`` lets it reach."""
-    rows, columns = np.nonzero(near)
+def _near_pairs(a: np.ndarray, b: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places in two blocks of the fingerprints that link, a few rows at a time."""
+    for first in range(0, len(a), _ROWS_AT_ONCE):
+        distances = np.bitwise_count((a[first : first + _ROWS_AT_ONCE, None] ^ b).view(np.uint64))
+        if distances.min() <= max_distance:
+            rows, columns = np.nonzero(distances <= max_distance)
+            yield first + rows, columns
+
+
+def _spanning_links(a: np.ndarray, b: np.ndarray, max_distance: int) -> np.ndarray | None:
+    """A link from each member of two blocks to the smallest that it reaches in them, if any two link."""
+    pairs = _near_pairs(a, b, max_distance)
+    if (first_pairs := next(pairs, None)) is None:
+        return None
     members, positions = np.unique(np.concatenate([a, b]), return_inverse=True)
-    left, right, roots = positions[rows], positions[len(a) + columns], np.arange(len(members))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        left, right = roots[left], roots[right]
+    roots = np.arange(len(members))
+    for rows, columns in itertools.chain([first_pairs], pairs):
+        left, right = roots[positions[rows]], roots[positions[len(a) + columns]]
+        while (apart := left != right).any():
+            left, right = left[apart], right[apart]
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            left, right = roots[left], roots[right]
     return np.stack([members, members[roots]])[:, members != members[roots]]
 
 
@@ -121,18 +135,14 @@ def _verified_links(pairs: DataFrame, max_distance: int) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = [
-                _spanning_links(near, a, b)
-                for a, b in zip(lists(batch["a"]), lists(batch["b"]))
-                if (near := np.bitwise_count((a[:, None] ^ b).view(np.uint64)) <= max_distance).any()
-            ]
-            if links:
+            found = (_spanning_links(a, b, max_distance) for a, b in zip(lists(batch["a"]), lists(batch["b"])))
+            if links := [some for some in found if some is not None]:
                 yield pa.record_batch(list(np.hstack(links)), names=["a", "b"])
 
     return pairs.mapInArrow(verify, "a long, b long")
 
 
-def with_components(prints: DataFrame, *, max_distance: int = 4, block_size: int = 512) -> DataFrame:
+def with_components(prints: DataFrame, *, max_distance: int = 4, block_size: int = 4_096) -> DataFrame:
     """Add ``component_id`` to rows with a ``doc_id`` and a ``fingerprint``: the smallest id that links lead to.
 
     Fingerprints link if at most ``max_distance`` bits differ, and no link is missed. A row without an
