@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.functions.columns import named
-from loamflow.llm.batches import annotate, bounded, list_array, per_worker
+from loamflow.llm.batches import annotate, list_array, per_worker
 from loamflow.operators.joins import join_skewed
 from loamflow.operators.ranking import top_rows
 from loamflow.sources.scratch import materialize
@@ -32,6 +32,8 @@ BLOCK_DIMS = 16
 ABANDON_SIGMAS = 3.0
 _KMEANS_ROUNDS = 8
 _CELLS_AT_ONCE = 1 << 20
+# The queries that probe a list meet each of its shards in parts of about this many numbers.
+_PART_VALUES = 1 << 18
 _HITS = "query_id long, vec_id long, score double, list_id int"
 
 
@@ -93,6 +95,15 @@ def _fit_quantizer(sample: np.ndarray, n_lists: int, seed: int) -> Quantizer:
     return quantizer
 
 
+def _in_parts(rows: DataFrame, part_rows: float) -> tuple[DataFrame, DataFrame]:
+    """The ``members`` of each list, split by their first column into parts of about that size, and ``n_parts``."""
+    # There is one size per list.
+    sizes = F.broadcast(rows.groupBy("list_id").agg(F.ceil(F.count("*") / part_rows).alias("n_parts")))
+    part = F.pmod(F.xxhash64(rows.columns[0]), "n_parts").alias("part")
+    members = F.collect_list(F.struct(*rows.drop("list_id").columns)).alias("members")
+    return rows.join(sizes, "list_id").groupBy("list_id", part).agg(members), sizes
+
+
 def build_index(
     vectors: DataFrame,
     *,
@@ -115,7 +126,7 @@ def build_index(
 
     lengths = rows.groupBy(F.size("vector").alias("n_dims")).agg(F.count("*"), F.sum("n").alias("n"))
     n_dims, n_rows, _ = lengths.orderBy(F.desc("n"), "n_dims").first() or (1, 0, 0)
-    rows = rows.where(F.size("vector") == n_dims).drop("n")
+    rows = rows.where(F.size("vector") == n_dims).select("vec_id", "vector")
     sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(max(max_sample_values // n_dims, 1)).toArrow()
     n_lists = max(min(math.isqrt(n_rows) // 2, len(sample) // 8), 1)
     quantizer = _fit_quantizer(_matrix(sample["vector"], n_dims), n_lists, seed)
@@ -129,14 +140,8 @@ def build_index(
         return [list_array(get_quantizer().column_blocks(matrix).ravel() for matrix in matrices)]
 
     listed = materialize(annotate(rows, F.col("vector"), "list_id int", assign))
-    sizes = listed.groupBy("list_id").agg(F.ceil(F.count("*") * n_dims / shard_values).alias("n_shards"))
-    # There is one size per list.
-    shards = (
-        listed.join(F.broadcast(sizes), "list_id")
-        .groupBy("list_id", F.pmod(F.xxhash64("vec_id"), "n_shards"))
-        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
-        .select("list_id", *named(vec_ids=F.col("members.vec_id"), vectors=F.flatten("members.vector")))
-    )
+    shards, _ = _in_parts(listed, shard_values / n_dims)
+    shards = shards.select("list_id", *named(vec_ids=F.col("members.vec_id"), vectors=F.flatten("members.vector")))
     shards = materialize(annotate(shards, F.col("vectors"), "blocks array<float>", rotate))
     return VectorIndex(quantizer, shards, copies)
 
@@ -180,21 +185,21 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield dict(zip(batch.schema.names, values))
 
 
-def _scan(shard: dict, quantizer: Quantizer, k: int) -> Iterator[pa.RecordBatch]:
-    """The best hits in a shard for the queries that probe it, none of them below its query's floor."""
-    n_dims, size = len(quantizer.rotation), len(shard["vec_ids"])
-    vectors, all_queries = (shard[name].reshape(-1, n_dims).astype(float) for name in ("vectors", "queries"))
-    blocks, norms = shard["blocks"].reshape(-1, size, BLOCK_DIMS), np.linalg.norm(vectors, axis=1)
+def _scan(tile: dict, quantizer: Quantizer, k: int) -> Iterator[pa.RecordBatch]:
+    """The best hits in a shard for some queries, none of them below its query's floor."""
+    n_dims, size = len(quantizer.rotation), len(tile["vec_ids"])
+    vectors, all_queries = (tile[name].reshape(-1, n_dims).astype(float) for name in ("vectors", "queries"))
+    blocks, norms = tile["blocks"].reshape(-1, size, BLOCK_DIMS), np.linalg.norm(vectors, axis=1)
     at_once = max(4 * _CELLS_AT_ONCE // vectors.size, 1)
     for run in (slice(start, start + at_once) for start in range(0, len(all_queries), at_once)):
-        queries, floors = all_queries[run], shard["floors"][run]
+        queries, floors = all_queries[run], tile["floors"][run]
         # The squared distance of directions at which a score equals the floor, with room for rounding.
         limits = (2 + 1e-4 - 2 * (floors / np.linalg.norm(queries, axis=1))[:, None] / norms).astype(np.float32)
         rows, columns = surviving_pairs(quantizer.column_blocks(queries), blocks, limits, n_dims)
         scores = (queries[rows] * vectors[columns]).sum(axis=1)
         good = scores >= floors[rows]
-        query_ids, vec_ids = shard["query_ids"][run][rows[good]], shard["vec_ids"][columns[good]]
-        yield _best(query_ids, vec_ids, scores[good], shard["list_id"], k)
+        query_ids, vec_ids = tile["query_ids"][run][rows[good]], tile["vec_ids"][columns[good]]
+        yield _best(query_ids, vec_ids, scores[good], tile["list_id"], k)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -203,27 +208,27 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _probe(index: VectorIndex, queries: DataFrame, places: slice, k: int) -> DataFrame:
-    """Scan the lists at those ``places`` of each query's order. Queries travel to a list in blocks."""
+    """Scan the lists at those ``places`` of each query's order, in tiles of a shard and a part of its queries."""
     n_dims = len(index.quantizer.rotation)
     get_quantizer = per_worker(queries.sparkSession, Quantizer, *index.quantizer)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[run] for batch in batches for run in bounded(batch["vector"])):
-            ids, floors = block["query_id"].to_numpy(), block["floor"].to_numpy()
-            vectors = block["vector"].flatten().to_numpy().reshape(-1, n_dims)
-            probed = get_quantizer().probe_order(vectors)[:, places]
-            order = np.argsort(probed, axis=None, kind="stable")
-            lists, starts = np.unique(probed.ravel()[order], return_index=True)
-            for list_id, rows in zip(lists.astype(np.int32), np.split(order // probed.shape[1], starts[1:])):
-                packed = [list_array([values[rows].ravel()]) for values in (ids, floors, vectors)]
-                yield pa.record_batch([[list_id], *packed], names=["list_id", "query_ids", "floors", "queries"])
+    def choose(vectors: pa.Array) -> list:
+        return [list_array(get_quantizer().probe_order(_matrix(vectors, n_dims))[:, places])]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _each_row(batches):
-            yield from _scan(shard, get_quantizer(), k)
-
-    schema = f"list_id int, query_ids array<long>, floors array<double>, queries {dict(queries.dtypes)['vector']}"
-    return queries.mapInArrow(route, schema).join(index.shards, "list_id").mapInArrow(scan, _HITS)
+        for tile in _each_row(batches):
+            yield from _scan(tile, get_quantizer(), k)
+
+    chosen = materialize(annotate(queries, F.col("vector"), "lists array<int>", choose))
+    probes = chosen.select("query_id", "floor", "vector", F.explode("lists").alias("list_id"))
+    parts, sizes = _in_parts(probes, _PART_VALUES / n_dims)
+    parts = parts.select(
+        "list_id",
+        "part",
+        *named(query_ids=F.col("members.query_id"), floors=F.col("members.floor"), queries=F.flatten("members.vector")),
+    )
+    shards = index.shards.join(sizes, "list_id").withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+    return parts.join(shards, ["list_id", "part"]).mapInArrow(scan, _HITS)
 
 
 def recall_curve(index: VectorIndex, sample: pa.Table, k: int) -> np.ndarray:

@@ -30,12 +30,11 @@ def recall_of(found, vectors: np.ndarray, k: int) -> float:
     return n_true / len(found)
 
 
-def test_clustered_vectors_of_any_norm_need_few_lists_and_piles_of_copies_are_merged_or_split(spark):
+def test_clustered_vectors_of_any_norm_need_few_lists_and_copies_are_indexed_once(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(40, 50))[rng.integers(40, size=6_000)] + 0.4 * rng.normal(size=(6_000, 50))
     vectors = (vectors * rng.lognormal(0, 0.3, (6_000, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
-    vectors[1::6] = vectors[1] + 1e-2 * rng.normal(size=(1_000, 50))
     rows = table(spark, enumerate(vectors))
     index = build_index(rows, shard_values=50 * 200, max_sample_values=50 * 2_000)
     sizes = values(index.shards.selectExpr("size(vec_ids) AS n"), "n")
@@ -45,6 +44,16 @@ def test_clustered_vectors_of_any_norm_need_few_lists_and_piles_of_copies_are_me
     assert vector_search.recall_curve(index, trial, 10)[3] > 0.95
 
 
+def test_a_crowd_of_near_copies_is_searched_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_PART_VALUES", 20 * 8)
+    vectors = np.random.default_rng(4).normal(size=(1_500, 20)).astype(np.float32)
+    vectors[::3] = vectors[0] + vectors[::3] / 100
+    rows = table(spark, enumerate(vectors))
+    index = build_index(rows, shard_values=20 * 30)
+    assert max(values(index.shards.selectExpr("size(vec_ids) AS n"), "n")) < 50
+    assert recall_of(search(index, rows.where("vec_id % 20 = 0"), 10), vectors, 10) > 0.9
+
+
 def test_the_tests_abandon_most_far_candidates_early_and_hardly_any_near_one():
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(30, 128))[rng.integers(30, size=900)] + 0.5 * rng.normal(size=(900, 128))
