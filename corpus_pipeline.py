@@ -8,10 +8,13 @@ all texts without words, those that were all boilerplate included, and one of an
 texts are processed whole, extra columns are dropped, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamflow.llm import boilerplate, byte_bpe, mixing, queries, simhash
+from loamflow.session import build_session
 from loamflow.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -23,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents without the lines that many sources share, and with ``n_chars`` to match."""
-    cleaned = boilerplate.remove_boilerplate(docs)
+    """All documents, with each line that many sources share left only once, and ``n_chars`` to match."""
+    cleaned = boilerplate.remove_boilerplate(docs, keep_first=True)
     n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, mix and encode a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

@@ -66,11 +66,26 @@ def widespread_lines(
     return certain.unionByName(counted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True)))
 
 
+def _after_the_first(hits: DataFrame) -> DataFrame:
+    hits = materialize(hits.withColumn("place", F.expr("(doc_id IS NULL AS lacks_id, doc_id, key, position)")))
+    firsts = hits.groupBy("line_hash").agg(F.min("place").alias("first_place"))
+    return join_skewed(hits, firsts, ["line_hash"]).where("place != first_place")
+
+
 def remove_boilerplate(
-    docs: DataFrame, *, min_sites: int = 5, doc_id: str = "doc_id", text: str = "text", site: str = "source"
+    docs: DataFrame,
+    *,
+    min_sites: int = 5,
+    keep_first: bool = False,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    site: str = "source",
 ) -> DataFrame:
     """Take every line that ``min_sites`` sites or more have out of the texts, and add ``n_removed_lines``.
 
+    With ``keep_first``, such a line stays once, in the document with the smallest id, so that an article
+    which many sites have copied does not vanish from the corpus.
+
     Lines end at ``\\n``. Blank lines stay, and so does every row: a text that is all boilerplate becomes
     empty, and a null or empty one stays as it is. A document without a site adds to no line's spread
     but is cleaned like the others. Long texts are cleaned whole. Null or repeated ids do no harm,
@@ -78,7 +93,9 @@ def remove_boilerplate(
     """
     widespread = materialize(widespread_lines(docs, min_sites=min_sites, text=text, site=site).select("line_hash"))
     key, removed = spare_name(docs, "row_key"), spare_name(docs, "removed")
-    hits = _lines(docs, text, key=row_key(doc_id, text)).join(widespread, "line_hash", "left_semi")
+    lines = _lines(docs, text, doc_id=F.col(doc_id), key=row_key(doc_id, text))
+    hits = lines.join(widespread, "line_hash", "left_semi")
+    hits = _after_the_first(hits) if keep_first else hits
     removals = materialize(hits.groupBy(F.col("key").alias(key)).agg(F.collect_set("position").alias(removed)))
 
     def without_removed(lines: Column) -> Column:

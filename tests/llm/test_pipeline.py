@@ -17,8 +17,9 @@ FOOTER = "All rights reserved."
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     rng, langs = random.Random(1), list(SYLLABLES) * 120
     clean = [prose(rng, 100, lang) for lang in langs[:N_CLEAN]]
+    clean[-1] += f"\n{FOOTER}"
     toxic = [with_words(rng, prose(rng, 100, lang), rng.choices(INSULTS, k=4)) for lang in langs[:N_TOXIC]]
-    # These become copies only once their footer is gone.
+    # These become copies only once their footer is gone, which stays where it came first.
     copies = [text + f"\n{FOOTER}" * 40 for text in clean[:20]]
     docs = docs_of(spark, clean + toxic + copies, lang=langs, source=itertools.cycle("abcdefg"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
