@@ -127,7 +127,7 @@ class PrefixCounter:
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         specials = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(specials) or "(?!)")
-        self._irregular = re.compile("|".join(["'", r"\s\s", *specials]))
+        self._irregular = re.compile("|".join([r"\s\s", *specials]))
         # A window may begin inside one special string and end inside the next.
         self._context = 2 * max(map(len, specials), default=0) + 8
         self._merges = MergeTable(json.loads(definition)["model"])
@@ -163,6 +163,9 @@ class PrefixCounter:
         return bytes(steps)
 
     def _piece_steps(self, piece: str, symbols: str) -> bytes:
+        if piece[0] == "'" and piece[-1].isalpha():
+            # Half a contraction is two pieces.
+            return self._irregular_steps(piece)
         counts = self._merges.counts(symbols)
         if len(symbols) != len(piece):
             counts = [counts[offset] for offset in itertools.accumulate(map(len, map(str.encode, piece)), initial=0)]
