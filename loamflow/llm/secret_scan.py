@@ -228,16 +228,17 @@ def scan_secrets(
     content = text_or_empty(text)
 
     def places(matches: Column) -> Column:
-        return F.transform(matches, lambda match: F.struct(*named(start=match["start"], end=match["end"])))
+        """Start and end in one number, as Spark compares sets of numbers by hash but sets of structs by pairs."""
+        return F.transform(matches, lambda match: F.shiftleft(match["start"].cast("long"), 32) + match["end"])
 
     def in_order(known: Column) -> Column:
         random = F.array_except(places(_random_matches(content, min_length, false_discovery_rate)), F.flatten(known))
         ranked = F.transform(
             F.concat(known, F.array(random)),
-            lambda found, rank: F.transform(found, lambda at: F.array(at["start"], rank, at["end"])),
+            lambda found, rank: F.transform(found, lambda at: F.array(F.shiftright(at, 32), rank, at % (1 << 32))),
         )
         return F.transform(
-            F.sort_array(F.flatten(ranked)),
+            F.sort_array(F.flatten(ranked)).cast("array<array<int>>"),
             lambda span: F.struct(*named(kind=F.lit(list(KINDS))[span[1]], start=span[0], end=span[2])),
         )
 
