@@ -110,13 +110,14 @@ def _numbers(values: Sequence[float]) -> Column:
     return F.lit(list(values)).cast("array<double>")
 
 
-def _descend(members: DataFrame, steps: list[tuple[float, list[float]]]) -> DataFrame:
+def _descend(members: DataFrame, steps: list[tuple[float, list[float]]], max_rate: float) -> DataFrame:
     """``rate`` and ``last_rate`` after some steps, each with its momentum and its gradient by domain."""
     if not steps:
         return members
     listed = ", ".join(f"array({', '.join(f'{x!r}D' for x in (momentum, *gradient))})" for momentum, gradient in steps)
     pull = " + ".join(f"posteriors[{d}] * step[{d + 1}]" for d in range(len(steps[0][1])))
-    projected = f"greatest(now.rate + step[0] * (now.rate - now.last_rate) - sign(n_tokens) * ({pull}), 0D)"
+    free = f"now.rate + step[0] * (now.rate - now.last_rate) - sign(n_tokens) * ({pull})"
+    projected = f"least(greatest({free}, 0D), double('{max_rate}'))"
     take = f"(now, step) -> ({projected} AS rate, now.rate AS last_rate)"
     moved = f"aggregate(array({listed}), (rate, last_rate), {take})"
     return members.selectExpr("* EXCEPT (rate, last_rate)", f"inline(array({moved}))")
@@ -128,7 +129,7 @@ def _expected_tokens(members: DataFrame, n_domains: int) -> np.ndarray:
 
 
 def _least_squares(
-    members: DataFrame, supply: np.ndarray, expected: np.ndarray, targets: np.ndarray, tolerance: float
+    members: DataFrame, supply: np.ndarray, expected: np.ndarray, targets: np.ndarray, max_rate: float, tolerance: float
 ) -> tuple[DataFrame, np.ndarray]:
     """The members at their fitted rates, and the tokens that those are expected to give."""
 
@@ -142,14 +143,14 @@ def _least_squares(
         momentum = streak / (streak + 3)
         steps.append((momentum, ((expected + momentum * (expected - before) - targets) / supply).tolist()))
         if len(steps) == _STEPS_PER_WRITE:
-            members, steps = materialize(_descend(members, steps)), []
-        before, expected = expected, _expected_tokens(_descend(members, steps), len(supply))
+            members, steps = materialize(_descend(members, steps, max_rate)), []
+        before, expected = expected, _expected_tokens(_descend(members, steps, max_rate), len(supply))
         has_stalled = loss(expected) >= (1 - tolerance) * loss(before)
         if has_stalled and not streak:
             _log.warning("The targets cannot be met; the best fit is off by %s tokens", (expected - targets).round())
             break
         streak = 0 if has_stalled else streak + 1
-    return _descend(members, steps), expected
+    return _descend(members, steps, max_rate), expected
 
 
 def fit_rates(
@@ -158,6 +159,7 @@ def fit_rates(
     weights: Mapping[str, float],
     *,
     total_tokens: float | None = None,
+    max_rate: float = math.inf,
     tolerance: float = 1e-3,
 ) -> Mixture:
     """Fit a rate to each row of :func:`domain_posteriors`, so that domains share the tokens by ``weights``.
@@ -165,18 +167,20 @@ def fit_rates(
     ``total_tokens`` is by default what the corpus has. A domain without a weight gets none of it. A
     domain of which the corpus has not one token is left out, and the others share its weight; if that
     leaves no weight, all rates are equal. Descent ends when no total is off by more than ``tolerance``
-    of all tokens. Where the posteriors overlap too much for that, it ends at the least-squares fit and
-    logs a warning.
+    of all tokens. Where the posteriors overlap too much for that, or a domain is too scarce for rates
+    up to ``max_rate``, it ends at the least-squares fit and logs a warning.
     """
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     members = materialize(members)
     supply = _expected_tokens(members.withColumn("rate", F.lit(1.0)), len(domains))
     start = float(total_tokens / supply.sum()) if total_tokens is not None and supply.any() else 1.0
+    if start > max_rate:
+        raise ValueError(f"That many tokens need a mean rate of {start:.3g}, which is above {max_rate}")
     members, expected = members.withColumns(dict.fromkeys(("rate", "last_rate"), F.lit(start))), start * supply
     shares = np.array([weights.get(name, 0) for name in domains]) * (supply >= 1)
     targets = expected.sum() * shares / shares.sum() if shares.any() else expected
-    members, expected = _least_squares(members, np.maximum(supply, 1), expected, targets, tolerance)
+    members, expected = _least_squares(members, np.maximum(supply, 1), expected, targets, max_rate, tolerance)
     return Mixture(members.drop("last_rate"), *(dict(zip(domains, totals.tolist())) for totals in (targets, expected)))
 
 

@@ -32,6 +32,8 @@ MAX_LABELLED_ROWS = 20_000
 MAX_TOXICITY = 0.25
 # The share of the tokens for each domain: good text by language, and junk in any language.
 TARGET_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.13, "junk": 0.03}
+# A scarce domain falls short of its share rather than have a document repeated more often than this.
+MAX_RATE = 10
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,7 +63,7 @@ def fit_mixture(docs: DataFrame, folder: str) -> mixing.Mixture:
     labelled = labelled_sample(documents(spark, folder), labels, MAX_LABELLED_ROWS)
     domain = F.when(F.col("quality") == 0, "junk").otherwise(F.col("lang"))
     model = mixing.fit_domain_model(labelled.select("text", domain.alias("domain")))
-    return mixing.fit_rates(mixing.domain_posteriors(docs, model), model.domains, TARGET_WEIGHTS)
+    return mixing.fit_rates(mixing.domain_posteriors(docs, model), model.domains, TARGET_WEIGHTS, max_rate=MAX_RATE)
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:

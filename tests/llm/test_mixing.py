@@ -55,6 +55,11 @@ def test_targets_out_of_reach_get_the_least_squares_fit(spark, caplog):
     assert "cannot be met" in caplog.text
 
 
+def test_a_scarce_domain_is_repeated_no_more_than_allowed(spark):
+    members = members_of(spark, [2, 998], [[1, 0], [0, 1]])
+    assert rates_of(fit_rates(members, "ab", {"a": 1, "b": 1}, max_rate=4)) == pytest.approx([4, 500 / 998])
+
+
 def test_absent_domains_give_up_their_weight(spark):
     members = members_of(spark, [100, 300], [[1, 0, 0], [0, 1, 0]])
     assert rates_of(fit_rates(members, "abc", dict.fromkeys("abcd", 1))) == pytest.approx([2, 2 / 3])
