@@ -44,7 +44,7 @@ def responses_for(readings: DataFrame, weather: str | LiveWeather) -> DataFrame:
     a refusal or nothing at all; ``backfill_weather`` makes up for those later.
     """
     spark = readings.sparkSession
-    if isinstance(weather, str):
+    if not isinstance(weather, LiveWeather):
         return scan_weather_responses(spark, weather)
     answers = Table(spark, weather.answers).create(WEATHER_RESPONSES)
     days = usable(readings, (), "date").selectExpr("date AS request_date").distinct()
