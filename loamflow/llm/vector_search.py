@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.columns import named
 from loamflow.llm.batches import annotate, list_array, per_worker
+from loamflow.llm.frames import uniform
 from loamflow.operators.joins import join_skewed
 from loamflow.operators.ranking import top_rows
 from loamflow.sources.scratch import materialize
@@ -127,7 +128,10 @@ def build_index(
     lengths = rows.groupBy(F.size("vector").alias("n_dims")).agg(F.count("*"), F.sum("n").alias("n"))
     n_dims, n_rows, _ = lengths.orderBy(F.desc("n"), "n_dims").first() or (1, 0, 0)
     rows = rows.where(F.size("vector") == n_dims).select("vec_id", "vector")
-    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(max(max_sample_values // n_dims, 1)).toArrow()
+    n_sampled = max(max_sample_values // n_dims, 1)
+    # Thinned first, or every task would send a whole sample's worth of rows to the one that picks.
+    drawn = rows.where(uniform("vector") * n_rows < 2 * n_sampled + 20)
+    sample = drawn.orderBy(F.xxhash64("vec_id", "vector")).limit(n_sampled).toArrow()
     n_lists = max(min(math.isqrt(n_rows) // 2, len(sample) // 8), 1)
     quantizer = _fit_quantizer(_matrix(sample["vector"], n_dims), n_lists, seed)
     get_quantizer = per_worker(vectors.sparkSession, Quantizer, *quantizer)
