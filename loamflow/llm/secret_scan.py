@@ -7,8 +7,9 @@ correlation. The *departure* is the length of the vector of their z-scores.
 
 Names, paths and sequences depart further the longer they are, by ``STRUCTURE * sqrt(length)`` or
 more. Taking that as the null hypothesis gives each candidate a p-value that is small only if it
-stays random for long enough, and the Benjamini-Hochberg rule picks the discoveries among the
-candidates of a text, with weights that grow with length (Genovese, Roeder and Wasserman, 2006).
+stays random for long enough. The Benjamini-Hochberg rule picks the discoveries among the candidates
+of the whole corpus, with weights that grow with length (Genovese, Roeder and Wasserman, 2006). It
+needs only a histogram of the weighted p-values, so no candidate is sorted and no text is shuffled.
 """
 
 import functools
@@ -17,7 +18,7 @@ import string
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamflow.functions.columns import named
@@ -59,6 +60,10 @@ CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/_-]")
 STRUCTURE = 0.8
 # Beyond this departure, which about one random string in a thousand has, no length makes up for it.
 MAX_DEPARTURE = 5.0
+# Weighted p-values are rounded up to one of this many levels per factor of ten, and to the smallest
+# at least. That only makes the rule stricter, and leaves a corpus of any size 10,001 levels at most.
+LEVELS_PER_DECADE = 100
+SMALLEST_P = 1e-100
 _SUMS_AT_ONCE = 256
 
 
@@ -183,27 +188,42 @@ def _p_value(value: Column) -> Column:
     )
 
 
-def discoveries(tested: Column, rate: float) -> Column:
-    """The structs, each with a ``p`` and a ``weight``, that the weighted Benjamini-Hochberg rule accepts."""
+def _candidates(text: Column, min_length: int) -> Column:
+    """The runs of a text that can be tested, each with its ``start``, ``end``, ``p`` and ``weight``."""
 
-    def accepted(candidates: Column) -> Column:
-        def up_to_last_passing(step: Column) -> Column:
-            ordered = F.sort_array(F.transform(candidates, lambda one: one["p"] / one["weight"]))
-            cutoff = F.array_max(F.filter(ordered, lambda weighted, rank: weighted <= (rank + 1) * step))
-            return _given(cutoff, lambda most: F.filter(candidates, lambda one: one["p"] / one["weight"] <= most))
+    def tested(match: Column) -> Column:
+        # Whole weights have the same sum in any order.
+        weight = F.ceil(F.sqrt(match["end"] - match["start"]))
+        return F.struct(*named(start=match["start"], end=match["end"], p=_p_value(match["value"]), weight=weight))
 
-        return _given(F.try_divide(F.lit(rate), _total(candidates, lambda one: one["weight"])), up_to_last_passing)
+    runs = F.transform(_matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}"), tested)
+    return F.filter(runs, lambda run: run["p"].isNotNull())
 
-    return _given(tested, accepted)
 
+def _level(p: Column, weight: Column) -> Column:
+    """A p-value over its weight, rounded up to the next level."""
+    steps = F.ceil(F.log10(F.greatest(p / weight, F.lit(SMALLEST_P))) * LEVELS_PER_DECADE)
+    return F.pow(F.lit(10.0), steps / LEVELS_PER_DECADE)
 
-def _random_matches(text: Column, min_length: int, rate: float) -> Column:
-    def tested(match: Column) -> Column:
-        weight = F.sqrt(match["end"] - match["start"])
-        return F.struct(*named(start=match["start"], end=match["end"], p=_p_value(match["value"]), weight=weight))
 
-    candidates = F.transform(_matches(text, f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}"), tested)
-    return discoveries(F.filter(candidates, lambda candidate: candidate["p"].isNotNull()), rate)
+def discovery_cutoff(tests: DataFrame, rate: float) -> float:
+    """The highest level of ``p`` over ``weight`` that the weighted Benjamini-Hochberg rule accepts; 0 for none."""
+    if not 0 <= rate <= 1:
+        raise ValueError("The false-discovery rate must be from 0 to 1")
+    levels = tests.groupBy(_level(F.col("p"), F.col("weight")).alias("level"))
+    levels = levels.agg(*named(n=F.count("*"), weight=F.sum("weight")))
+    # These windows see one row per level.
+    allowed = rate * F.sum("n").over(Window.orderBy("level")) / F.sum("weight").over(Window.partitionBy())
+    passing = levels.select("level", allowed.alias("allowed")).where("level <= allowed")
+    return passing.agg(F.coalesce(F.max("level"), F.lit(0.0))).first()[0]
+
+
+def fit_cutoff(
+    docs: DataFrame, *, text: str = "text", min_length: int = 20, false_discovery_rate: float = 0.05
+) -> float:
+    """The cutoff at which at most that share of the random strings found in all of ``docs`` is expected to be false."""
+    texts = docs.select(text_or_empty(text).alias("text"))
+    return discovery_cutoff(texts.select(F.inline(_candidates(F.col("text"), min_length))), false_discovery_rate)
 
 
 def _pattern_matches(text: Column, pattern: Pattern) -> Column:
@@ -214,7 +234,7 @@ def _pattern_matches(text: Column, pattern: Pattern) -> Column:
 
 
 def scan_secrets(
-    docs: DataFrame, *, text: str = "text", min_length: int = 20, false_discovery_rate: float = 0.05
+    docs: DataFrame, *, text: str = "text", min_length: int = 20, cutoff: float | None = None
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each find in a text.
 
@@ -222,17 +242,23 @@ def scan_secrets(
     kinds may overlap, and are ordered by start and then as in :data:`KINDS`. A random string is left
     out if a pattern found exactly the same span.
 
-    A null or empty text has no secrets, and a long one is scanned whole. Rows are scanned one by one,
-    so repeated rows repeat, other columns may hold anything, and an empty table stays empty.
+    Without a ``cutoff``, a first pass takes that of :func:`fit_cutoff` from these documents. Give one
+    for another false-discovery rate, or to scan a stream by the cutoff of a stored corpus.
+
+    A null or empty text has no secrets, and a long one is scanned whole. Equal strings share their
+    verdict. Repeated rows repeat and each count, other columns may hold anything, and an empty table
+    stays empty.
     """
     content = text_or_empty(text)
+    cutoff = fit_cutoff(docs, text=text, min_length=min_length) if cutoff is None else cutoff
+    discovered = F.filter(_candidates(content, min_length), lambda run: _level(run["p"], run["weight"]) <= cutoff)
 
     def places(matches: Column) -> Column:
         """Start and end in one number, as Spark compares sets of numbers by hash but sets of structs by pairs."""
         return F.transform(matches, lambda match: F.shiftleft(match["start"].cast("long"), 32) + match["end"])
 
     def in_order(known: Column) -> Column:
-        random = F.array_except(places(_random_matches(content, min_length, false_discovery_rate)), F.flatten(known))
+        random = F.array_except(places(discovered), F.flatten(known))
         ranked = F.transform(
             F.concat(known, F.array(random)),
             lambda found, rank: F.transform(found, lambda at: F.array(F.shiftright(at, 32), rank, at % (1 << 32))),
