@@ -36,6 +36,8 @@ MEMO_PAIRS = 1_000_000
 _SPECIAL = "\0"
 _START = -1
 _NO_STEP = bytes(2)
+# Where white space is kept, it belongs to the word after it.
+_WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 
 
 def _shared_length(old: str, new: str) -> int:
@@ -51,18 +53,18 @@ class MergeTable:
     """The recurrence over one piece of byte-level symbols, resuming from the piece before it."""
 
     def __init__(self, model: dict):
-        suffix = model["end_of_word_suffix"]
+        suffix = model["end_of_word_suffix"] or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         alphabet = [token for token in model["vocab"] if len(token.removesuffix(suffix)) == 1]
         # Tokens are numbered in the order in which merges make them.
-        numbers = {token: number for number, token in enumerate([*alphabet, _SPECIAL, _SPECIAL + suffix])}
+        numbers = {token: n for n, token in enumerate(dict.fromkeys([*alphabet, _SPECIAL, _SPECIAL + suffix]))}
         self._halves: list[tuple[int, int] | None] = [None] * len(numbers)
         self._merged: dict[tuple[int, int], int] = {}
         for left, right in merges:
             if left in numbers and right in numbers and self._stay_apart(*(pair := (numbers[left], numbers[right]))):
                 numbers[left + right] = self._merged[pair] = len(self._halves)
                 self._halves.append(pair)
-        self._inner = {token: number for token, number in numbers.items() if not token.endswith(suffix)}
+        self._inner = {token: n for token, n in numbers.items() if token == token.removesuffix(suffix)}
         self._final = {token.removesuffix(suffix): n for token, n in numbers.items() if token.endswith(suffix)}
         # For each token, and lastly for the start of a piece: the verdicts on the symbols that followed it.
         self._verdicts: list[dict[str, int]] = [{} for _ in range(len(self._halves) + 1)]
@@ -118,19 +120,28 @@ class MergeTable:
         return ended
 
 
+def _is_supported(definition: bytes) -> bool:
+    settings = json.loads(definition) if definition.lstrip().startswith(b"{") else {}
+    model, split = settings.get("model", {}), settings.get("pre_tokenizer") or {}
+    splits_plainly = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= split.items()
+    is_plain = splits_plainly and not settings.get("normalizer")
+    return model.get("type") == "BPE" and (is_plain or bool(model.get("end_of_word_suffix")))
+
+
 class PrefixCounter:
-    """Prefix tables for a ``tokenizers`` BPE file that marks word ends and drops white space."""
+    """Prefix tables for a ``tokenizers`` BPE file: plain byte-level, or with word ends and no white space."""
 
     def __init__(self, definition: bytes):
-        tokenizer = Tokenizer.from_buffer(definition)
-        self._normalize = tokenizer.normalizer.normalize_str
+        tokenizer, model = Tokenizer.from_buffer(definition), json.loads(definition)["model"]
+        self._keeps_space = not model["end_of_word_suffix"]
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         specials = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(specials) or "(?!)")
         self._irregular = re.compile("|".join([r"\s\s", *specials]))
         # A window may begin inside one special string and end inside the next.
         self._context = 2 * max(map(len, specials), default=0) + 8
-        self._merges = MergeTable(json.loads(definition)["model"])
+        self._merges = MergeTable(model)
         self._steps: dict[str, bytes] = {}
         self._remembered = 0
 
@@ -138,12 +149,13 @@ class PrefixCounter:
         """For each text, the token counts of its first 0, 1, 2, ... code points."""
         if self._remembered > MEMO_CHARS:
             self._forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [_WORD_START.split(text) if self._keeps_space else text.replace("\n", " ").split(" ") for text in texts]
         # In sorted order each new word resumes the recurrence of the one before it.
         for word in sorted(set().union(*split).difference(self._steps), key=str.lower):
             self._steps[word] = self._word_steps(word)
             self._remembered += len(word)
-        steps = (_NO_STEP + _NO_STEP.join(map(self._steps.__getitem__, words)) for words in split)
+        between = b"" if self._keeps_space else _NO_STEP
+        steps = (_NO_STEP + between.join(map(self._steps.__getitem__, words)) for words in split)
         return [np.cumsum(np.frombuffer(changes, np.int16), dtype=np.int32) for changes in steps]
 
     def _forget(self) -> None:
@@ -218,8 +230,8 @@ def count_tokens(
     if limit < 0:
         raise ValueError("The limit cannot be negative")
     definition = read_vocabulary(tokenizer_file)
-    if not definition.lstrip().startswith(b"{") or not json.loads(definition)["model"].get("end_of_word_suffix"):
-        raise ValueError(f"{tokenizer_file} is not a tokenizers file for BPE with word ends")
+    if not _is_supported(definition):
+        raise ValueError(f"{tokenizer_file} is not a tokenizers file for plain byte-level BPE or BPE with word ends")
     get_counter = per_worker(docs.sparkSession, PrefixCounter, definition)
 
     def count(values: pa.Array) -> list:

@@ -1,5 +1,6 @@
 """Prefix tables against encoding every prefix with the tokenizers library."""
 
+import json
 import random
 
 import pytest
@@ -16,15 +17,24 @@ from tests.support import records, values
 FRAGMENTS = [*"ae's!1İΣÅ中😀 \t\n\r\x1c\0\xa0̣́̂̈́각", "'re", "the", "<|", "<|endoftext|>"]
 
 
-@pytest.fixture(scope="module")
-def library():
-    tokenizer = Tokenizer.from_buffer(read_vocabulary(queries.WORD_TOKENIZER))
+def library_count(vocabulary: str):
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(vocabulary))
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
+@pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
+def vocabulary(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def library(vocabulary):
+    return library_count(vocabulary)
+
+
 @pytest.fixture(scope="module")
-def counter():
-    return PrefixCounter(read_vocabulary(queries.WORD_TOKENIZER))
+def counter(vocabulary):
+    return PrefixCounter(read_vocabulary(vocabulary))
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -34,7 +44,7 @@ def test_every_prefix_has_the_count_of_the_library(library, counter, fragments,
     assert counter.tables([text])[0].tolist() == [library(text[:stop]) for stop in range(len(text) + 1)]
 
 
-@pytest.mark.parametrize("unit", ["a", "語本", "=", "é", "it's", "<|endoftext|>"])
+@pytest.mark.parametrize("unit", ["a", "語本", "=", "é", "it's", "<|endoftext|>", " ", "\n"])
 def test_a_very_long_word_is_counted_whole(library, counter, unit):
     text = unit * (12_000 // len(unit))
     (table,) = counter.tables([text])
@@ -48,9 +58,9 @@ def test_forgetting_words_changes_no_count(library, counter, monkeypatch):
         assert counter.tables([text])[0][-1] == library(text)
 
 
-def test_stored_tables_answer_truncation_and_budget_questions(spark, library):
+def test_stored_tables_answer_truncation_and_budget_questions(spark, vocabulary, library):
     docs = docs_of(spark, [*ODD_TEXTS, "a photograph"])
-    counted = count_tokens(docs, queries.WORD_TOKENIZER, limit=2, keep_tables=True)
+    counted = count_tokens(docs, vocabulary, limit=2, keep_tables=True)
     for row in records(counted.withColumns({"of_nine": tokens_of_prefix(9), "within_five": longest_prefix(5)})):
         text = row["text"] or ""
         table = [library(text[:stop]) for stop in range(len(text) + 1)]
@@ -60,14 +70,18 @@ def test_stored_tables_answer_truncation_and_budget_questions(spark, library):
             assert length == max(stop for stop, count in enumerate(table) if count <= budget)
 
 
-def test_the_sample_corpus(spark, small_folder, library):
+def test_the_sample_corpus(spark, small_folder):
+    library = library_count(queries.WORD_TOKENIZER)
     texts = values(queries.documents(spark, small_folder), "doc_id", "text")
     expected = [(doc_id, len(text.encode()), library(text), library(text) > 2048) for doc_id, text in texts]
     assert values(queries.count_tokens(spark, small_folder), "doc_id", "n_bytes", "n_tokens", "over_limit") == expected
 
 
-def test_other_kinds_of_tokenizer_and_missing_files_are_refused(spark):
-    with pytest.raises(ValueError, match="word ends"):
-        count_tokens(docs_of(spark, []), "byte_bpe_50k.json")
+def test_other_kinds_of_tokenizer_and_missing_files_are_refused(spark, tmp_path):
+    lower_casing = json.loads(read_vocabulary("byte_bpe_50k.json")) | {"normalizer": {"type": "Lowercase"}}
+    (tmp_path / "lower.json").write_text(json.dumps(lower_casing))
+    for name in ("piece_bpe_32k.model", queries.BYTE_RANKS, str(tmp_path / "lower.json")):
+        with pytest.raises(ValueError, match="word ends"):
+            count_tokens(docs_of(spark, []), name)
     with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
         count_tokens(docs_of(spark, []), "absent.json")
