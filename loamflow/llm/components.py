@@ -1,8 +1,8 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
 Each step rewires links towards the smallest node in sight, so a long chain collapses in a
-logarithmic number of passes. Minima are combined ahead of the shuffle and return through plain
-joins, whose hot keys Spark splits, so no task ever holds the links of a whole component.
+logarithmic number of passes. Minima are combined ahead of the shuffle and return through merge
+joins, whose hot keys Spark splits, so no one process ever holds the links of a whole component.
 """
 
 from pyspark.sql import DataFrame
@@ -23,10 +23,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     links = materialize(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
     while True:
         below = _extremes(links)
-        onward = materialize(links.join(below.select(F.col("node").alias("other"), "lowest"), "other", "left"))
+        lowest = below.select(F.col("node").alias("other"), "lowest")
+        onward = materialize(links.join(lowest.hint("merge"), "other", "left"))
         if below.where("lowest != highest").isEmpty() and onward.where("lowest IS NOT NULL").isEmpty():
             return links.withColumnRenamed("other", "root")
         large_stars = onward.select("node", F.coalesce("lowest", "other").alias("other"))
         moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-        small_stars = large_stars.join(_extremes(large_stars), "node")
+        small_stars = large_stars.join(_extremes(large_stars).hint("merge"), "node")
         links = materialize(small_stars.select(moved.alias("node"), F.col("lowest").alias("other")).distinct())

@@ -7,6 +7,9 @@ wildcard in that bit's place. An equality join on signatures therefore meets eve
 Copies cost nothing here, since only distinct fingerprints are searched. Fingerprints with the same
 segment value are indexed together, in blocks of bounded size, and each pair of blocks that meets
 gives just enough verified links to connect what is connected.
+
+Tables that grow with the corpus are joined by merging. Spark would judge them by their files and
+broadcast them, though the index holds some twenty signatures for every few bytes that it reads.
 """
 
 import itertools
@@ -89,15 +92,15 @@ def _meeting_blocks(blocks: DataFrame) -> DataFrame:
     one_bit_apart = ~F.col("a.was_set") & F.col("b.was_set")
     # Equal values share all their signatures, of which the first stands for the rest.
     equal = F.expr("a.was_set = b.was_set AND wildcard = 0 AND a.part <= b.part")
-    pairs = index.alias("a").join(index.alias("b"), ["first", "wildcard", "signature"]).where(one_bit_apart | equal)
-    pairs = pairs.select(
+    pairs = index.alias("a").join(index.alias("b").hint("merge"), ["first", "wildcard", "signature"])
+    pairs = pairs.where(one_bit_apart | equal).select(
         "first",
         *(F.expr(f"signature | shiftleft(bigint({side}.was_set), wildcard) AS {side}_value") for side in "ab"),
         *(F.col(f"{side}.part").alias(f"{side}_part") for side in "ab"),
     )
     for side in "ab":
         members = blocks.selectExpr("first", f"value AS {side}_value", f"part AS {side}_part", f"members AS {side}")
-        pairs = pairs.join(members, ["first", f"{side}_value", f"{side}_part"])
+        pairs = pairs.join(members.hint("merge"), ["first", f"{side}_value", f"{side}_part"])
     return pairs.where((F.size("a") > 1) | (F.col("a") != F.col("b"))).select("a", "b")
 
 
@@ -154,10 +157,11 @@ def with_components(prints: DataFrame, *, max_distance: int = 4, block_size: int
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     blocks = materialize(_blocks(distinct, max_distance, block_size))
     roots = smallest_reachable(_verified_links(_meeting_blocks(blocks), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     rooted = rooted.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("component_fingerprint"))
     ids = materialize(rooted.groupBy("component_fingerprint").agg(F.min("first_id").alias("component_id")))
-    components = rooted.join(ids, "component_fingerprint").select("fingerprint", *reversed(ids.columns))
+    components = rooted.join(ids.hint("merge"), "component_fingerprint")
+    components = components.select("fingerprint", *reversed(ids.columns)).hint("merge")
     return join_skewed(prints.select(*other_columns(prints, ids.columns)), components, ["fingerprint"], "inner")
 
 

@@ -5,6 +5,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loamflow.operators import slices
 from loamflow.session import build_session
@@ -77,3 +78,18 @@ def settings(spark):
 def tiny_slices(monkeypatch):
     """Cut even the small groups of a test into many slices."""
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 3)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys, settings) -> list[str]:
+    """The physical plan of everything that is written as Parquet during the test, staged rows included."""
+    settings({"spark.sql.debug.maxToStringFields": "200"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans

@@ -9,6 +9,7 @@ import xxhash
 
 from loamflow.llm import queries, simhash
 from loamflow.llm.components import smallest_reachable
+from loamflow.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose
 from tests.support import frame, values
 
@@ -54,6 +55,14 @@ def test_no_link_is_lost_in_chains_crowds_or_split_blocks(spark, max_distance, b
     assert values(found, "doc_id", "component_id") == list(enumerate(plain_components(prints, max_distance)))
 
 
+def test_no_table_that_grows_with_the_corpus_is_broadcast(spark, written_plans):
+    prints = spark.range(50).selectExpr("id AS doc_id", "xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    found = materialize(simhash.with_components(prints))
+    assert values(found, "doc_id", "component_id") == [(n, n - n % 2) for n in range(50)]
+    # Only the list of crowded segments is, which has one row for thousands of fingerprints.
+    assert ["n_parts" in plan for plan in written_plans if "BroadcastExchange" in plan] == [True]
+
+
 def test_a_long_chain_collapses_to_its_smallest_node(spark):
     order = random.Random(1).sample(range(40), 40)
     links = frame(spark, [{"a": a, "b": b} for a, b in [*zip(order, order[1:]), (50, 50), (61, 60)]], "a long, b long")
