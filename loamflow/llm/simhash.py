@@ -186,5 +186,5 @@ def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     found, key = find_near_duplicates(docs, doc_id=doc_id, text=text, **linking), spare_name(docs, "row_key")
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     chosen = materialize(first.groupBy("component_fingerprint").agg(F.min("row_key").alias(key)).select(key))
-    kept = docs.withColumn(key, row_key(doc_id, text)).join(chosen, key, "left_semi")
+    kept = docs.withColumn(key, row_key(doc_id, text)).join(chosen.hint("merge"), key, "left_semi")
     return kept.dropDuplicates([key]).drop(key)

@@ -83,3 +83,9 @@ def test_the_sample_corpus(spark, small_folder):
     expected = [(n, f"{value:016x}", ids[root]) for n, value, root in zip(ids, prints, plain_components(prints))]
     found = queries.find_near_duplicates(spark, small_folder)
     assert values(found, "doc_id", "fingerprint", "component_id") == expected
+
+
+def test_the_keys_of_the_rows_that_stay_are_not_broadcast(spark, written_plans):
+    kept = materialize(simhash.drop_near_duplicates(docs_of(spark, ["a b", "A B", "c"], doc_id=[1, 2, 3])))
+    assert values(kept, "doc_id") == [1, 3]
+    assert "BroadcastExchange" not in written_plans[-1]
