@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamflow.operators.enrichment import with_row_id
-from loamflow.operators.joins import join_skewed
+from loamflow.operators.joins import join_skewed, split_by_keys
 from loamflow.operators.quality import validate_readings, with_outlier_scores
 from loamflow.operators.sensor_series import stuck_runs
 from loamflow.schemas import READING_FIELDS, SENSOR
@@ -13,6 +13,7 @@ from loamflow.sources.scratch import materialize
 INVALID, DUPLICATE, OUTLIER, STUCK, TRUSTED = "invalid", "duplicate", "outlier", "stuck", "trusted"
 
 _COLUMNS = (*READING_FIELDS, "message_id", "value", "reading_at")
+_POINT = [*SENSOR, "reading_at"]
 
 
 def _preferred(valid: DataFrame) -> DataFrame:
@@ -22,6 +23,26 @@ def _preferred(valid: DataFrame) -> DataFrame:
     return rows.select(*(f"first.{name}" for name in (*_COLUMNS, "row_id")))
 
 
+def _split_off_duplicates(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The preferred rows and all others. A count of hashes first finds the few that can have a rival."""
+    hashed = valid.withColumn("_point", F.xxhash64(*_POINT))
+    repeated = materialize(hashed.groupBy("_point").count().where("count > 1"))
+    contested, alone = split_by_keys(hashed, repeated, ["_point"])
+    preferred = materialize(_preferred(contested))
+    points = alone.select(*_COLUMNS).union(preferred.select(*_COLUMNS))
+    return points, contested.join(preferred, "row_id", "left_anti")
+
+
+def _faults(series: DataFrame) -> DataFrame:
+    """The sensor, instant and ``verdict`` of each point that is an outlier or stuck."""
+    # A stuck run lasts for days, so the calendar bounds how many a sensor has.
+    runs = stuck_runs(series).groupBy(*SENSOR).agg(F.collect_list(F.struct("started_at", "ended_at")).alias("runs"))
+    tested = join_skewed(with_outlier_scores(series), materialize(runs), SENSOR)
+    is_stuck = F.expr("exists(runs, run -> reading_at BETWEEN run.started_at AND run.ended_at)")
+    verdict = F.when(F.col("is_outlier"), OUTLIER).when(is_stuck, STUCK)
+    return tested.select(*_POINT, verdict.alias("verdict")).where("verdict IS NOT NULL")
+
+
 def with_verdicts(readings: DataFrame) -> DataFrame:
     """Each reading, with its ``message_id``, typed and with the first ``verdict`` that applies.
 
@@ -31,14 +52,12 @@ def with_verdicts(readings: DataFrame) -> DataFrame:
     """
     is_valid = F.expr("accepted AND probe_measure IS NOT NULL AS is_valid")
     checked = with_row_id(materialize(validate_readings(readings).select(*_COLUMNS, is_valid)))
-    points = materialize(_preferred(checked.where("is_valid")))
-    rejected = checked.join(points, "row_id", "left_anti")
-
-    # A stuck run lasts for days, so the calendar bounds how many a sensor has.
-    runs = stuck_runs(points).groupBy(*SENSOR).agg(F.collect_list(F.struct("started_at", "ended_at")).alias("runs"))
-    tested = join_skewed(with_outlier_scores(points), materialize(runs), SENSOR)
-    is_stuck = F.expr("exists(runs, run -> reading_at BETWEEN run.started_at AND run.ended_at)")
-    verdict = F.when(F.col("is_outlier"), OUTLIER).when(is_stuck, STUCK).otherwise(TRUSTED)
-    return tested.select(*_COLUMNS, verdict.alias("verdict")).union(
-        rejected.select(*_COLUMNS, F.when(F.col("is_valid"), DUPLICATE).otherwise(INVALID))
+    points, duplicates = _split_off_duplicates(checked.where("is_valid"))
+    faults = materialize(_faults(points.select(*_POINT, "value")))
+    suspect, sound = split_by_keys(points, faults, _POINT)
+    return (
+        sound.select(*_COLUMNS, F.lit(TRUSTED).alias("verdict"))
+        .union(suspect.join(faults, _POINT, "left").select(*_COLUMNS, F.coalesce("verdict", F.lit(TRUSTED))))
+        .union(duplicates.select(*_COLUMNS, F.lit(DUPLICATE)))
+        .union(checked.where("NOT is_valid").select(*_COLUMNS, F.lit(INVALID)))
     )

@@ -66,6 +66,29 @@ def test_every_reading_gets_the_first_verdict_that_applies(spark, tmp_path):
         ]
 
 
+@pytest.fixture
+def anti_joined(spark, monkeypatch) -> list[int]:
+    """How many whole readings go into each anti join, which shuffles them all once both sides are large."""
+    sizes, frame_type = [], type(spark.range(0))
+    join = frame_type.join
+
+    def count_and_join(rows, other, on=None, how=None):
+        if how == "left_anti" and "site_name" in rows.columns:
+            sizes.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(frame_type, "join", count_and_join)
+    return sizes
+
+
+def test_only_contested_readings_are_joined_whole_for_their_verdict(spark, tmp_path, anti_joined):
+    archive = frame(spark, [reading(20 + n % 3, at(n % 499), id=str(n)) for n in range(500)])
+    log = log_of(spark, message(1, reading(21, at(7), id="7")))
+    trusted, others = cleaning.build_trusted(archive, log, str(tmp_path / "a"), str(tmp_path / "b"))
+    assert trusted.count() == 499 and values(others, "id", "verdict") == [("0", "duplicate")]
+    assert max(anti_joined) < 50
+
+
 def test_deduplication_lists_conflicts_and_finds_nothing_in_its_own_output(spark, tmp_path):
     rows = [reading(1), reading(1), reading(2), reading(1, id="2"), reading(id=None), reading(3, id=None)]
     distinct, conflicts = cleaning.deduplicate(frame(spark, rows), str(tmp_path / "a"), str(tmp_path / "b"))
