@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.parsing import local_day
 from loamflow.operators import enrichment, weather
-from loamflow.operators.joins import join_skewed
+from loamflow.operators.joins import join_skewed, without_keys
 from loamflow.operators.messages import message_readings
 from loamflow.operators.quality import latest_versions
 from loamflow.operators.readings import typed, with_value
@@ -32,7 +32,8 @@ def merge_feed(messages: DataFrame, table: str, archive: DataFrame) -> DataFrame
     with scratch_folder(spark) as folder:
         latest = materialize(typed(latest_versions(message_readings(messages)), "date"), folder)
         old = F.expr("struct(max(message_id) AS message_id) AS old")
-        matched = join_skewed(stored, latest, ["id"], "left_semi").groupBy("id").agg(old)
+        overlap = materialize(stored.select("id", "message_id").join(latest, "id", "left_semi"), folder)
+        matched = overlap.groupBy("id").agg(old)
         changes = (
             latest.join(matched, "id", "left")
             .where("old.message_id IS NULL OR old.message_id < message_id")
@@ -40,7 +41,7 @@ def merge_feed(messages: DataFrame, table: str, archive: DataFrame) -> DataFrame
             .drop("old")
         )
         if target.is_empty:
-            target.replace(kept.join(latest, "id", "left_anti").unionByName(changes))
+            target.replace(without_keys(kept, overlap, ["id"], folder).unionByName(changes))
         else:
             changes = materialize(changes, folder)
             # A correction may move a reading, so both its old day and its new one are rewritten.

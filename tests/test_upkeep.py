@@ -222,3 +222,11 @@ def test_half_a_day_and_then_the_whole_day_equal_one_run(spark, tmp_path):
     for so_far in ([morning, evening], [morning, noon, evening], [morning]):
         summary = summaries.refresh_daily_summary(log_of(spark, *so_far), str(tmp_path))
     assert values(summary, *figures) == [(3, 20, 30, 1)]
+
+
+def test_a_first_merge_joins_little_more_of_the_archive_than_it_replaces(spark, tmp_path, anti_joined):
+    archive = frame(spark, [reading(id=str(n)) for n in range(500)])
+    log = log_of(spark, message(1, reading(21, id="7")), message(2, reading(id="new")))
+    merged = corrections.merge_feed(log, str(tmp_path), archive)
+    assert values(merged, "action") == ["inserted", *["kept"] * 499, "updated"]
+    assert max(anti_joined) < 50
