@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from loamflow.functions.agronomy import KNOWN_UNITS, canonical_unit, has_unit
 from loamflow.functions.columns import content_hash
+from loamflow.operators.joins import split_by_keys
 from loamflow.operators.quality import count_copies
 from loamflow.operators.ranking import top_rows
 from loamflow.operators.readings import usable
 from loamflow.schemas import READING_FIELDS, SITE
+from loamflow.sources.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -57,6 +59,8 @@ def sample_readings_per_site(readings: DataFrame, size: int = 100, seed: int = 1
     first to finish are drawn. Identical rows need times of their own, but only the first ``size``
     of them can matter: while m copies wait, the next one finishes after an exponential time with
     rate m. So a row repeated a billion times costs no more than one repeated ``size`` times.
+
+    The race is first run on hashes of the rows, so that little more than its winners is shuffled whole.
     """
     if size < 1:
         raise ValueError(f"A sample needs at least one row per group, not {size}")
@@ -68,8 +72,13 @@ def sample_readings_per_site(readings: DataFrame, size: int = 100, seed: int = 1
     def first_to_finish(rows: DataFrame) -> DataFrame:
         return top_rows(rows, ["site_id", "unit"], ["_finish", "_content"], size, "_place")
 
-    distinct = count_copies(readings).withColumn("_content", content_hash(*READING_FIELDS))
-    timed = distinct.withColumn("_finish", F.expr(wait("0L")))
+    content, first_finish = content_hash(*READING_FIELDS), F.expr(wait("0L"))
+    hashed = readings.withColumn("_content", content)
+    hashes = hashed.groupBy("site_id", "unit", "_content").agg(F.count("*").alias("n_copies"))
+    winners = materialize(first_to_finish(hashes.withColumn("_finish", first_finish)).select("_content"))
+    candidates, _ = split_by_keys(hashed, winners, ["_content"])
+
+    timed = count_copies(candidates).withColumn("_content", content).withColumn("_finish", first_finish)
     # Further copies can only be drawn of a row whose first copy is.
     finish_times = f"""transform(sequence(0L, least(n_copies, {size:d}) - 1), copy ->
         aggregate(sequence(0L, copy), 0D, (total, done) -> total + {wait("done")}))"""

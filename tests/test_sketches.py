@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from loamflow.operators import sketches
 from loamflow.operators.sketches import QUANTILES, sample_readings_per_site
 from loamflow.plans import reports, sql
 from loamflow.plans.dataset import Dataset
@@ -81,3 +82,14 @@ def test_each_copy_of_a_repeated_row_has_the_same_chance_as_any_row(spark):
     # Drawing 10 of 100 rows hits 3 of 30 copies on average, with a variance of 1.9.
     assert sum(counts) / 200 == pytest.approx(3, abs=0.35)
     assert sum((count - 3) ** 2 for count in counts) / 200 == pytest.approx(1.9, abs=0.6)
+
+
+def test_little_more_than_the_sample_is_grouped_whole_and_the_same_rows_are_drawn(spark, monkeypatch):
+    readings = frame(spark, [reading(id=str(n % 1_900), site_id=str(n % 2)) for n in range(2_000)])
+    grouped, count_copies = [], sketches.count_copies
+    monkeypatch.setattr(sketches, "count_copies", lambda rows: grouped.append(rows) or count_copies(rows))
+    sample = sample_readings_per_site(readings, size=10)
+    assert grouped[0].count() < 200
+
+    monkeypatch.setattr(sketches, "split_by_keys", lambda rows, *_: (rows, None))
+    assert_same_rows(sample, sample_readings_per_site(readings, size=10))
