@@ -45,6 +45,21 @@ def with_document(rows: DataFrame, name: str, text: Column | str, schema: Struct
     return with_computed(parsed, **{name: F.when(is_whole, F.get(items, 0).dropFields(_MARKER))}).drop("_frame")
 
 
+def only_fields(schema: StructType, *paths: str) -> StructType:
+    """The part of ``schema`` that dotted ``paths`` name, for a parser to skip over the rest.
+
+    Spark cannot prune the schema of :func:`with_document` by the columns that are used later.
+    """
+    part = StructType()
+    for field in schema:
+        prefix = f"{field.name}."
+        if field.name in paths:
+            part.add(field)
+        elif below := [path.removeprefix(prefix) for path in paths if path.startswith(prefix)]:
+            part.add(field.name, only_fields(field.dataType, *below))
+    return part
+
+
 def json_numbers(variants: str) -> Column:
     """An array of variants as doubles, null where one is no JSON number. Text such as ``"1.5"`` is none."""
     return F.expr(f"transform(`{variants}`, element -> try_cast(to_json(element) AS double))")

@@ -1,10 +1,12 @@
 """Readings to JSON messages and back. Every step works in batch and on streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loamflow.functions.documents import with_document
+from loamflow.functions.documents import only_fields, with_document
 from loamflow.functions.parsing import local_day, valid_date, wall_clock
 from loamflow.operators.weather import (
     FLAT_WEATHER_FIELDS,
@@ -13,7 +15,10 @@ from loamflow.operators.weather import (
     parse_daily_arrays,
     weather_documents,
 )
-from loamflow.schemas import DAILY_VALUES, MESSAGE, MESSAGE_WITHOUT_WEATHER, READING_FIELDS, SENSOR_DATA
+from loamflow.schemas import MESSAGE, READING_FIELDS, SENSOR_DATA, WEATHER_VARIABLES
+
+# Reading any one field of the weather shows whether a message has some.
+_ANY_WEATHER = "weather_data.timezone"
 
 
 def split_local_time(readings: DataFrame) -> DataFrame:
@@ -72,17 +77,28 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return typed_columns(parse_messages(messages).drop("payload"))
 
 
-def message_readings(messages: DataFrame) -> DataFrame:
-    """Add only the nine reading fields of each message, skipping over its weather."""
-    fields = (f"sensor_data.{name}" for name in READING_FIELDS)
-    return parse_messages(messages, MESSAGE_WITHOUT_WEATHER).select(*messages.columns, *fields)
+def message_readings(messages: DataFrame, fields: Sequence[str] = READING_FIELDS) -> DataFrame:
+    """Add only the reading ``fields`` of each message, by default all nine, skipping over its weather."""
+    paths = [f"sensor_data.{name}" for name in fields]
+    return parse_messages(messages, only_fields(MESSAGE, *paths)).select(*messages.columns, *paths)
+
 
+def describe_messages(
+    messages: DataFrame, fields: Sequence[str] = tuple(SENSOR_DATA.names), *, daily_values: bool = True
+) -> DataFrame:
+    """Each message beside its sensor ``fields``, whether it ``has_weather``, and the three ``daily_values``.
 
-def describe_messages(messages: DataFrame) -> DataFrame:
-    """Each message beside what a consumer reads from it, and whether it ``has_weather``."""
-    parsed = parse_messages(messages).withColumn("has_weather", F.isnotnull("weather_data"))
-    flat = first_daily_value(parse_daily_arrays(flatten_messages(parsed)))
-    return flat.select(*messages.columns, *SENSOR_DATA.names, "has_weather", *DAILY_VALUES)
+    The whole payload is checked, but only what is asked for is decoded.
+    """
+    paths = [f"sensor_data.{name}" for name in fields]
+    arrays = {f"weather_data.daily.{name}": f"daily_{name}" for name in WEATHER_VARIABLES if daily_values}
+    flat = parse_messages(messages, only_fields(MESSAGE, *paths, *(arrays or [_ANY_WEATHER]))).select(
+        *messages.columns,
+        *paths,
+        F.isnotnull("weather_data").alias("has_weather"),
+        *(F.col(path).alias(name) for path, name in arrays.items()),
+    )
+    return first_daily_value(parse_daily_arrays(flat)) if daily_values else flat
 
 
 def count_envelopes(messages: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def test_the_producer_broadcasts_the_weather_and_shuffles_nothing(spark, small_f
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan and "Python" not in plan
 
 
+def test_published_messages_are_read_back_without_the_rest_of_their_weather(spark, small_folder, final_plan):
+    plan = final_plan(catalog()["produce_messages"](spark, small_folder))
+    assert "precipitation_sum" in plan and "latitude" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_folder, final_plan, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(catalog()["soil_moisture_variability"](spark, small_folder))
