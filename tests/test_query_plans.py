@@ -50,6 +50,11 @@ def test_the_load_shuffles_whole_rows_once_for_both_windows_and_files(spark, sma
     assert files.count() == dated.select("date").distinct().count()
 
 
+def test_the_live_system_decodes_no_field_that_it_does_not_use(spark, small_folder, final_plan):
+    plan = final_plan(catalog()["stream_readings_to_notifications"](spark, small_folder))
+    assert "from_json(" in plan and "precipitation_sum" not in plan
+
+
 def test_count_batches_are_numbered_and_enriched_in_one_shuffle(spark, small_folder, wide_shuffles):
     batches = assign_count_batches(spark.read.parquet(f"{small_folder}/sensor_messages.parquet"))
     assert wide_shuffles(enrich_batches(decode_messages(batches)), "payload", "site_name") == 1
