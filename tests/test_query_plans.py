@@ -101,6 +101,11 @@ def test_slicing_scans_the_input_once_and_no_window_spans_a_whole_group(spark, m
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)
 
 
+def test_the_audit_of_live_weather_decodes_only_the_date_of_a_reading(spark, small_folder, final_plan):
+    plan = final_plan(catalog()["stream_produce_with_live_weather"](spark, small_folder))
+    assert "from_json(" in plan and "site_name" not in plan
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark, final_plan, settings):
     settings(
         {
