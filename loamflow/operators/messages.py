@@ -103,8 +103,9 @@ def describe_messages(
 
 def count_envelopes(messages: DataFrame) -> DataFrame:
     """Per site and date: lines, distinct record ids, null values and lines with weather."""
+    counted = (f"sensor_data.{name}" for name in ("site_id", "date", "id", "soil_value"))
     return (
-        parse_messages(messages)
+        parse_messages(messages, only_fields(MESSAGE, *counted, _ANY_WEATHER))
         .groupBy("sensor_data.site_id", valid_date("sensor_data.date").alias("date"))
         .agg(
             F.count("*").alias("n_lines"),

@@ -20,6 +20,9 @@ FeedFormat = Literal["parquet", "lines"]
 # so files are kept to a size that one task reads quickly.
 LINE_FILES = {"compression": "lz4", "maxRecordsPerFile": "500000"}
 
+# At its default level, gzip takes longer than making the messages does.
+GZIP_FILES = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def _payloads(reader: DataFrameReader | DataStreamReader, source: str, feed_format: FeedFormat) -> DataFrame:
     reader = reader.option("recursiveFileLookup", True)
@@ -50,4 +53,4 @@ def publish_messages(messages: DataFrame, target: str, **options: str) -> None:
 
 def backup_jsonl(messages: DataFrame, path: str) -> None:
     """Append messages to a backup of gzipped JSON lines, which any tool can read."""
-    publish_messages(messages, path, compression="gzip")
+    publish_messages(messages, path, **GZIP_FILES)

@@ -131,3 +131,8 @@ def test_a_live_batch_of_a_single_day_is_written_by_several_tasks(spark, tmp_pat
     log.repartition(8).write.parquet(source)
     run_stream(spark, source, table, checkpoint).awaitTermination()
     assert len(read_table(spark, table).inputFiles()) >= 4
+
+
+def test_the_audit_of_a_backup_decodes_only_what_it_counts(spark, small_folder, final_plan):
+    plan = final_plan(catalog()["backup_envelopes"](spark, small_folder))
+    assert "from_json(" in plan and not re.search("site_name|precipitation_sum", plan)
