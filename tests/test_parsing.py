@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamflow.functions import clock, parsing
-from loamflow.functions.documents import with_document
+from loamflow.functions.documents import json_numbers, with_document
 from tests.support import frame, records
 
 
@@ -115,3 +115,12 @@ def test_a_document_is_readable_exactly_if_it_is_one_whole_object(spark, damages
     schema = StructType.fromDDL("a struct<b: string, c: array<double>>, n int")
     for row in records(with_document(rows, "parsed", "text", schema)):
         assert (row["parsed"] is not None) == _is_one_object(row["text"]), row["text"]
+
+
+def test_json_numbers_reads_arrays_of_any_length_alike(spark):
+    elements = {"1.5": 1.5, "2": 2.0, "-1e3": -1000.0, '"1.5"': None, "true": None, "null": None, "[1]": None}
+    expected = {f"[{text}]": [number] for text, number in elements.items()}
+    expected |= {f"[{','.join(elements)}]": list(elements.values()), "[]": [], None: None}
+    rows = frame(spark, [{"text": text} for text in expected], "text string")
+    parsed = rows.withColumn("items", F.from_json("text", "array<variant>")).withColumn("items", json_numbers("items"))
+    assert {row["text"]: row["items"] for row in records(parsed)} == expected

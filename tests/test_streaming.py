@@ -5,6 +5,7 @@ import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loamflow import schemas
 from loamflow.jobs.ingest import LiveWeather
@@ -17,6 +18,8 @@ from loamflow.sources.files import Folder
 from loamflow.sources.table import Table, read_table, write_table
 from loamflow.sources.weather_service import live_source
 from loamflow.streaming import alerts, ingest, monitors, system
+from loamflow.streaming.replay import replay
+from loamflow.streaming.runner import each_batch
 from tests.support import (
     assert_same_rows,
     at,
@@ -297,3 +300,19 @@ def test_a_batch_out_of_id_order_raises_before_it_changes_a_table(spark, tmp_pat
 def test_order_dependent_streams_give_the_same_however_they_are_cut(spark, awkward_folder, name, monkeypatch):
     monkeypatch.setattr(alerts, "ALERTS_PER_PASS", 10)
     assert_same_rows(catalog()[name](spark, awkward_folder, deliveries=3), run_sql(awkward_folder, sql.statement(name)))
+
+
+def test_a_delivery_that_one_task_lands_is_worked_off_by_several(spark, settings):
+    settings({"spark.sql.files.openCostInBytes": "1m"})
+    # The payloads are made-up filler that does not compress.
+    log = spark.range(0, 200_000, 1, 1).selectExpr(
+        "id AS message_id", "timestamp_seconds(id) AS received_at", "sha2(string(id), 256) AS payload"
+    )
+    sizes = []
+
+    def count_by_task(batch, _):
+        sizes.extend(values(batch.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count"))
+
+    replay(spark, [log], lambda source, at: each_batch(read_messages(spark, source), count_by_task, at, None))
+    assert sum(sizes) == 200_000 and max(sizes) <= 80_000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
