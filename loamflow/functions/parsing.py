@@ -36,10 +36,14 @@ def valid_date(text: Column | str) -> Column:
     return F.when(_matches(text, _DATE), text.try_cast("date"))
 
 
-def local_day(local_time: Column | str) -> Column:
-    """The date of an ISO 8601 time as it is written, never shifted by its offset."""
+def local_day(local_time: Column | str, its_instant: Column | str | None = None) -> Column:
+    """The date of an ISO 8601 time as it is written, never shifted by its offset.
+
+    Where the time's :func:`instant` is known already, the text need not be checked again.
+    """
     text = as_column(local_time)
-    return F.when(_matches(text, _LOCAL_TIME), text.substr(1, 10).try_cast("date"))
+    is_valid = _matches(text, _LOCAL_TIME) if its_instant is None else F.isnotnull(its_instant)
+    return F.when(is_valid, text.substr(1, 10).try_cast("date"))
 
 
 def wall_clock(local_time: Column | str) -> Column:

@@ -22,6 +22,8 @@ _TYPED_COLUMNS = {
 
 def typed(readings: DataFrame, *columns: str) -> DataFrame:
     """Add any of ``value``, ``date`` (the day as written) and ``reading_at`` (the instant)."""
+    if "reading_at" in columns and columns[-1] == "date":
+        return with_computed(typed(readings, *columns[:-1]), date=local_day("local_time", "reading_at"))
     parsers = {name: _TYPED_COLUMNS[name] for name in columns}
     return with_computed(readings, **{name: parse(text) for name, (parse, text) in parsers.items()})
 

@@ -82,6 +82,12 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._made)
         self._fs.deleteOnExit(self._made)
 
+    def keep(self, name: str, path: str) -> None:
+        """Let a subfolder outlast this one, at an unused ``path`` on the same file system."""
+        target = self._hadoop_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
+            raise OSError(f"Could not move {self.path}/{name} to {path}")
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loamflow.sources.files import Folder
+from loamflow.sources.files import Folder, TemporaryFolder
 
 Day = str | None
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -142,6 +142,24 @@ class Table:
             written |= _only(self._state["writes"], lambda folder: folder not in retired)
         self._publish(load, writes=written)
 
+    def draft_folder(self) -> TemporaryFolder:
+        """A new folder on the table's own file system, in which to prepare files for :meth:`replace_from`."""
+        return TemporaryFolder(self.spark, self._data.path, "draft")
+
+    def replace_from(self, draft: TemporaryFolder, name: str, schema: StructType) -> None:
+        """Put the rows in a Parquet subfolder of ``draft`` in the place of all stored rows.
+
+        The files are taken over as they are, unless the table keeps its rows by day or sorted.
+        """
+        rows = self.spark.read.schema(schema).parquet(f"{draft.path}/{name}")
+        self.create(rows.schema)._require_fit(rows)
+        if self._state["day_column"] or self._state["sort_by"]:
+            self.replace(rows)
+        else:
+            write = _write_name()
+            draft.keep(name, f"{self._data.path}/{write}")
+            self._publish(writes={write: self._folders_of(write)})
+
     def record(self, load: Load) -> None:
         """Take a load that brings notes but no rows."""
         if not self.has_load(load):
@@ -177,17 +195,20 @@ class Table:
         file = "named_struct('path', _metadata.file_path, 'size', _metadata.file_size) AS _file"
         return reader.parquet(*paths).select(*self.schema.names, *([F.expr(file)] if with_file else []))
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
+    def _require_fit(self, rows: DataFrame) -> None:
         declared = {field.name: field.dataType.simpleString() for field in self.schema}
         if differences := set(rows.dtypes) ^ set(declared.items()):
             raise ValueError(f"Rows do not fit the table at {self.path}: {sorted(differences)}")
+
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, list[str]]:
+        self._require_fit(rows)
         by_day = [self._state["day_column"]] if self._state["day_column"] else []
         if by_day and rebalance:
             # Unlike repartition, this splits a large day over as many tasks as it needs.
             rows = rows.hint("rebalance", *by_day)
         if self._state["sort_by"]:
             rows = rows.sortWithinPartitions(*by_day, *self._state["sort_by"])
-        write = f"_write={uuid.uuid4().hex}"
+        write = _write_name()
         rows.write.parquet(f"{self._data.path}/{write}", partitionBy=by_day or None)
         folders = self._folders_of(write)
         return {write: folders} if folders else {}
@@ -204,6 +225,10 @@ class Table:
         self._state = state
 
 
+def _write_name() -> str:
+    return f"_write={uuid.uuid4().hex}"
+
+
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loamflow import schemas
 from loamflow.jobs import cleaning, compaction, corrections, ingest, summaries
+from loamflow.operators.readings import typed
 from loamflow.operators.weather import as_weather_rows
 from loamflow.plans import sql, upkeep
 from loamflow.plans.dataset import Dataset
@@ -230,3 +231,27 @@ def test_a_first_merge_joins_little_more_of_the_archive_than_it_replaces(spark,
     merged = corrections.merge_feed(log, str(tmp_path), archive)
     assert values(merged, "action") == ["inserted", *["kept"] * 499, "updated"]
     assert max(anti_joined) < 50
+
+
+def test_accepted_readings_are_written_once_and_without_a_sort(spark, tmp_path, written_plans):
+    source, clean, bad = (str(tmp_path / name) for name in ("in", "clean", "bad"))
+    frame(spark, [reading(20), reading(20), reading(101, "2024-02-30T10:00:00")]).write.parquet(source)
+    written_plans.clear()
+    accepted, quarantined = cleaning.validate_archive(spark, source, clean, bad)
+    assert len(written_plans) == 2 and not any(") Sort" in plan for plan in written_plans)
+    assert accepted.columns == [*schemas.READING_FIELDS, "value", "reading_at", "date"]
+    assert values(accepted, "value", "reading_at", "date") == [(20, at(), day(0))] * 2
+    assert values(quarantined, "value", "date", "reasons") == [(101, None, "bad_time,out_of_range")]
+    assert Table(spark, clean).unused_folders() == []
+
+
+@pytest.mark.parametrize("day_column", [None, "date"])
+def test_validating_again_replaces_both_tables_even_if_one_gets_no_rows(spark, tmp_path, day_column):
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    Table(spark, clean).create(typed(frame(spark, []), "value", "reading_at", "date").schema, day_column)
+    for number, (good, faulty) in enumerate([([20], []), ([], [101]), ([], []), ([30], [-1])]):
+        source = str(tmp_path / str(number))
+        frame(spark, map(reading, good + faulty)).write.parquet(source)
+        cleaning.validate_archive(spark, source, clean, bad)
+        assert values(Table(spark, clean).read([str(day(0))]), "value") == good
+        assert values(read_table(spark, bad), "value") == faulty
