@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,10 @@ SETTINGS = {
 
 SPLITS_PER_CORE = 4
 
+# For each session and changed setting: the session's own value, then that of each open block, oldest first.
+_wanted_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_wanted_values_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
@@ -48,18 +53,36 @@ def byte_setting(spark: SparkSession, key: str) -> int:
 
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Give settings of the session other values until the block ends."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
+    """Give settings of the session other values until the block ends.
+
+    Blocks of several threads may overlap. The newest one that is still open decides, and the last
+    one to end restores the session's own value.
+    """
+    with ExitStack() as changes:
         for key, value in values.items():
-            spark.conf.set(key, value)
+            changes.enter_context(_changed_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _wanted_values_lock:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        wanted = _wanted_values.setdefault((spark, key), {spark: before})
+        wanted[block] = value
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _wanted_values_lock:
+            del wanted[block]
+            if len(wanted) == 1:
+                del _wanted_values[spark, key]
+            if (newest := next(reversed(wanted.values()))) is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, newest)
 
 
 def fine_splits(spark: SparkSession) -> dict[str, str]:
